@@ -47,15 +47,15 @@ def _first_copy_flags(df: DataFrame, columns: list[str]) -> DataFrame:
     with the smallest stable row id, which is fixed by the input files.
     """
     keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    firsts = keyed.groupBy(*columns).agg(F.min("_row").alias("_first"))
+    firsts = keyed.groupBy(*[F.col(c).alias(f"_k_{c}") for c in columns]).agg(
+        F.min("_row").alias("_first")
+    )
     cond = None
     for c in columns:
-        term = keyed[c].eqNullSafe(firsts[c])
+        term = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
         cond = term if cond is None else cond & term
     joined = keyed.join(firsts, cond)
-    return joined.select(
-        *[keyed[c] for c in df.columns], (keyed["_row"] != firsts["_first"]).alias("is_repeat")
-    )
+    return joined.select(*df.columns, (F.col("_row") != F.col("_first")).alias("is_repeat"))
 
 
 def duplicate_link_report(l_artist_artist: DataFrame) -> DataFrame:
