@@ -156,8 +156,7 @@ BAND_COLLABORATION_EDGES_SQL = f"WITH {EDGE_CTES} SELECT * FROM band_collaborati
 GRAPH_VERTICES_SQL = f"WITH {EDGE_CTES} SELECT * FROM graph_vertices"
 GRAPH_EDGES_SQL = f"WITH {EDGE_CTES} SELECT * FROM graph_edges"
 
-UNRESOLVED_EDGES_SQL = f"""WITH {EDGE_CTES},
-flags AS (
+UNRESOLVED_FLAGS_CTE = """flags AS (
   SELECT 'PartOf:Artist->Band' AS definition, member_id AS src_iddb, group_id AS dst_iddb,
          comment AS property,
          member_id IN (SELECT iddb FROM artist_nodes) AS s_ok,
@@ -170,7 +169,10 @@ flags AS (
   UNION ALL
   SELECT 'CollaborateTo:Band->Release', artist, release_id, CAST(refcount AS VARCHAR),
          artist IN (SELECT iddb FROM band_nodes), release_id IN (SELECT iddb FROM release_nodes)
-  FROM collab_candidates)
+  FROM collab_candidates)"""
+
+UNRESOLVED_EDGES_SQL = f"""WITH {EDGE_CTES},
+{UNRESOLVED_FLAGS_CTE}
 SELECT definition, src_iddb, dst_iddb, property,
        CASE WHEN NOT s_ok AND NOT d_ok THEN 'both' WHEN NOT s_ok THEN 'src' ELSE 'dst' END AS missing
 FROM flags WHERE NOT (s_ok AND d_ok)"""
