@@ -9,6 +9,8 @@ from graphweave.jobs.common import catalog as _cat
 from graphweave.operators import tracks as track_ops
 from graphweave.operators.edges import EDGE_CTES
 from graphweave.operators.nodes import artist_node_keys, band_node_keys
+from graphweave.plans import feed
+from graphweave.session import work_dir
 from graphweave.sources.catalog import read_track_feed
 
 
@@ -79,3 +81,30 @@ t AS (SELECT f.track_id,
       FROM r_track_artist f LEFT JOIN artist a ON a.id = f.artist
       LEFT JOIN artist_nodes an ON an.iddb = f.artist LEFT JOIN band_nodes bn ON bn.iddb = f.artist)
 SELECT target, count(*) AS rows, count(DISTINCT track_id) AS tracks FROM t GROUP BY target"""
+
+
+def import_track_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed into a clean table, quarantining unusable rows."""
+    return feed.import_track_credits(spark, _feed(spark, folder), _cat(spark, folder).artist,
+                                     work_dir(spark, "import_track_credits"))
+
+
+MERGE_BATCH_ROWS = 50000
+
+
+def merge_track_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the feed batch by batch, in stored order, into a (track, performer) table."""
+    return feed.merge_feed(spark, _feed(spark, folder), work_dir(spark, "merge_track_credits"),
+                           MERGE_BATCH_ROWS)
+
+
+IMPORT_TRACK_CREDITS_SQL = """SELECT DISTINCT track_id, artist, added_at FROM r_track_artist
+WHERE track_id IS NOT NULL AND artist IN (SELECT id FROM artist)"""
+
+MERGE_TRACK_CREDITS_SQL = """SELECT track_id, artist, min(added_at) AS first_added, max(added_at) AS last_added,
+       count(*) AS arrivals
+FROM r_track_artist WHERE track_id IS NOT NULL GROUP BY track_id, artist"""
+
+TRACK_FEED_DAILY_COUNTS_SQL = """SELECT CAST(timezone('UTC', added_at) AS DATE) AS day, count(*) AS rows,
+       count(DISTINCT track_id) AS tracks
+FROM r_track_artist GROUP BY 1"""

@@ -50,7 +50,7 @@ def detach_delete(g: Graph, limit: int = DELETE_LIMIT) -> tuple[Graph, DataFrame
         dst_gone = doomed.select(F.col("id").alias("dst"))
         edges[d] = df.join(F.broadcast(src_gone), "src", "left_anti").join(
             F.broadcast(dst_gone), "dst", "left_anti"
-        )
+        ).select(*df.columns)
     return g.replace_tables(nodes, edges), doomed
 
 

@@ -89,7 +89,7 @@ def read_dataset(spark: SparkSession, root: str, dataset: str,
 
 # ------------------------------------------------------------------ graphs
 
-def _graph_datasets(g: Graph) -> list[tuple[str, DataFrame, dict]]:
+def graph_datasets(g: Graph) -> list[tuple[str, DataFrame, dict]]:
     out = [(f"node__{label}", df, {"kind": "node", "label": label}) for label, df in g.nodes.items()]
     for d, df in g.edges_by_definition.items():
         out.append((f"edge__{dataset_name(d.name)}", df, {
@@ -116,7 +116,7 @@ def store_graph(g: Graph, root: str, mode: str = "errorifexists",
     done = commits(spark, root)
     if done and mode == "errorifexists" and not resume:
         raise FileExistsError(f"{root} already holds a stored graph; use mode='overwrite'")
-    for dataset, df, info in _graph_datasets(g):
+    for dataset, df, info in graph_datasets(g):
         if resume and dataset in done:
             continue
         write_dataset(spark, root, dataset, df, info)
@@ -188,4 +188,4 @@ def upsert(current: DataFrame, changed_keys: DataFrame, replacements: DataFrame,
     that still exist. Keys absent from ``replacements`` are removed.
     """
     kept = current.join(changed_keys.select(key).distinct(), key, "left_anti")
-    return kept.unionByName(replacements.select(*current.columns))
+    return kept.select(*current.columns).unionByName(replacements.select(*current.columns))
