@@ -16,6 +16,7 @@ from graphweave.operators import links as link_ops
 from graphweave.operators import tags as tag_ops
 from graphweave.plans import maintenance, music, spec, store
 from graphweave.plans.graph import Graph
+from graphweave.plans.report import report_from_tables
 from graphweave.session import work_dir
 from graphweave.sources.catalog import Catalog
 from graphweave.sources.sql import sql_source as _sql_source
@@ -95,16 +96,19 @@ def register_catalogue_views(cat: Catalog) -> None:
     )
 
 
+def _report(g: Graph) -> DataFrame:
+    return report_from_tables(g.nodes, g.edges_by_definition, g.candidates_dropped)
+
+
 def build_music_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the default graph; report rows and dropped candidates."""
-    return store.build_and_store(music.music_graph(_cat(spark, folder)),
-                                 work_dir(spark, "build_music_graph"))
+    return _report(music.store_music_graph(_cat(spark, folder), work_dir(spark, "build_music_graph")))
 
 
 def build_band_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the earlier PART/COLAB graph variant."""
-    return store.build_and_store(music.band_graph(_cat(spark, folder)),
-                                 work_dir(spark, "build_band_graph"))
+    return _report(music.store_music_graph(_cat(spark, folder), work_dir(spark, "build_band_graph"),
+                                           variant=music.band_graph))
 
 
 def build_graph_from_spec(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,8 +127,7 @@ def sql_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stored_default_graph(spark: SparkSession, folder: str, job: str) -> tuple[Graph, str]:
     root = work_dir(spark, job)
-    g = store.store_graph(music.music_graph(_cat(spark, folder)), root)
-    return g, root
+    return music.store_music_graph(_cat(spark, folder), root), root
 
 
 def index_graph_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,12 +22,12 @@ from collections.abc import Callable
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from graphweave.functions.fs import filesystem
 from graphweave.functions.indexing import rank_by_key, with_row_index
 from graphweave.plans.graph import Graph
 from graphweave.plans.store import dataset_name
@@ -107,15 +107,6 @@ def empty_like(g: Graph) -> Graph:
     )
 
 
-def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
-    """The pyarrow filesystem and path for a Spark-style location."""
-    if root.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
-
-
 class ParquetBatchSink:
     """Writes each batch to ``<root>/<name>/batch-<n>.parquet`` (shared storage).
 
@@ -127,7 +118,7 @@ class ParquetBatchSink:
         self.root = root
 
     def __call__(self, name: str, batch: int, rows: pd.DataFrame) -> None:
-        fs, base = _filesystem(self.root)
+        fs, base = filesystem(self.root)
         folder = f"{base.rstrip('/')}/{dataset_name(name)}"
         fs.create_dir(folder, recursive=True)
         final = f"{folder}/batch-{batch:08d}.parquet"

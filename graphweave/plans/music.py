@@ -16,8 +16,11 @@ nothing until a query or a store runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from graphweave.operators.edges import (
@@ -34,6 +37,7 @@ from graphweave.operators.nodes import (
     release_node_keys,
     release_nodes,
 )
+from graphweave.plans import store
 from graphweave.plans.graph import EdgeDefinition, Graph
 from graphweave.sources.catalog import Catalog
 
@@ -44,46 +48,75 @@ PART_DEF = EdgeDefinition("PART", "Artist", "Band", ("comment",))
 COLAB_DEF = EdgeDefinition("COLAB", "Band", "Release", ("refcount",))
 
 
-def membership_edges(cat: Catalog, edge_type: str = "PartOf") -> DataFrame:
+@dataclass
+class Parts:
+    """Inputs shared by the edge definitions: node keys and edge candidates.
+
+    By default everything is derived lazily from the catalogue. A build that
+    has already stored its nodes passes the stored keys instead, and may pass
+    persisted candidates, so several edge datasets written together do not
+    each recompute them.
+    """
+
+    cat: Catalog
+    keys: dict[str, DataFrame] | None = None
+    membership: DataFrame | None = None
+    collaboration: DataFrame | None = None
+
+    def key(self, label: str) -> DataFrame:
+        if self.keys is not None:
+            return self.keys[label]
+        return {"Artist": artist_node_keys, "Band": band_node_keys,
+                "Release": release_node_keys}[label](self.cat)
+
+    def members(self) -> DataFrame:
+        return self.membership if self.membership is not None else membership_candidates(self.cat)
+
+    def credits(self) -> DataFrame:
+        return self.collaboration if self.collaboration is not None else collaboration_candidates(self.cat)
+
+
+def _parts(cat: Catalog | Parts) -> Parts:
+    return cat if isinstance(cat, Parts) else Parts(cat)
+
+
+def membership_edges(cat: Catalog | Parts, edge_type: str = "PartOf") -> DataFrame:
     """Edges from each member Artist to its Band, one per distinct group credit."""
-    return resolve(
-        membership_candidates(cat), "member_id", "Artist", artist_node_keys(cat),
-        "group_id", "Band", band_node_keys(cat), edge_type, "comment",
-    )
+    p = _parts(cat)
+    return resolve(p.members(), "member_id", "Artist", p.key("Artist"),
+                   "group_id", "Band", p.key("Band"), edge_type, "comment")
 
 
-def artist_collaboration_edges(cat: Catalog, edge_type: str = "CollaborateTo") -> DataFrame:
+def artist_collaboration_edges(cat: Catalog | Parts, edge_type: str = "CollaborateTo") -> DataFrame:
     """Edges from each Artist on a multi-performer release to that Release."""
-    return resolve(
-        collaboration_candidates(cat), "artist", "Artist", artist_node_keys(cat),
-        "release_id", "Release", release_node_keys(cat), edge_type, "refcount",
-    )
+    p = _parts(cat)
+    return resolve(p.credits(), "artist", "Artist", p.key("Artist"),
+                   "release_id", "Release", p.key("Release"), edge_type, "refcount")
 
 
-def band_collaboration_edges(cat: Catalog, edge_type: str = "CollaborateTo") -> DataFrame:
+def band_collaboration_edges(cat: Catalog | Parts, edge_type: str = "CollaborateTo") -> DataFrame:
     """Edges from each Band on a multi-performer release to that Release."""
-    return resolve(
-        collaboration_candidates(cat), "artist", "Band", band_node_keys(cat),
-        "release_id", "Release", release_node_keys(cat), edge_type, "refcount",
-    )
+    p = _parts(cat)
+    return resolve(p.credits(), "artist", "Band", p.key("Band"),
+                   "release_id", "Release", p.key("Release"), edge_type, "refcount")
 
 
-def _dropped_membership(cat: Catalog, name: str) -> DataFrame:
-    return unresolved(membership_candidates(cat), name, "member_id", artist_node_keys(cat),
-                      "group_id", band_node_keys(cat), "comment")
+def _dropped_membership(p: Parts, name: str) -> DataFrame:
+    return unresolved(p.members(), name, "member_id", p.key("Artist"), "group_id", p.key("Band"), "comment")
 
 
-def _dropped_collab(cat: Catalog, name: str, src_keys: DataFrame) -> DataFrame:
-    return unresolved(collaboration_candidates(cat), name, "artist", src_keys,
-                      "release_id", release_node_keys(cat), "refcount")
+def _dropped_collab(p: Parts, name: str, src_label: str) -> DataFrame:
+    return unresolved(p.credits(), name, "artist", p.key(src_label), "release_id", p.key("Release"),
+                      "refcount")
 
 
-def unresolved_edges(cat: Catalog) -> DataFrame:
+def unresolved_edges(cat: Catalog | Parts) -> DataFrame:
     """Edge candidates of the default graph that produced no edge, per definition."""
+    p = _parts(cat)
     parts = [
-        _dropped_membership(cat, PART_OF_DEF.name),
-        _dropped_collab(cat, ARTIST_COLLAB_DEF.name, artist_node_keys(cat)),
-        _dropped_collab(cat, BAND_COLLAB_DEF.name, band_node_keys(cat)),
+        _dropped_membership(p, PART_OF_DEF.name),
+        _dropped_collab(p, ARTIST_COLLAB_DEF.name, "Artist"),
+        _dropped_collab(p, BAND_COLLAB_DEF.name, "Band"),
     ]
     return reduce(lambda a, b: a.unionAll(b), parts)
 
@@ -92,30 +125,67 @@ def _nodes(cat: Catalog) -> dict[str, DataFrame]:
     return {"Artist": artist_nodes(cat), "Band": band_nodes(cat), "Release": release_nodes(cat)}
 
 
-def music_graph(cat: Catalog) -> Graph:
+def music_graph(cat: Catalog | Parts) -> Graph:
     """The default graph of the catalogue."""
+    p = _parts(cat)
     return Graph(
-        nodes=_nodes(cat),
+        nodes=_nodes(p.cat),
         edges_by_definition={
-            PART_OF_DEF: membership_edges(cat),
-            ARTIST_COLLAB_DEF: artist_collaboration_edges(cat),
-            BAND_COLLAB_DEF: band_collaboration_edges(cat),
+            PART_OF_DEF: membership_edges(p),
+            ARTIST_COLLAB_DEF: artist_collaboration_edges(p),
+            BAND_COLLAB_DEF: band_collaboration_edges(p),
         },
-        candidates_dropped=unresolved_edges(cat),
+        candidates_dropped=unresolved_edges(p),
     )
 
 
-def band_graph(cat: Catalog) -> Graph:
+def band_graph(cat: Catalog | Parts) -> Graph:
     """The earlier graph: PART member edges and COLAB band-to-release edges only."""
+    p = _parts(cat)
     dropped = reduce(lambda a, b: a.unionAll(b), [
-        _dropped_membership(cat, PART_DEF.name),
-        _dropped_collab(cat, COLAB_DEF.name, band_node_keys(cat)),
+        _dropped_membership(p, PART_DEF.name),
+        _dropped_collab(p, COLAB_DEF.name, "Band"),
     ])
     return Graph(
-        nodes=_nodes(cat),
+        nodes=_nodes(p.cat),
         edges_by_definition={
-            PART_DEF: membership_edges(cat, "PART"),
-            COLAB_DEF: band_collaboration_edges(cat, "COLAB"),
+            PART_DEF: membership_edges(p, "PART"),
+            COLAB_DEF: band_collaboration_edges(p, "COLAB"),
         },
         candidates_dropped=dropped,
     )
+
+
+def store_music_graph(cat: Catalog, root: str, mode: str = "errorifexists", resume: bool = False,
+                      variant: Callable[[Parts], Graph] = music_graph) -> Graph:
+    """Store a music graph in two stages: nodes, then edges against the stored nodes.
+
+    Nodes of all labels are written together; the edge datasets (and the
+    dropped candidates) are then resolved against the keys read back from the
+    stored nodes, with the shared candidates persisted for that stage only.
+    ``mode`` and ``resume`` are as in ``store.store_graph``.
+    """
+    if mode not in ("errorifexists", "overwrite"):
+        raise ValueError("mode must be 'errorifexists' or 'overwrite'")
+    spark = cat.artist.sparkSession
+    done = store.commits(spark, root)
+    if done and mode == "errorifexists" and not resume:
+        raise FileExistsError(f"{root} already holds a stored graph; use mode='overwrite'")
+
+    def todo(items):
+        return [i for i in items if not (resume and i[0] in done)]
+
+    node_items = store.graph_datasets(Graph(nodes=_nodes(cat), edges_by_definition={}))
+    store.write_datasets(spark, root, todo(node_items))
+    stored = store.load_graph(spark, root)
+    keys = {label: df.select("iddb") for label, df in stored.nodes.items()}
+    members = membership_candidates(cat).persist(StorageLevel.MEMORY_AND_DISK)
+    credits = collaboration_candidates(cat).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        full = variant(Parts(cat, keys, members, credits))
+        edge_items = [i for i in store.graph_datasets(full) if not i[0].startswith("node__")]
+        store.write_datasets(spark, root, todo(edge_items))
+    finally:
+        members.unpersist()
+        credits.unpersist()
+    return store.load_graph(spark, root)

@@ -3,7 +3,7 @@
 Layout of a store folder ``root``::
 
     root/<dataset>/<attempt>/part-*.parquet   data of one write attempt
-    root/_commits/<dataset>/<attempt>/        one-row JSON commit record
+    root/_commits/<dataset>/<attempt>.json    commit record of that attempt
 
 A dataset write goes to a fresh attempt folder; only once Spark has
 committed all its files is the commit record written. Readers take, per
@@ -11,7 +11,8 @@ dataset, the newest committed attempt, so a half-written attempt (a job that
 died mid-write) is never read, and overwriting or replacing a dataset never
 deletes anything: it commits a newer attempt. Unreferenced attempts can be
 purged by the store's owner. Commit records are tiny (one per dataset write),
-so listing them is metadata work, not data work.
+so they are written and listed by the driver as small files, not by Spark
+jobs. Independent datasets are written by concurrent Spark jobs.
 
 Graphs are stored as one dataset per node label and per edge definition, plus
 the dropped edge candidates, in Parquet: types round-trip exactly and '' stays
@@ -23,12 +24,12 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from graphweave.functions.fs import read_texts, write_text
 from graphweave.plans.graph import EdgeDefinition, Graph
 from graphweave.plans.report import report_from_tables
 
@@ -50,13 +51,10 @@ class Commit:
 
 def commits(spark: SparkSession, root: str) -> dict[str, Commit]:
     """The newest commit of every dataset in the store (empty for a new store)."""
-    try:
-        rows = spark.read.json(f"{root}/_commits/*/*").collect()
-    except AnalysisException:
-        return {}
     latest: dict[str, Commit] = {}
-    for r in rows:
-        c = Commit(r["dataset"], r["attempt"], r["committed_at"], json.loads(r["info"] or "{}"))
+    for text in read_texts(f"{root}/_commits", ".json"):
+        r = json.loads(text)
+        c = Commit(r["dataset"], r["attempt"], r["committed_at"], r.get("info") or {})
         if c.dataset not in latest or (c.committed_at, c.attempt) > (
             latest[c.dataset].committed_at, latest[c.dataset].attempt
         ):
@@ -65,19 +63,27 @@ def commits(spark: SparkSession, root: str) -> dict[str, Commit]:
 
 
 def write_dataset(spark: SparkSession, root: str, dataset: str, df: DataFrame,
-                  info: dict | None = None, bucket_by: tuple[int, str] | None = None) -> str:
+                  info: dict | None = None) -> str:
     """Write ``df`` as a new attempt of ``dataset`` and commit it. Returns its path."""
     attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
     path = f"{root}/{dataset}/{attempt}"
     df.write.parquet(path)
-    record = [(dataset, attempt, time.time(), json.dumps(info or {}))]
-    (
-        spark.createDataFrame(record, "dataset string, attempt string, committed_at double, info string")
-        .coalesce(1).write.json(f"{root}/_commits/{dataset}/{attempt}")
-    )
+    record = {"dataset": dataset, "attempt": attempt, "committed_at": time.time(), "info": info or {}}
+    write_text(f"{root}/_commits/{dataset}/{attempt}.json", json.dumps(record))
     return path
 
 
+def write_datasets(spark: SparkSession, root: str,
+                   items: list[tuple[str, DataFrame, dict]]) -> None:
+    """Write several independent datasets as concurrent Spark jobs."""
+    if not items:
+        return
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        futures = [pool.submit(write_dataset, spark, root, n, df, info) for n, df, info in items]
+        for f in futures:
+            f.result()
+
+
 def read_dataset(spark: SparkSession, root: str, dataset: str,
                  known: dict[str, Commit] | None = None) -> DataFrame:
     """The newest committed attempt of ``dataset``."""
@@ -116,10 +122,8 @@ def store_graph(g: Graph, root: str, mode: str = "errorifexists",
     done = commits(spark, root)
     if done and mode == "errorifexists" and not resume:
         raise FileExistsError(f"{root} already holds a stored graph; use mode='overwrite'")
-    for dataset, df, info in graph_datasets(g):
-        if resume and dataset in done:
-            continue
-        write_dataset(spark, root, dataset, df, info)
+    todo = [item for item in graph_datasets(g) if not (resume and item[0] in done)]
+    write_datasets(spark, root, todo)
     return load_graph(spark, root)
 
 
