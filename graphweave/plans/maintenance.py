@@ -23,7 +23,7 @@ from collections.abc import Callable
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -37,11 +37,17 @@ NODE_BATCH = 20000
 EDGE_BATCH = 2000
 
 
-def detach_delete(g: Graph, limit: int = DELETE_LIMIT) -> tuple[Graph, DataFrame]:
-    """(remaining graph, deleted ids): remove the ``limit`` smallest ids and their edges."""
+def detach_delete(g: Graph, limit: int = DELETE_LIMIT,
+                  where: Column | None = None) -> tuple[Graph, DataFrame]:
+    """(remaining graph, deleted ids): remove the ``limit`` smallest ids and their edges.
+
+    ``where`` restricts the candidates to vertices matching a predicate over
+    the vertex columns (for example ``F.col("label") == "Band"``).
+    """
     if limit < 1:
         raise ValueError("limit must be at least 1")
-    doomed = g.vertices().select("id").orderBy("id").limit(limit)
+    candidates = g.vertices() if where is None else g.vertices().filter(where)
+    doomed = candidates.select("id").orderBy("id").limit(limit)
     gone = F.broadcast(doomed)
     nodes = {label: df.join(gone, "id", "left_anti") for label, df in g.nodes.items()}
     edges = {}

@@ -168,3 +168,9 @@ def test_shortest_path_bound_is_inclusive(spark, g):
     ]
     assert rows[0].edge_types == ["PartOf", "PartOf", "PartOf", "CollaborateTo", "CollaborateTo", "PartOf"]
     assert paths.shortest_paths(g, src, dst, 5).count() == 0
+
+
+def test_detach_delete_with_predicate(g):
+    after, gone = detach_delete(g, 100000, where=F.col("id") == "Band:10")
+    assert gone.count() == 1
+    assert after.vertices().count() == 8 and after.edges().count() == 4
