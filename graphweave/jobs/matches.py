@@ -162,21 +162,21 @@ def old_metal_band_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 50 edges around metal bands formed before 1990."""
     g = _graph(spark, folder)
     anchors = g.node_table("Band").filter(F.col("style").contains("metal") & (F.col("year") < 1990))
-    return _first_neighbours(match.expand(g, anchors.select("id", "name")), "band", 50)
+    return _first_neighbours(match.expand(g, anchors.select("id", "name"), slim=True), "band", 50)
 
 
 def artist_name_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 50 edges around Artist nodes whose name contains 'Mor'."""
     g = _graph(spark, folder)
-    anchors = g.node_table("Artist").filter(F.col("name").contains("Mor"))
-    return _first_neighbours(match.expand(g, anchors.select("id", "name")), "artist", 50)
+    anchors = g.slim_nodes["Artist"].filter(F.col("name").contains("Mor"))
+    return _first_neighbours(match.expand(g, anchors.select("id", "name"), slim=True), "artist", 50)
 
 
 def node_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
     """Every edge touching the unknown-performer node 'Artist:2'."""
     g = _graph(spark, folder)
-    anchors = g.vertices().filter(F.col("id") == "Artist:2").select("id")
-    x = match.expand(g, anchors)
+    anchors = g.vertex_index().filter(F.col("id") == "Artist:2").select("id")
+    x = match.expand(g, anchors, slim=True)
     return x.select(*_neighbour_columns(x, None))
 
 

@@ -24,7 +24,7 @@ def hop_distances_from_node(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex within six undirected hops of the most-linked band."""
     g = _graph(spark, folder)
     d = paths.hop_distances(g, _anchor(g), 6)
-    return d.join(g.vertices().select("id", "label"), "id").select("id", "label", "hops")
+    return d.join(g.vertex_index().select("id", "label"), "id").select("id", "label", "hops")
 
 
 def reach_summary(spark: SparkSession, folder: str) -> DataFrame:

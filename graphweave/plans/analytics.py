@@ -30,7 +30,7 @@ def node_degrees(g: Graph) -> DataFrame:
     counts = ends.groupBy("id").agg(
         F.sum("i").cast("bigint").alias("in_degree"), F.sum("o").cast("bigint").alias("out_degree")
     )
-    v = g.vertices().select("id", "label", "name")
+    v = g.vertex_index()
     return v.join(counts, "id", "left").select(
         "id", "label", "name",
         F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
@@ -42,7 +42,7 @@ def isolated_nodes(g: Graph) -> DataFrame:
     """Vertices that no edge touches: id, label, name."""
     e = g.edges()
     touched = e.select(F.col("src").alias("id")).unionAll(e.select(F.col("dst").alias("id")))
-    return g.vertices().select("id", "label", "name").join(touched, "id", "left_anti")
+    return g.vertex_index().join(touched, "id", "left_anti").select("id", "label", "name")
 
 
 def top_hub_nodes(g: Graph, k: int = 20) -> DataFrame:

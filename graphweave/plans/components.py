@@ -19,16 +19,18 @@ per-node minimum is a partial aggregate, so hubs are pre-reduced map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from graphweave.plans.graph import Graph
 from graphweave.session import work_dir
 
 
-def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _store(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``df`` and return it read back with its row count, counted during the write."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.sparkSession.read.parquet(path), int(seen.get["rows"])
 
 
 def _large_star(p: DataFrame) -> DataFrame:
@@ -59,11 +61,9 @@ def component_links(edges: DataFrame, folder: str, max_rounds: int = 1000) -> Da
     p = edges.select(
         F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
     ).filter(F.col("hi") != F.col("lo")).distinct()
-    p = _store(p, f"{folder}/round_0")
-    size = p.count()
+    p, size = _store(p, f"{folder}/round_0")
     for r in range(1, max_rounds + 1):
-        q = _store(_small_star(_large_star(p)), f"{folder}/round_{r}")
-        q_size = q.count()
+        q, q_size = _store(_small_star(_large_star(p)), f"{folder}/round_{r}")
         if q_size == size and q.join(p, ["hi", "lo"], "left_anti").isEmpty():
             return q
         p, size = q, q_size
@@ -72,7 +72,7 @@ def component_links(edges: DataFrame, folder: str, max_rounds: int = 1000) -> Da
 
 def connected_components(g: Graph, folder: str | None = None) -> DataFrame:
     """id, component (smallest id joined to it by a chain of edges) for every vertex."""
-    v = g.vertices().select("id")
+    v = g.vertex_index().select("id")
     links = component_links(g.edges(), folder or work_dir(v.sparkSession, "components"))
     return v.join(links.select(F.col("hi").alias("id"), "lo"), "id", "left").select(
         "id", F.coalesce("lo", "id").alias("component")
@@ -82,7 +82,7 @@ def connected_components(g: Graph, folder: str | None = None) -> DataFrame:
 def component_sizes(g: Graph, folder: str | None = None) -> DataFrame:
     """Per component: size and its Artist, Band and Release vertices."""
     cc = connected_components(g, folder)
-    labelled = cc.join(g.vertices().select("id", "label"), "id")
+    labelled = cc.join(g.vertex_index().select("id", "label"), "id")
     return labelled.groupBy("component").agg(
         F.count(F.lit(1)).alias("size"),
         F.count(F.when(F.col("label") == "Artist", 1)).alias("artists"),

@@ -70,6 +70,9 @@ class Graph:
     nodes: dict[str, DataFrame]
     edges_by_definition: dict[EdgeDefinition, DataFrame]
     candidates_dropped: DataFrame | None = field(default=None)
+    # Optional cheap views of the nodes with only id, label and name, for
+    # jobs that need no other property (degrees, searches over all vertices).
+    slim_nodes: dict[str, DataFrame] | None = field(default=None)
 
     @property
     def labels(self) -> list[str]:
@@ -85,6 +88,13 @@ class Graph:
         """All nodes, every property column of every label (NULL where absent)."""
         return union_by_name(list(self.nodes.values()))
 
+    def vertex_index(self) -> DataFrame:
+        """id, label, name of every vertex, from the cheap views when available."""
+        if self.slim_nodes is not None:
+            return reduce(lambda a, b: a.unionAll(b),
+                          [df.select("id", "label", "name") for df in self.slim_nodes.values()])
+        return self.vertices().select("id", "label", "name")
+
     def edges(self, type: str | None = None) -> DataFrame:
         """All edges (or those of one type), every property column."""
         frames = [df for d, df in self.edges_by_definition.items() if type is None or d.type == type]
@@ -112,3 +122,7 @@ class Graph:
                        edges: dict[EdgeDefinition, DataFrame]) -> "Graph":
         return Graph(nodes=nodes, edges_by_definition=edges,
                      candidates_dropped=self.candidates_dropped)
+
+    def with_slim_nodes(self, slim: dict[str, DataFrame]) -> "Graph":
+        return Graph(nodes=self.nodes, edges_by_definition=self.edges_by_definition,
+                     candidates_dropped=self.candidates_dropped, slim_nodes=slim)

@@ -72,13 +72,15 @@ def match_edges(
     return e_s.join(a_s, "_a").join(b_s, "_b").select("a", "e", "b")
 
 
-def expand(g: Graph, anchors: DataFrame, direction: str = "both") -> DataFrame:
+def expand(g: Graph, anchors: DataFrame, direction: str = "both", slim: bool = False) -> DataFrame:
     """Every edge touching an anchor node, with the node at the other end.
 
     ``anchors`` needs an ``id`` column. Columns: ``anchor`` (struct of the
     anchor's columns), ``direction`` ('out' when the anchor is the source,
     'in' when it is the target), ``e`` (edge struct) and ``n`` (neighbour
     vertex struct). An edge with anchors at both ends gives a row per anchor.
+    ``slim=True`` describes neighbours by id, label and name only, which
+    spares the joins that compute the other properties.
     """
     if direction not in ("out", "in", "both"):
         raise ValueError("direction must be 'out', 'in' or 'both'")
@@ -93,7 +95,7 @@ def expand(g: Graph, anchors: DataFrame, direction: str = "both") -> DataFrame:
         parts.append(edges.select(F.col("dst").alias("_anchor"), F.col("src").alias("_other"),
                                   F.lit("in").alias("direction"), edge))
     touching = parts[0] if len(parts) == 1 else parts[0].unionAll(parts[1])
-    vertices = g.vertices()
+    vertices = g.vertex_index() if slim else g.vertices()
     neighbours = vertices.select(F.col("id").alias("_other"), _struct_of(vertices).alias("n"))
     return (
         touching.join(anchor, "_anchor")

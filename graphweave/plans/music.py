@@ -22,7 +22,9 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from graphweave.functions.ids import node_id
 from graphweave.operators.edges import (
     collaboration_candidates,
     membership_candidates,
@@ -125,6 +127,18 @@ def _nodes(cat: Catalog) -> dict[str, DataFrame]:
     return {"Artist": artist_nodes(cat), "Band": band_nodes(cat), "Release": release_nodes(cat)}
 
 
+def slim_nodes(cat: Catalog | Parts) -> dict[str, DataFrame]:
+    """id, label, iddb, name of each label's nodes, without tags and notes."""
+    p = _parts(cat)
+    out = {}
+    for label, source in (("Artist", p.cat.artist), ("Band", p.cat.artist),
+                          ("Release", p.cat.releases)):
+        keys = p.key(label)
+        out[label] = source.select(F.col("id").alias("iddb"), "name").join(keys, "iddb", "left_semi").select(
+            node_id(label, "iddb").alias("id"), F.lit(label).alias("label"), "iddb", "name")
+    return out
+
+
 def music_graph(cat: Catalog | Parts) -> Graph:
     """The default graph of the catalogue."""
     p = _parts(cat)
@@ -136,6 +150,7 @@ def music_graph(cat: Catalog | Parts) -> Graph:
             BAND_COLLAB_DEF: band_collaboration_edges(p),
         },
         candidates_dropped=unresolved_edges(p),
+        slim_nodes=slim_nodes(p),
     )
 
 

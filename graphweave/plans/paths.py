@@ -30,7 +30,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from graphweave.plans.graph import Graph
@@ -65,13 +65,20 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _store_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``df`` and return it read back with its row count, counted during the write."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.sparkSession.read.parquet(path), int(seen.get["rows"])
+
+
 class _Search:
     """State shared by the searches: the adjacency and a work folder."""
 
     def __init__(self, g: Graph, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or work_dir(spark, "bfs")
-        self.vertices = g.vertices().select("id", "label")
+        self.vertices = g.vertex_index().select("id", "label")
         self.adj = adjacency(g, self.folder)
 
     def start(self, sources: DataFrame, with_paths: bool) -> DataFrame:
@@ -84,8 +91,8 @@ class _Search:
         return _store(s.select(*cols), f"{self.folder}/level_0")
 
     def step(self, cur: DataFrame, prev: DataFrame | None, level: int,
-             with_paths: bool) -> DataFrame:
-        """The next level from the current and previous ones, stored."""
+             with_paths: bool) -> tuple[DataFrame, int]:
+        """The next level from the current and previous ones, stored, with its size."""
         nxt = cur.join(self.adj, cur["node"] == self.adj["a"])
         if with_paths:
             nxt = nxt.select(
@@ -106,7 +113,7 @@ class _Search:
             nxt = best.select("origin", "node", "p.nodes", "p.edge_types")
         else:
             nxt = nxt.distinct()
-        return _store(nxt, f"{self.folder}/level_{level}")
+        return _store_counted(nxt, f"{self.folder}/level_{level}")
 
 
 def hop_distances(g: Graph, sources: DataFrame, max_hops: int | None = None,
@@ -124,8 +131,8 @@ def hop_distances(g: Graph, sources: DataFrame, max_hops: int | None = None,
     level = 0
     while max_hops is None or level < max_hops:
         level += 1
-        nxt = search.step(cur, prev, level, with_paths=False)
-        if nxt.isEmpty():
+        nxt, size = search.step(cur, prev, level, with_paths=False)
+        if size == 0:
             break
         levels.append(nxt.select("origin", F.col("node").alias("id"), F.lit(level).alias("hops")))
         prev, cur = cur, nxt
@@ -167,17 +174,17 @@ def shortest_paths(
     for level in range(1, max_hops + 1):
         if wanted == 0 or found >= wanted:
             break
-        nxt = search.step(cur, prev, level, with_paths=True)
-        if nxt.isEmpty():
+        nxt, size = search.step(cur, prev, level, with_paths=True)
+        if size == 0:
             break
-        hits = _store(
+        hits, n_hits = _store_counted(
             nxt.join(target_ids, nxt["node"] == target_ids["target"], "left_semi").select(
                 F.col("origin").alias("source"), F.col("node").alias("target"),
                 F.lit(level).alias("hops"), "nodes", "edge_types",
             ),
             f"{search.folder}/found_{level}",
         )
-        found += hits.count()
+        found += n_hits
         found_parts.append(hits)
         if limit is not None and found >= limit:
             break
