@@ -69,6 +69,16 @@ def release_status_language_counts(spark: SparkSession, folder: str) -> DataFram
     return analytics.release_status_language_counts(_graph(spark, folder))
 
 
+def release_collaborators(spark: SparkSession, folder: str) -> DataFrame:
+    """How many Artist and Band nodes are credited on each Release node."""
+    return analytics.release_collaborators(_graph(spark, folder))
+
+
+def artist_band_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bands each Artist node is a member of."""
+    return analytics.artist_band_counts(_graph(spark, folder))
+
+
 def artist_type_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per performer type: performers, and how many became Artist or Band nodes."""
     cat = _cat(spark, folder)
@@ -139,3 +149,13 @@ ARTIST_TYPE_SUMMARY_SQL = f"""WITH {EDGE_CTES}
 SELECT a.type, count(*) AS performers, count(an.iddb) AS artist_nodes, count(bn.iddb) AS band_nodes
 FROM artist a LEFT JOIN artist_nodes an ON an.iddb = a.id LEFT JOIN band_nodes bn ON bn.iddb = a.id
 GROUP BY a.type"""
+
+RELEASE_COLLABORATORS_SQL = f"""WITH {EDGE_CTES},
+c AS (SELECT DISTINCT src, dst FROM graph_edges WHERE type = 'CollaborateTo')
+SELECT r.id, r.name, count(*) FILTER (WHERE c.src LIKE 'Artist:%') AS artists,
+       count(*) FILTER (WHERE c.src LIKE 'Band:%') AS bands
+FROM release_nodes r LEFT JOIN c ON c.dst = r.id GROUP BY r.id, r.name"""
+
+ARTIST_BAND_COUNTS_SQL = f"""WITH {EDGE_CTES}
+SELECT a.id, a.name, count(DISTINCT e.dst) AS bands, count(e.dst) AS edges
+FROM artist_nodes a LEFT JOIN membership_edges e ON e.src = a.id GROUP BY a.id, a.name"""

@@ -139,3 +139,28 @@ def release_status_language_counts(g: Graph) -> DataFrame:
     return g.node_table("Release").groupBy("status", "language").agg(
         F.count(F.lit(1)).alias("releases")
     )
+
+
+def release_collaborators(g: Graph) -> DataFrame:
+    """Per Release node: distinct Artist and Band nodes credited on it (0 when none)."""
+    e = g.edges_between(None, "Release", "CollaborateTo").select("src", "dst").distinct()
+    per = e.groupBy(F.col("dst").alias("id")).agg(
+        F.count(F.when(F.col("src").startswith("Artist:"), 1)).alias("artists"),
+        F.count(F.when(F.col("src").startswith("Band:"), 1)).alias("bands"),
+    )
+    return g.node_table("Release").select("id", "name").join(per, "id", "left").select(
+        "id", "name", F.coalesce("artists", F.lit(0)).cast("bigint").alias("artists"),
+        F.coalesce("bands", F.lit(0)).cast("bigint").alias("bands"),
+    )
+
+
+def artist_band_counts(g: Graph) -> DataFrame:
+    """Per Artist node: distinct Band nodes it is a member of, and its member edges."""
+    e = g.edges_between("Artist", "Band", "PartOf")
+    per = e.groupBy(F.col("src").alias("id")).agg(
+        F.count_distinct("dst").alias("bands"), F.count(F.lit(1)).alias("edges")
+    )
+    return g.node_table("Artist").select("id", "name").join(per, "id", "left").select(
+        "id", "name", F.coalesce("bands", F.lit(0)).cast("bigint").alias("bands"),
+        F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges"),
+    )

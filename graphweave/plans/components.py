@@ -26,27 +26,25 @@ from graphweave.plans.graph import Graph
 from graphweave.session import work_dir
 
 
-def _store(df: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write ``df`` and return it read back with its row count, counted during the write."""
-    seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return df.sparkSession.read.parquet(path), int(seen.get["rows"])
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def _large_star(p: DataFrame) -> DataFrame:
+def _large_star(p: DataFrame, moved: Observation) -> DataFrame:
     mins = p.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
-    return (
-        p.join(mins, p["lo"] == mins["u"], "left")
-        .select("hi", F.coalesce("m", "lo").alias("lo"))
-        .distinct()
+    joined = p.join(mins, p["lo"] == mins["u"], "left").observe(
+        moved, F.count(F.when(F.col("m").isNotNull(), 1)).alias("n")
     )
+    return joined.select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
 
 
-def _small_star(p: DataFrame) -> DataFrame:
+def _small_star(p: DataFrame, spread: Observation) -> DataFrame:
     mins = p.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
     spokes = (
         p.join(mins, p["hi"] == mins["u"])
         .filter(F.col("lo") != F.col("m"))
+        .observe(spread, F.count(F.lit(1)).alias("n"))
         .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     )
     centres = mins.select(F.col("u").alias("hi"), F.col("m").alias("lo"))
@@ -56,17 +54,22 @@ def _small_star(p: DataFrame) -> DataFrame:
 def component_links(edges: DataFrame, folder: str, max_rounds: int = 1000) -> DataFrame:
     """(hi, lo): each non-minimal vertex with the smallest id of its component.
 
-    ``edges`` needs ``src`` and ``dst``; direction and type are ignored.
+    ``edges`` needs ``src`` and ``dst``; direction and type are ignored. A
+    round changes nothing exactly when large-star moves no edge (no edge's
+    lower end has a smaller neighbour) and small-star adds no spoke (every
+    node has one smaller neighbour); both are counted while the round's
+    result is written, so no extra job checks convergence.
     """
     p = edges.select(
         F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
     ).filter(F.col("hi") != F.col("lo")).distinct()
-    p, size = _store(p, f"{folder}/round_0")
+    p = _store(p, f"{folder}/round_0")
     for r in range(1, max_rounds + 1):
-        q, q_size = _store(_small_star(_large_star(p)), f"{folder}/round_{r}")
-        if q_size == size and q.join(p, ["hi", "lo"], "left_anti").isEmpty():
+        moved, spread = Observation(), Observation()
+        q = _store(_small_star(_large_star(p, moved), spread), f"{folder}/round_{r}")
+        if int(moved.get["n"]) == 0 and int(spread.get["n"]) == 0:
             return q
-        p, size = q, q_size
+        p = q
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 

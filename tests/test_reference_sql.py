@@ -68,6 +68,8 @@ CASES = [
     (aj.style_node_counts, aj.STYLE_NODE_COUNTS_SQL),
     (aj.band_style_links, aj.BAND_STYLE_LINKS_SQL),
     (aj.artist_type_summary, aj.ARTIST_TYPE_SUMMARY_SQL),
+    (aj.release_collaborators, aj.RELEASE_COLLABORATORS_SQL),
+    (aj.artist_band_counts, aj.ARTIST_BAND_COUNTS_SQL),
     (aj.release_status_language_counts, aj.RELEASE_STATUS_LANGUAGE_COUNTS_SQL),
     (tj.count_track_rows, trk.COUNT_TRACK_ROWS_SQL),
     (tj.count_distinct_tracks, trk.COUNT_DISTINCT_TRACKS_SQL),
