@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from graphweave.operators.pairs import co_member_pairs
+
 # Relative standard deviation asked of the per-performer distinct estimate;
 # five standard deviations stay inside a 5% error bound.
 APPROX_RSD = 0.01
@@ -59,16 +61,12 @@ def top_track_artists(feed: DataFrame, artist: DataFrame, k: int = 10) -> DataFr
 
 
 def track_co_performers(feed: DataFrame) -> DataFrame:
-    """Pairs of performers on a common track: artist_a < artist_b, tracks."""
-    credits = feed.filter(F.col("track_id").isNotNull()).select("track_id", "artist").distinct()
-    left = credits.select("track_id", F.col("artist").alias("artist_a"))
-    right = credits.select("track_id", F.col("artist").alias("artist_b"))
-    return (
-        left.join(right, "track_id")
-        .filter(F.col("artist_a") < F.col("artist_b"))
-        .groupBy("artist_a", "artist_b")
-        .agg(F.count(F.lit(1)).alias("tracks"))
-    )
+    """Pairs of performers on a common track: artist_a < artist_b, tracks.
+
+    Tracks credited to very many performers are split into tiles, see
+    ``operators.pairs``.
+    """
+    return co_member_pairs(feed, "track_id", "artist", "artist_a", "artist_b", "tracks")
 
 
 def track_credit_coverage(feed: DataFrame, performer_labels: DataFrame) -> DataFrame:

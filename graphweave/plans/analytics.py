@@ -5,11 +5,11 @@ them in one partially aggregated shuffle, so a hub vertex with millions of
 edges is pre-summed on the map side instead of reaching one task whole.
 
 Pair counts (bands sharing members, artists sharing releases) join the edge
-table with itself on the shared end and keep ordered pairs ``a < b``. The
-join key is the shared member or release: a release names a bounded number
-of performers, and hot members are split by adaptive skew-join handling, so
-no group is expanded in a single task. Every pair that shares something is
-part of the answer, so nothing is capped or sampled.
+table with itself on the shared end and keep ordered pairs ``a < b``. A hub
+end (a performer in very many bands, a release with very many performers) is
+cut into bounded tiles by ``operators.pairs`` so no task expands a whole
+group. Every pair that shares something is part of the answer, so nothing is
+capped or sampled.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from graphweave.operators.pairs import co_member_pairs
 from graphweave.plans.graph import Graph
 
 
@@ -62,30 +63,16 @@ def parallel_edge_pairs(g: Graph) -> DataFrame:
     )
 
 
-def shared_neighbour_pairs(ends: DataFrame, shared: str, member: str, a: str, b: str,
-                           count_name: str) -> DataFrame:
-    """Pairs of ``member`` values that share ``shared`` values, with how many.
-
-    ``ends`` holds (shared, member) rows; duplicates are removed first so
-    each shared value counts once per pair.
-    """
-    d = ends.select(shared, member).distinct()
-    left = d.select(F.col(shared).alias("_k"), F.col(member).alias(a))
-    right = d.select(F.col(shared).alias("_k"), F.col(member).alias(b))
-    pairs = left.join(right, (left["_k"] == right["_k"]) & (F.col(a) < F.col(b)))
-    return pairs.groupBy(a, b).agg(F.count(F.lit(1)).alias(count_name))
-
-
 def shared_member_bands(g: Graph) -> DataFrame:
     """Pairs of Band nodes with a common member Artist: band_a < band_b, shared."""
     e = g.edges_between("Artist", "Band", "PartOf")
-    return shared_neighbour_pairs(e, "src", "dst", "band_a", "band_b", "shared")
+    return co_member_pairs(e, "src", "dst", "band_a", "band_b", "shared")
 
 
 def co_credited_artist_pairs(g: Graph) -> DataFrame:
     """Pairs of Artist nodes credited on the same Release: artist_a < artist_b, releases."""
     e = g.edges_between("Artist", "Release", "CollaborateTo")
-    return shared_neighbour_pairs(e, "dst", "src", "artist_a", "artist_b", "releases")
+    return co_member_pairs(e, "dst", "src", "artist_a", "artist_b", "releases")
 
 
 def artist_release_counts(g: Graph) -> DataFrame:
