@@ -64,6 +64,11 @@ def component_links(edges: DataFrame, folder: str, max_rounds: int = 1000) -> Da
         F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
     ).filter(F.col("hi") != F.col("lo")).distinct()
     p = _store(p, f"{folder}/round_0")
+    if p.isEmpty():
+        # No edges: every vertex is its own component. Returning here also
+        # keeps the rounds off empty inputs, whose observed counts adaptive
+        # execution may prune away.
+        return p
     for r in range(1, max_rounds + 1):
         moved, spread = Observation(), Observation()
         q = _store(_small_star(_large_star(p, moved), spread), f"{folder}/round_{r}")

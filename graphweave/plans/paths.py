@@ -4,9 +4,16 @@ The graph is walked undirected, over every edge type. Each BFS level is one
 round of DataFrame jobs (Pregel-style, Malewicz et al., SIGMOD 2010):
 
 1. ``adjacency``: distinct ordered pairs (a, b) in both directions with the
-   smallest edge type between them, stored once as a table bucketed by ``a``.
-   Each level joins the frontier to it on ``a``; only the frontier shuffles
-   (or is broadcast, when adaptive execution sees it is small).
+   smallest edge type between them, stored once as a table bucketed by
+   ``(a, part)``. ``part`` is 0 except for hub vertices: a vertex with more
+   than ``hub_edges`` neighbours has its rows spread over
+   ``ceil(neighbours / hub_edges)`` parts by a hash of ``b``, and a frontier
+   row of a hub is copied once per part. So no task expands a whole hub,
+   however many edges it has. The hub list holds at most ``MAX_HUBS`` of the
+   largest vertices (bounded, so it is broadcast); a larger-than-threshold
+   vertex beyond it keeps one part and is still expanded exactly. Each level
+   joins the frontier to the adjacency on ``(a, part)``; only the frontier
+   shuffles (or is broadcast, when adaptive execution sees it is small).
 2. Frontier rows are ``(origin, node)``, and, when paths are asked for,
    the path so far. Next level = neighbours of the frontier, minus the
    current and previous levels: in an undirected graph a neighbour of level
@@ -30,6 +37,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,25 +47,52 @@ from graphweave.session import work_dir
 PATH_COLUMNS = ["source", "target", "hops", "nodes", "edge_types"]
 
 
+# Neighbours per adjacency part; vertices with more are split into parts.
+HUB_EDGES = 100000
+# How many of the largest vertices may be split (bounds the broadcast hub list).
+MAX_HUBS = 100000
+
+
 def _bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def adjacency(g: Graph, folder: str, buckets: int | None = None) -> DataFrame:
-    """Store and return the undirected adjacency (a, b, type), bucketed by ``a``."""
+def adjacency(g: Graph, folder: str, buckets: int | None = None,
+              hub_edges: int = HUB_EDGES,
+              max_hubs: int = MAX_HUBS) -> tuple[DataFrame, DataFrame, int]:
+    """Store the undirected adjacency and its hub list; return both and the hub count.
+
+    The adjacency is (a, part, b, type), bucketed by ``(a, part)``; the hub
+    list is (a, parts) for the vertices whose neighbours are split.
+    """
+    if hub_edges < 1:
+        raise ValueError("hub_edges must be at least 1")
     e = g.edges().select("src", "dst", "type").filter(F.col("src") != F.col("dst"))
     both = e.select(F.col("src").alias("a"), F.col("dst").alias("b"), "type").unionAll(
         e.select(F.col("dst").alias("a"), F.col("src").alias("b"), "type")
     )
-    pairs = both.groupBy("a", "b").agg(F.min("type").alias("type"))
-    spark = pairs.sparkSession
+    spark = both.sparkSession
+    pairs = _store(both.groupBy("a", "b").agg(F.min("type").alias("type")), f"{folder}/pairs")
+    degree = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("_n"))
+    hubs, n_hubs = _store_counted(
+        degree.filter(F.col("_n") > hub_edges).orderBy(F.col("_n").desc(), F.col("a")).limit(max_hubs)
+        .select("a", F.ceil(F.col("_n") / F.lit(hub_edges)).cast("int").alias("parts")),
+        f"{folder}/hubs",
+    )
+    if n_hubs == 0:
+        split = pairs.select("a", F.lit(0).alias("part"), "b", "type")
+    else:
+        parts = F.coalesce(F.col("parts"), F.lit(1))
+        split = pairs.join(F.broadcast(hubs), "a", "left").select(
+            "a", F.pmod(F.xxhash64("b"), parts).cast("int").alias("part"), "b", "type"
+        )
     n = buckets or _bucket_count(spark)
     table = f"graphweave_adjacency_{uuid.uuid4().hex}"
     (
-        pairs.write.bucketBy(n, "a").sortBy("a")
+        split.write.bucketBy(n, "a", "part").sortBy("a", "part")
         .option("path", f"{folder}/adjacency").saveAsTable(table)
     )
-    return spark.table(table)
+    return spark.table(table), hubs, n_hubs
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -66,20 +101,46 @@ def _store(df: DataFrame, path: str) -> DataFrame:
 
 
 def _store_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write ``df`` and return it read back with its row count, counted during the write."""
+    """Write ``df`` and return it read back with its row count, counted during the write.
+
+    When the input is empty, adaptive execution may replace the plan with an
+    empty relation and drop the observed count; the stored rows are then
+    counted from the files instead.
+    """
     seen = Observation()
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return df.sparkSession.read.parquet(path), int(seen.get["rows"])
+    stored = df.sparkSession.read.parquet(path)
+    try:
+        rows = seen.get.get("rows")
+    except Py4JJavaError:
+        rows = None
+    return stored, int(rows) if rows is not None else stored.count()
 
 
 class _Search:
     """State shared by the searches: the adjacency and a work folder."""
 
-    def __init__(self, g: Graph, spark: SparkSession, folder: str | None = None):
+    def __init__(self, g: Graph, spark: SparkSession, folder: str | None = None,
+                 hub_edges: int = HUB_EDGES):
         self.spark = spark
         self.folder = folder or work_dir(spark, "bfs")
         self.vertices = g.vertex_index().select("id", "label")
-        self.adj = adjacency(g, self.folder)
+        self.adj, self.hubs, self.n_hubs = adjacency(g, self.folder, hub_edges=hub_edges)
+
+    def expand(self, cur: DataFrame) -> DataFrame:
+        """Frontier rows joined with their neighbours; hub rows meet every part."""
+        if self.n_hubs == 0:
+            fanned = cur.withColumn("part", F.lit(0))
+            return fanned.join(
+                self.adj, (fanned["node"] == self.adj["a"]) & (fanned["part"] == self.adj["part"])
+            )
+        hub_parts = F.broadcast(self.hubs.select(F.col("a").alias("node"), "parts"))
+        fanned = cur.join(hub_parts, "node", "left").withColumn(
+            "part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+        ).drop("parts")
+        return fanned.join(
+            self.adj, (fanned["node"] == self.adj["a"]) & (fanned["part"] == self.adj["part"])
+        )
 
     def start(self, sources: DataFrame, with_paths: bool) -> DataFrame:
         """Level 0: every source that is a vertex, as its own origin."""
@@ -93,7 +154,7 @@ class _Search:
     def step(self, cur: DataFrame, prev: DataFrame | None, level: int,
              with_paths: bool) -> tuple[DataFrame, int]:
         """The next level from the current and previous ones, stored, with its size."""
-        nxt = cur.join(self.adj, cur["node"] == self.adj["a"])
+        nxt = self.expand(cur)
         if with_paths:
             nxt = nxt.select(
                 "origin", F.col("b").alias("node"),
@@ -117,14 +178,14 @@ class _Search:
 
 
 def hop_distances(g: Graph, sources: DataFrame, max_hops: int | None = None,
-                  folder: str | None = None) -> DataFrame:
+                  folder: str | None = None, hub_edges: int = HUB_EDGES) -> DataFrame:
     """(origin, id, hops) for every vertex within ``max_hops`` of a source.
 
     ``sources`` needs an ``id`` column. Sources themselves are not listed.
     ``max_hops=None`` walks until nothing new is reached.
     """
     spark = sources.sparkSession
-    search = _Search(g, spark, folder)
+    search = _Search(g, spark, folder, hub_edges)
     cur = search.start(sources, with_paths=False)
     prev = None
     levels = []
@@ -148,6 +209,7 @@ def shortest_paths(
     max_hops: int,
     limit: int | None = None,
     folder: str | None = None,
+    hub_edges: int = HUB_EDGES,
 ) -> DataFrame:
     """One shortest undirected path per reachable (source, target) pair.
 
@@ -158,7 +220,7 @@ def shortest_paths(
     as they are known.
     """
     spark = sources.sparkSession
-    search = _Search(g, spark, folder)
+    search = _Search(g, spark, folder, hub_edges)
     target_ids = _store(
         targets.select(F.col("id").alias("target")).distinct()
         .join(search.vertices.select(F.col("id").alias("target")), "target", "left_semi"),

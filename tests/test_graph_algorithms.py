@@ -47,13 +47,14 @@ def python_paths(n, edges, source, max_hops):
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(n=st.integers(2, 12), edges=edge_lists, max_hops=st.integers(1, 6))
-def test_shortest_paths_match_python(spark, n, edges, max_hops):
+@given(n=st.integers(2, 12), edges=edge_lists, max_hops=st.integers(1, 6),
+       hub_edges=st.sampled_from([1, 2, paths.HUB_EDGES]))
+def test_shortest_paths_match_python(spark, n, edges, max_hops, hub_edges):
     g = tiny_graph(spark, n, edges)
     sources = spark.createDataFrame([("N:0",), ("N:1",)], "id string")
     targets = g.vertices().select("id")
     got = {(r.source, r.target): (r.hops, r.nodes, r.edge_types)
-           for r in paths.shortest_paths(g, sources, targets, max_hops).collect()}
+           for r in paths.shortest_paths(g, sources, targets, max_hops, hub_edges=hub_edges).collect()}
     want = {}
     for s in ("N:0", "N:1"):
         best, adj = python_paths(n, edges, s, max_hops)
@@ -64,11 +65,11 @@ def test_shortest_paths_match_python(spark, n, edges, max_hops):
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
-@given(n=st.integers(2, 12), edges=edge_lists)
-def test_hop_distances_and_components_match_python(spark, n, edges):
+@given(n=st.integers(2, 12), edges=edge_lists, hub_edges=st.sampled_from([1, 3, paths.HUB_EDGES]))
+def test_hop_distances_and_components_match_python(spark, n, edges, hub_edges):
     g = tiny_graph(spark, n, edges)
     src = spark.createDataFrame([("N:0",)], "id string")
-    got = {r.id: r.hops for r in paths.hop_distances(g, src).collect()}
+    got = {r.id: r.hops for r in paths.hop_distances(g, src, hub_edges=hub_edges).collect()}
     best, _ = python_paths(n, edges, "N:0", n)
     assert got == {t: len(p) - 1 for t, p in best.items() if t != "N:0"}
 
@@ -91,6 +92,21 @@ def test_hop_distances_and_components_match_python(spark, n, edges):
     assert {r.id: r.component for r in components.connected_components(g).collect()} == want
 
 
+def test_hub_split_adjacency_keeps_every_neighbour(spark):
+    # A star: N:0 joined to N:1..N:9, plus a repeated and a reversed edge.
+    edges = [(0, i, "A") for i in range(1, 10)] + [(0, 3, "B"), (5, 0, "A")]
+    g = tiny_graph(spark, 10, edges)
+    src = spark.createDataFrame([("N:0",)], "id string")
+    for hub_edges in (1, 2, 4, 9):
+        got = {r.id: r.hops for r in paths.hop_distances(g, src, 1, hub_edges=hub_edges).collect()}
+        assert got == {f"N:{i}": 1 for i in range(1, 10)}
+    folder = paths.work_dir(spark, "hub-test")
+    adj, hubs, n_hubs = paths.adjacency(g, folder, hub_edges=4)
+    assert n_hubs == 1 and {(r.a, r.parts) for r in hubs.collect()} == {("N:0", 3)}
+    assert adj.filter("a = 'N:0'").select("part").distinct().count() <= 3
+    assert adj.filter("a = 'N:0'").count() == 9
+
+
 def test_limit_keeps_closest_pairs(spark):
     # A path 0-1-2-3-4: from 0 and 4, the two closest targets are one hop away.
     g = tiny_graph(spark, 5, [(0, 1, "A"), (1, 2, "A"), (2, 3, "A"), (3, 4, "A")])
