@@ -54,6 +54,11 @@ def band_member_counts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.band_member_counts(_graph(spark, folder))
 
 
+def style_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Member edges per (artist style, band style), with their lift over chance."""
+    return analytics.style_affinity(_graph(spark, folder))
+
+
 def style_node_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Artist and Band nodes per exact style."""
     return analytics.style_node_counts(_graph(spark, folder))
@@ -142,6 +147,18 @@ SELECT a.style AS artist_style, b.style AS band_style, count(*) AS edges
 FROM membership_edges e JOIN artist_nodes a ON a.id = e.src JOIN band_nodes b ON b.id = e.dst
 GROUP BY 1, 2"""
 
+STYLE_AFFINITY_SQL = f"""WITH {EDGE_CTES},
+links AS (
+  SELECT a.style AS artist_style, b.style AS band_style, count(*) AS edges
+  FROM membership_edges e JOIN artist_nodes a ON a.id = e.src JOIN band_nodes b ON b.id = e.dst
+  WHERE a.style IS NOT NULL AND b.style IS NOT NULL GROUP BY 1, 2),
+ma AS (SELECT artist_style, sum(edges) AS artist_style_edges FROM links GROUP BY 1),
+mb AS (SELECT band_style, sum(edges) AS band_style_edges FROM links GROUP BY 1)
+SELECT l.artist_style, l.band_style, l.edges, ma.artist_style_edges, mb.band_style_edges,
+       CAST(l.edges * (SELECT sum(edges) FROM links) AS DOUBLE)
+         / (ma.artist_style_edges * mb.band_style_edges) AS lift
+FROM links l JOIN ma USING (artist_style) JOIN mb USING (band_style)"""
+
 RELEASE_STATUS_LANGUAGE_COUNTS_SQL = f"""WITH {EDGE_CTES}
 SELECT status, language, count(*) AS releases FROM release_nodes GROUP BY status, language"""
 

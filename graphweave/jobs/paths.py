@@ -27,6 +27,12 @@ def hop_distances_from_node(spark: SparkSession, folder: str) -> DataFrame:
     return d.join(g.vertex_index().select("id", "label"), "id").select("id", "label", "hops")
 
 
+def artist_ego_network(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges among every vertex within two hops of the artist in the most bands."""
+    g = _graph(spark, folder)
+    return paths.ego_network(g, match.most_linked_artist(g).select("id"), 2)
+
+
 def reach_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How far the most-linked band reaches: within six hops, at all, farthest."""
     g = _graph(spark, folder)
@@ -83,3 +89,18 @@ dist AS (SELECT node, min(hops) AS hops FROM walk GROUP BY node)
 SELECT d.node AS id, v.label, CAST(d.hops AS INTEGER) AS hops
 FROM dist d JOIN graph_vertices v ON v.id = d.node WHERE d.hops > 0"""
 
+
+# Reference SQL (DuckDB dialect): the two-hop neighbourhood and the edges inside it.
+ARTIST_EGO_NETWORK_SQL = f"""WITH RECURSIVE {EDGE_CTES},
+centre AS (
+  SELECT a.id FROM artist_nodes a
+  JOIN (SELECT src, count(DISTINCT dst) AS c FROM membership_edges GROUP BY src) m ON m.src = a.id
+  ORDER BY m.c DESC, a.iddb LIMIT 1),
+adj AS (SELECT src AS a, dst AS b FROM graph_edges UNION SELECT dst, src FROM graph_edges),
+walk(node, hops) AS (
+  SELECT id, 0 FROM centre
+  UNION
+  SELECT adj.b, walk.hops + 1 FROM walk JOIN adj ON adj.a = walk.node WHERE walk.hops < 2),
+near AS (SELECT node, min(hops) AS hops FROM walk GROUP BY node)
+SELECT e.src, CAST(s.hops AS INTEGER) AS src_hops, e.dst, CAST(d.hops AS INTEGER) AS dst_hops, e.type
+FROM graph_edges e JOIN near s ON s.node = e.src JOIN near d ON d.node = e.dst"""

@@ -121,6 +121,33 @@ def band_style_links(g: Graph) -> DataFrame:
     )
 
 
+def style_affinity(g: Graph) -> DataFrame:
+    """Member edges per (artist style, band style) and how far they exceed chance.
+
+    Only edges whose artist and band both have a style count. ``lift`` is
+    edges * all / (artist_style_edges * band_style_edges): 1 when the two
+    styles meet as often as independent choices would make them, above 1
+    when members of one style gather in bands of the other. The edges are
+    joined and aggregated once; the per-style sums are windows over that
+    small style-pair table and the total is a scalar subquery on it.
+    """
+    links = band_style_links(g).filter(
+        F.col("artist_style").isNotNull() & F.col("band_style").isNotNull()
+    )
+    total = links.select(F.sum("edges")).scalar()
+    by_artist = F.sum("edges").over(Window.partitionBy("artist_style"))
+    by_band = F.sum("edges").over(Window.partitionBy("band_style"))
+    marg = links.select(
+        "artist_style", "band_style", "edges",
+        by_artist.alias("artist_style_edges"), by_band.alias("band_style_edges"),
+    )
+    return marg.select(
+        "*",
+        (F.col("edges") * total / (F.col("artist_style_edges") * F.col("band_style_edges")))
+        .cast("double").alias("lift"),
+    )
+
+
 def release_status_language_counts(g: Graph) -> DataFrame:
     """Release nodes per (status, language)."""
     return g.node_table("Release").groupBy("status", "language").agg(

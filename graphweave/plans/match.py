@@ -104,6 +104,22 @@ def expand(g: Graph, anchors: DataFrame, direction: str = "both", slim: bool = F
     )
 
 
+def most_linked_artist(g: Graph, edge_type: str = "PartOf") -> DataFrame:
+    """One row, ``id`` and ``name``: the Artist member of the most distinct Bands.
+
+    Ties go to the smallest ``iddb``; a one-row DataFrame, as for bands.
+    """
+    outbound = g.edges_between("Artist", "Band", edge_type).groupBy(F.col("src").alias("id")).agg(
+        F.count_distinct("dst").alias("_bands")
+    )
+    return (
+        g.node_table("Artist").join(outbound, "id")
+        .orderBy(F.col("_bands").desc(), F.col("iddb").asc())
+        .limit(1)
+        .select("id", "name")
+    )
+
+
 def most_linked_band_name(g: Graph, edge_type: str = "PartOf") -> DataFrame:
     """One row, ``name``: the Band with the most incoming member edges.
 

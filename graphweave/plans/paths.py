@@ -261,6 +261,26 @@ def shortest_paths(
     return out
 
 
+def ego_network(g: Graph, centres: DataFrame, hops: int, folder: str | None = None) -> DataFrame:
+    """Edges among the vertices within ``hops`` undirected hops of a centre.
+
+    ``centres`` needs an ``id`` column. Columns: src, src_hops, dst, dst_hops,
+    type, where a vertex's hops count from its nearest centre (0 for a
+    centre). Parallel edges are kept. The vertex set comes from the bounded
+    search; the edges are matched to it by two joins, which the planner
+    broadcasts when the neighbourhood is small and shuffles when it is not.
+    """
+    reached = hop_distances(g, centres, hops, folder).select("id", "hops")
+    own = centres.select("id").distinct().join(g.vertex_index().select("id"), "id", "left_semi")
+    near = reached.unionAll(own.select("id", F.lit(0).alias("hops"))).groupBy("id").agg(
+        F.min("hops").alias("hops")
+    )
+    e = g.edges().select("src", "dst", "type")
+    s = near.select(F.col("id").alias("src"), F.col("hops").alias("src_hops"))
+    d = near.select(F.col("id").alias("dst"), F.col("hops").alias("dst_hops"))
+    return e.join(s, "src").join(d, "dst").select("src", "src_hops", "dst", "dst_hops", "type")
+
+
 def reach_summary(g: Graph, source: DataFrame, max_hops: int) -> DataFrame:
     """One row per source: reached_within (1..max_hops), reached_all, greatest_distance."""
     d = hop_distances(g, source, None)

@@ -67,6 +67,7 @@ CASES = [
     (aj.band_member_counts, aj.BAND_MEMBER_COUNTS_SQL),
     (aj.style_node_counts, aj.STYLE_NODE_COUNTS_SQL),
     (aj.band_style_links, aj.BAND_STYLE_LINKS_SQL),
+    (aj.style_affinity, aj.STYLE_AFFINITY_SQL),
     (aj.artist_type_summary, aj.ARTIST_TYPE_SUMMARY_SQL),
     (aj.release_collaborators, aj.RELEASE_COLLABORATORS_SQL),
     (aj.artist_band_counts, aj.ARTIST_BAND_COUNTS_SQL),
@@ -84,6 +85,7 @@ CASES = [
     (qj.credit_count_mismatch, qop.CREDIT_COUNT_MISMATCH_SQL),
     (qj.duplicate_link_report, lnk.DUPLICATE_LINK_REPORT_SQL),
     (pj.hop_distances_from_node, pj.HOP_DISTANCES_FROM_NODE_SQL),
+    (pj.artist_ego_network, pj.ARTIST_EGO_NETWORK_SQL),
     (sj.build_music_graph, sj.LOAD_REPORT_SQL),
     (sj.build_band_graph, sj.BUILD_BAND_GRAPH_SQL),
     (sj.build_graph_from_spec, sj.LOAD_REPORT_SQL),
