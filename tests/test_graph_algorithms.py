@@ -92,6 +92,26 @@ def test_hop_distances_and_components_match_python(spark, n, edges, hub_edges):
     assert {r.id: r.component for r in components.connected_components(g).collect()} == want
 
 
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(n=st.integers(1, 12), edges=edge_lists, hops=st.integers(0, 3))
+def test_ego_network_matches_python(spark, n, edges, hops):
+    g = tiny_graph(spark, n, edges)
+    # Two centres; N:5 is not a vertex when n <= 5 and then contributes nothing.
+    centres = spark.createDataFrame([("N:0",), ("N:5",), ("N:0",)], "id string")
+    got = sorted(tuple(r) for r in paths.ego_network(g, centres, hops).collect())
+    dist = {}
+    for c in ("N:0", "N:5"):
+        if int(c[2:]) < n:
+            best, _ = python_paths(n, edges, c, hops)
+            for v, p in best.items():
+                dist[v] = min(dist.get(v, len(p) - 1), len(p) - 1)
+    want = sorted(
+        (f"N:{a}", dist[f"N:{a}"], f"N:{b}", dist[f"N:{b}"], t)
+        for a, b, t in edges if a < n and b < n and f"N:{a}" in dist and f"N:{b}" in dist
+    )
+    assert got == want
+
+
 def test_hub_split_adjacency_keeps_every_neighbour(spark):
     # A star: N:0 joined to N:1..N:9, plus a repeated and a reversed edge.
     edges = [(0, i, "A") for i in range(1, 10)] + [(0, 3, "B"), (5, 0, "A")]
