@@ -177,16 +177,8 @@ class _Search:
         return _store_counted(nxt, f"{self.folder}/level_{level}")
 
 
-def hop_distances(g: Graph, sources: DataFrame, max_hops: int | None = None,
-                  folder: str | None = None, hub_edges: int = HUB_EDGES) -> DataFrame:
-    """(origin, id, hops) for every vertex within ``max_hops`` of a source.
-
-    ``sources`` needs an ``id`` column. Sources themselves are not listed.
-    ``max_hops=None`` walks until nothing new is reached.
-    """
-    spark = sources.sparkSession
-    search = _Search(g, spark, folder, hub_edges)
-    cur = search.start(sources, with_paths=False)
+def _walk(search: _Search, cur: DataFrame, max_hops: int | None) -> list[DataFrame]:
+    """Stored levels 1, 2, ... after ``cur`` as (origin, id, hops), until empty or ``max_hops``."""
     prev = None
     levels = []
     level = 0
@@ -197,6 +189,19 @@ def hop_distances(g: Graph, sources: DataFrame, max_hops: int | None = None,
             break
         levels.append(nxt.select("origin", F.col("node").alias("id"), F.lit(level).alias("hops")))
         prev, cur = cur, nxt
+    return levels
+
+
+def hop_distances(g: Graph, sources: DataFrame, max_hops: int | None = None,
+                  folder: str | None = None, hub_edges: int = HUB_EDGES) -> DataFrame:
+    """(origin, id, hops) for every vertex within ``max_hops`` of a source.
+
+    ``sources`` needs an ``id`` column. Sources themselves are not listed.
+    ``max_hops=None`` walks until nothing new is reached.
+    """
+    spark = sources.sparkSession
+    search = _Search(g, spark, folder, hub_edges)
+    levels = _walk(search, search.start(sources, with_paths=False), max_hops)
     if not levels:
         return spark.createDataFrame([], "origin string, id string, hops int")
     return reduce(lambda a, b: a.unionAll(b), levels)
@@ -261,19 +266,24 @@ def shortest_paths(
     return out
 
 
-def ego_network(g: Graph, centres: DataFrame, hops: int, folder: str | None = None) -> DataFrame:
+def ego_network(g: Graph, centres: DataFrame, hops: int, folder: str | None = None,
+                hub_edges: int = HUB_EDGES) -> DataFrame:
     """Edges among the vertices within ``hops`` undirected hops of a centre.
 
     ``centres`` needs an ``id`` column. Columns: src, src_hops, dst, dst_hops,
     type, where a vertex's hops count from its nearest centre (0 for a
     centre). Parallel edges are kept. The vertex set comes from the bounded
-    search; the edges are matched to it by two joins, which the planner
-    broadcasts when the neighbourhood is small and shuffles when it is not.
+    search and is stored once; the edges are matched to it by two joins,
+    which the planner broadcasts when the neighbourhood is small and
+    shuffles when it is not.
     """
-    reached = hop_distances(g, centres, hops, folder).select("id", "hops")
-    own = centres.select("id").distinct().join(g.vertex_index().select("id"), "id", "left_semi")
-    near = reached.unionAll(own.select("id", F.lit(0).alias("hops"))).groupBy("id").agg(
-        F.min("hops").alias("hops")
+    search = _Search(g, centres.sparkSession, folder, hub_edges)
+    start = search.start(centres, with_paths=False)
+    levels = [start.select("origin", F.col("node").alias("id"), F.lit(0).alias("hops"))]
+    levels += _walk(search, start, hops)
+    near = _store(
+        reduce(lambda a, b: a.unionAll(b), levels).groupBy("id").agg(F.min("hops").alias("hops")),
+        f"{search.folder}/near",
     )
     e = g.edges().select("src", "dst", "type")
     s = near.select(F.col("id").alias("src"), F.col("hops").alias("src_hops"))
