@@ -6,8 +6,8 @@ round of DataFrame jobs (Pregel-style, Malewicz et al., SIGMOD 2010):
 1. ``adjacency``: distinct ordered pairs (a, b) in both directions with the
    smallest edge type between them, stored once as a table bucketed by
    ``(a, part)``. ``part`` is 0 except for hub vertices: a vertex with more
-   than ``hub_edges`` neighbours has its rows spread over
-   ``ceil(neighbours / hub_edges)`` parts by a hash of ``b``, and a frontier
+   than ``hub_edges`` edge rows has its neighbours spread over
+   ``ceil(edge rows / hub_edges)`` parts by a hash of ``b``, and a frontier
    row of a hub is copied once per part. So no task expands a whole hub,
    however many edges it has. The hub list holds at most ``MAX_HUBS`` of the
    largest vertices (bounded, so it is broadcast); a larger-than-threshold
@@ -47,7 +47,7 @@ from graphweave.session import work_dir
 PATH_COLUMNS = ["source", "target", "hops", "nodes", "edge_types"]
 
 
-# Neighbours per adjacency part; vertices with more are split into parts.
+# Edge rows per vertex above which its neighbours are split into parts.
 HUB_EDGES = 100000
 # How many of the largest vertices may be split (bounds the broadcast hub list).
 MAX_HUBS = 100000
@@ -72,13 +72,17 @@ def adjacency(g: Graph, folder: str, buckets: int | None = None,
         e.select(F.col("dst").alias("a"), F.col("src").alias("b"), "type")
     )
     spark = both.sparkSession
-    pairs = _store(both.groupBy("a", "b").agg(F.min("type").alias("type")), f"{folder}/pairs")
-    degree = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("_n"))
+    # Edge rows per vertex, repeats included: never below its distinct
+    # neighbours, so no large vertex is missed, and splitting a vertex more
+    # than needed keeps the search exact. Counting the raw rows (a partial
+    # aggregate) spares a second full-size write of the deduplicated pairs.
+    degree = both.groupBy("a").agg(F.count(F.lit(1)).alias("_n"))
     hubs, n_hubs = _store_counted(
         degree.filter(F.col("_n") > hub_edges).orderBy(F.col("_n").desc(), F.col("a")).limit(max_hubs)
         .select("a", F.ceil(F.col("_n") / F.lit(hub_edges)).cast("int").alias("parts")),
         f"{folder}/hubs",
     )
+    pairs = both.groupBy("a", "b").agg(F.min("type").alias("type"))
     if n_hubs == 0:
         split = pairs.select("a", F.lit(0).alias("part"), "b", "type")
     else:
