@@ -24,22 +24,23 @@ MAX_BYTES = 32 << 20
 class KeyFilter:
     bits: np.ndarray
     hashes: int
+    seed: int = 0
 
     def has(self, keys: np.ndarray) -> np.ndarray:
         """True for every key that was added, and for a few others."""
         out = np.ones(len(keys), dtype=bool)
-        for at in positions(keys, len(self.bits) * 64, self.hashes):
+        for at in positions(keys, len(self.bits) * 64, self.hashes, self.seed):
             out &= (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
         return out
 
 
-def positions(keys: np.ndarray, size: int, hashes: int) -> Iterator[np.ndarray]:
-    """The bit of each key under each hash function."""
+def positions(keys: np.ndarray, size: int, hashes: int, seed: int) -> Iterator[np.ndarray]:
+    """The bit of each key under each hash function; another seed gives other functions."""
     for k in range(hashes):
-        yield mix(keys.astype(np.uint64) + np.uint64(size * 31 + k)) % np.uint64(size)
+        yield mix(mix(keys.astype(np.uint64)) + np.uint64(seed * 64 + k)) % np.uint64(size)
 
 
-def build_filter(keys: DataFrame, n: int, bits_per_key: int, hashes: int) -> KeyFilter | None:
+def build_filter(keys: DataFrame, n: int, bits_per_key: int, hashes: int, seed: int = 0) -> KeyFilter | None:
     """A filter with the ``n`` long values of column ``key``, or ``None`` if it would be too large."""
     words = n * bits_per_key // 64 + 1
     if words * 8 > MAX_BYTES:
@@ -47,14 +48,14 @@ def build_filter(keys: DataFrame, n: int, bits_per_key: int, hashes: int) -> Key
 
     @F.pandas_udf(ArrayType(LongType()))
     def bits(values: pd.Series) -> pd.Series:
-        return pd.Series(list(np.stack([p.astype(np.int64) for p in positions(values.to_numpy(), words * 64, hashes)], 1)))
+        return pd.Series(list(np.stack([p.astype(np.int64) for p in positions(values.to_numpy(), words * 64, hashes, seed)], 1)))
 
     found = (keys.select(F.explode(bits("key")).alias("at"))
              .groupBy(F.shiftright("at", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("value")).toPandas())
     out = np.zeros(words, dtype=np.uint64)
     out[found["word"].to_numpy(dtype=np.int64)] = found["value"].to_numpy(dtype=np.int64).view(np.uint64)
-    return KeyFilter(out, hashes)
+    return KeyFilter(out, hashes, seed)
 
 
 def taken_by(spark, level: KeyFilter):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -41,7 +41,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[KeyFilter]:
     inside, outside = listed.select("key").distinct(), universe.select("key")
     n = inside.count()
     while n:
-        level = build_filter(inside, n, *BITS_PER_KEY[min(len(levels), 1)])
+        # With one seed for all, two keys could take each other in at every level, without end.
+        level = build_filter(inside, n, *BITS_PER_KEY[min(len(levels), 1)], seed=len(levels))
         if level is None:
             raise ValueError(f"{n} listed keys do not fit a filter of {MAX_BYTES} bytes")
         levels.append(level)
@@ -63,15 +64,17 @@ def split_url(df: DataFrame, url: str = "url") -> DataFrame:
         "host": F.translate(part(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), "path": part(2)})
 
 
-def _matching_rules(hosts: int, folders: int):
-    """All texts ``host suffix + path prefix`` that a rule could have, longest first."""
-    return F.expr(f"""
-        array_sort(flatten(transform(
-            sequence(1, least({hosts}, size(split(host, '[.]')))),
-            h -> transform(
-                sequence(1, least({folders}, length(path) - length(replace(path, '/', '')))),
-                p -> concat(substring_index(host, '.', -h), substring_index(path, '/', p), '/')))),
-            (a, b) -> length(b) - length(a))""")
+def _matching_rules(hosts: int, folders: int) -> Column:
+    """All rules that could fit ``host`` and ``path``, longest first, as structs ``(size, key, rule)``.
+
+    Written without lambda functions: Spark does not run a Python function on a column made by one
+    when a filter stands on the result.
+    """
+    deepest = F.length("path") - F.length(F.replace("path", F.lit("/")))
+    texts = [F.concat(F.substring_index("host", ".", -h), F.call_function("substring_index", F.col("path"), F.lit("/"), F.least(F.lit(p), deepest)), F.lit("/"))
+             for h in range(1, hosts + 1) for p in range(1, folders + 1)]
+    return F.sort_array(F.array_distinct(F.array(*(
+        F.struct((-F.length(t)).alias("size"), F.xxhash64(t).alias("key"), t.alias("rule")) for t in texts))))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -93,8 +96,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         return split.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
     # Deeper parts of a URL than any rule has cannot match, so each row has a few keys only.
     fits = F.when(F.col("path").startswith("/") & (F.col("host") != ""), _matching_rules(shape["hosts"], shape["folders"]))
-    keyed = split.withColumn("_rules", fits).withColumn("_keys", F.transform("_rules", lambda r: F.xxhash64(r)))
-    universe = keyed.select(F.explode("_keys").alias("key"))
+    keyed = split.withColumn("_rules", fits)
+    universe = keyed.select(F.explode("_rules.key").alias("key"))
     listed = rules.select(F.xxhash64("rule").alias("key"), "verdict")
     cascades = [build_cascade(listed.filter(F.col("verdict") == v), universe) for v in ("allow", "block")]
     shared = spark.sparkContext.broadcast(cascades)
@@ -112,7 +115,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         return pd.Series(out)
 
     found = F.col("_place")
-    return keyed.withColumn("_place", first_listed("_keys")).withColumns({
-        "rule": F.when(found != 0, F.element_at("_rules", F.abs(found))),
+    return keyed.withColumn("_place", first_listed("_rules.key")).withColumns({
+        "rule": F.when(found != 0, F.element_at("_rules", F.abs(found))["rule"]),
         "verdict": F.when(found < 0, F.lit("block")).when(found > 0, F.lit("allow")).otherwise(F.lit(default)),
-    }).drop("_rules", "_keys", "_place")
+    }).drop("_rules", "_place")
