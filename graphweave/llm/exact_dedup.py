@@ -171,13 +171,13 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     copies.write.parquet(folder := work_dir(docs.sparkSession, "kept-copies"))
     copies = docs.sparkSession.read.schema(copies.schema).parquet(folder)
     near = may_match(copies.select(id_key().alias("key")))(id_key())
-    marks = copies.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("__kept")).select(
-        F.col("doc_id").alias("__id"), F.unhex("text_sha256").alias("__sha"), "__kept")
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__sha"))
-    one = Window.partitionBy("doc_id", "__digest").orderBy("__kept")  # rows that repeat id and text
-    rest = (docs.filter(near).withColumn("__digest", text_digest("text")).join(marks, same, "left")
-            .withColumn("__copy", F.row_number().over(one))
-            .filter("__kept is null or (__kept and __copy = 1)").select(*map(_quoted, docs.columns)))
+    marks = copies.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("stays")).select(
+        F.col("doc_id").alias("id"), F.unhex("text_sha256").alias("sha"), "stays")
+    rest = docs.filter(near).select(F.struct(*map(_quoted, docs.columns)).alias("row"), text_digest("text").alias("digest"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("sha"))
+    one = Window.partitionBy("row.doc_id", "digest").orderBy("stays")  # rows that repeat id and text
+    rest = (rest.join(marks, same, "left").withColumn("copy", F.row_number().over(one))
+            .filter("stays is null or (stays and copy = 1)").select("row.*"))
     return docs.filter(~near).unionAll(rest)
 
 
