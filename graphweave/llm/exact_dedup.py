@@ -29,6 +29,8 @@ from graphweave.session import work_dir
 #: Rows whose fingerprints a task sends at once, and fingerprints that one owner compares.
 ROWS_PER_LIST = 1 << 18
 ROWS_PER_OWNER = 1 << 22
+#: A group with at least this fraction of all rows (one in so many) is joined without moving its rows.
+LARGE_SHARE = 2000
 _SIGNED = ("block long, row long, doc_id long, owner int, slot int, suspect boolean, "
            "sha binary, coded binary, kind int")
 
@@ -137,7 +139,8 @@ def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    n_owners = max(1, math.ceil(docs.count() / ROWS_PER_OWNER))
+    n_rows = docs.count()
+    n_owners = max(1, math.ceil(n_rows / ROWS_PER_OWNER))
     folder = work_dir(spark, "exact-duplicates")
     texts.mapInArrow(_sign(n_owners), _SIGNED).write.partitionBy("kind").parquet(folder)
     signed = spark.read.schema(_SIGNED).parquet(folder)
@@ -156,8 +159,12 @@ def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
                 .filter("n > 1").select(F.unhex(F.sha2("lowered", 256)).alias("sha")))
     kept = suspects.groupBy("sha").agg(
         F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
-    groups = kept.join(verified, "sha", "left_semi")
-    return rows.join(groups, "sha", "left").select(
+    kept.join(verified, "sha", "left_semi").write.parquet(f"{folder}-groups")
+    groups = spark.read.schema("sha binary, keep struct<doc_id: long, row: long>, group_size long").parquet(f"{folder}-groups")
+    # At most LARGE_SHARE groups can be this large, so they fit every task and their rows stay put.
+    large = F.broadcast(groups.filter(F.col("group_size") * LARGE_SHARE >= n_rows))
+    others = rows.join(large, "sha", "left_anti").join(groups.filter(F.col("group_size") * LARGE_SHARE < n_rows), "sha", "left")
+    return rows.join(large, "sha").unionByName(others).select(
         "doc_id",
         F.when(F.col("keep").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
