@@ -31,14 +31,14 @@ SHINGLE_WORDS = 5
 #: Sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
 #: Shingles that a task counts at once, and how often one must occur among them to be reported.
-COUNTED = 1 << 22
+COUNTED = 1 << 21
 OFTEN = 4
 #: The most frequent shingles, which all tasks put last. Any choice gives the same links.
 FREQUENT = 1 << 20
 #: Lists longer than this are first held against one member only.
 SHORT_LIST = 8
 #: Shingles whose lists one partition holds.
-ENTRIES_PER_PART = 1 << 20
+ENTRIES_PER_PART = 1 << 19
 _ENTRY = np.dtype([("shingle", "u8"), ("set", "i8"), ("size", "u4"), ("place", "u4")])
 _PAIRS = "kind int, a long, b long, shingle long, size int, place int"
 

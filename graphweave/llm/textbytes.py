@@ -1,7 +1,7 @@
 """Numpy views of text columns: raw UTF-8 bytes, rolling hashes, words and word shingles.
 
 Everything works on one block of texts at a time, laid end to end in one byte array with an
-offset per text, so that tasks hold a few megabytes however large their partition is. Only a
+offset per text, so that tasks hold a few dozen megabytes however large their partition is. Only a
 single text longer than a block makes a larger one.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
