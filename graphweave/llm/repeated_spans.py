@@ -30,8 +30,9 @@ from graphweave.session import work_dir
 
 LENGTH = 100
 SEED = 32
-#: Text whose anchors one partition compares, and ranks that a task gathers before it compares them.
-BYTES_PER_PART = 64 << 20
+#: Text whose anchors one partition compares, strings that one compares, and ranks that a task gathers before it compares them.
+BYTES_PER_PART = 32 << 20
+STRINGS_PER_PART = 1 << 20
 RANKS_PER_LIST = 1 << 19
 _BLOCK = 1 << 19
 #: A ranked string: two ranks, the document (id and hash of its text), and the starts it stands for.
@@ -232,9 +233,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ranges = lambda df: df.groupBy("doc", "text").agg(F.collect_list(pair).alias("ranges"))
 
     mixed = found.filter("kind = 2")
+    string_parts = (mixed.agg(F.sum(F.expr("stop - start + 1"))).first()[0] or 0) // STRINGS_PER_PART + 1
     near = may_match(mixed.select(F.col("doc").alias("key")))(F.col("doc"))
     strings = texts.filter(near).join(ranges(mixed), ["doc", "text"])
-    more = _exchange(strings.select("doc", "text", "body", "ranges").mapInArrow(_rank_strings(parts), _FOUND),
+    more = _exchange(strings.select("doc", "text", "body", "ranges").mapInArrow(_rank_strings(string_parts), _FOUND),
                      _settle_strings, f"{folder}-strings")
     repeats = found.filter("kind = 1").unionByName(more)
     near = may_match(repeats.select(F.col("doc").alias("key")))(F.col("doc"))
