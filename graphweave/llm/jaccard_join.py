@@ -62,6 +62,29 @@ def least_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
+class BitMaps:
+    """The bit maps of some sets, to hold one against many; the widest are folded to ``WIDEST`` bytes."""
+
+    WIDEST = 512
+
+    def __init__(self, maps: pa.Array):
+        maps = [np.frombuffer(x.as_buffer(), np.uint8) for x in maps]
+        self.width = np.array([min(len(x), self.WIDEST) for x in maps], dtype=np.int64)
+        self.folded: dict[int, np.ndarray] = {}
+        for width in np.unique(self.width).tolist():
+            self.folded[width] = np.zeros((len(maps), width), dtype=np.uint8)
+            for i in np.flatnonzero(self.width >= width):
+                self.folded[width][i] = np.bitwise_xor.reduce(maps[i].reshape(-1, width), axis=0)
+
+    def least_differences(self, i: int, others: np.ndarray) -> np.ndarray:
+        """As ``least_difference``, of set ``i`` and each of ``others``."""
+        out, common = np.zeros(len(others), dtype=np.int64), np.minimum(self.width[i], self.width[others])
+        for width in np.unique(common).tolist():
+            at, maps = common == width, self.folded[width]
+            out[at] = np.bitwise_count(maps[others[at]] ^ maps[i]).sum(axis=1, dtype=np.int64)
+        return out
+
+
 def _set_ids(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One number for each set, the same for equal sets; 0 for the empty set."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
@@ -161,11 +184,11 @@ def _room(entries: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
     return others[most >= needed(size[i] + size[others])]
 
 
-def _list_pairs(entries: np.ndarray, component: np.ndarray, long_lists: bool) -> Iterator[np.ndarray]:
+def _list_pairs(entries: np.ndarray, component: np.ndarray, maps: BitMaps | None) -> Iterator[np.ndarray]:
     """Pairs worth a look on one list that is sorted by size."""
     n = len(entries)
     size = entries["size"].astype(np.int64)
-    if n > SHORT_LIST and not long_lists:
+    if n > SHORT_LIST and maps is None:
         first = int(np.argmin(mix(entries["set"].astype(np.uint64))))
         low, high = np.searchsorted(size, -(-size[first] * SIMILARITY // 100)), np.searchsorted(size, size[first] * 100 // SIMILARITY, "right")
         others = _room(entries, first, np.arange(low, high))
@@ -175,16 +198,20 @@ def _list_pairs(entries: np.ndarray, component: np.ndarray, long_lists: bool) ->
     for i in range(n - 1):
         others = np.arange(i + 1, ends[i])
         others = _room(entries, i, others[component[others] != component[i]])
+        if maps is not None:
+            total = size[i] + size[others]
+            others = others[maps.least_differences(i, others) <= total - 2 * needed(total)]
         if len(others):
             yield np.stack([np.full(len(others), i), others], axis=1)
 
 
-def _pairs_of(entries: np.ndarray, component: np.ndarray, long_lists: bool) -> Iterator[pa.RecordBatch]:
+def _pairs_of(entries: np.ndarray, component: np.ndarray, maps: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
+    """Pairs to compare, and the entries of long lists that wait for ``component`` and ``maps``."""
     order = np.lexsort((entries["set"], entries["size"], entries["shingle"]))
     entries, component = entries[order], component[order]
     new = np.ones(len(entries), dtype=bool)
     new[1:] = (entries["shingle"][1:] != entries["shingle"][:-1]) | (entries["set"][1:] != entries["set"][:-1])
-    entries, component = entries[new], component[new]
+    entries, component, order = entries[new], component[new], order[new]
     begin = np.flatnonzero(np.concatenate(([True], entries["shingle"][1:] != entries["shingle"][:-1]))) if len(entries) else np.zeros(0, int)
     end = np.append(begin[1:], len(entries))
     found, n = [], 0
@@ -200,13 +227,14 @@ def _pairs_of(entries: np.ndarray, component: np.ndarray, long_lists: bool) -> I
     shared = end - begin > 1
     for a, b in zip(begin[shared], end[shared]):
         part = entries[a:b]
-        for pairs in _list_pairs(part, component[a:b], long_lists):
+        of_list = None if maps is None else BitMaps(maps.take(pa.array(order[a:b])))
+        for pairs in _list_pairs(part, component[a:b], of_list):
             found.append(np.sort(part["set"][pairs], axis=1))
             n += len(pairs)
             if n >= 1 << 20:
                 yield batch()
                 found, n = [], 0
-        if b - a > SHORT_LIST and not long_lists:
+        if b - a > SHORT_LIST and maps is None:
             m = b - a
             yield pa.RecordBatch.from_arrays(
                 [np.ones(m, np.int32), np.ascontiguousarray(part["set"]), pa.nulls(m, pa.int64()), part["shingle"].astype(np.int64),
@@ -222,7 +250,7 @@ def _as_table(batches: Iterator[pa.RecordBatch]) -> pa.Table:
 
 def _first_pairs(table: pa.Table) -> pa.Table:
     entries = np.concatenate([np.frombuffer(x.as_buffer(), dtype=_ENTRY) for x in table.column("entries")])
-    return _as_table(_pairs_of(entries, np.arange(len(entries)), False))
+    return _as_table(_pairs_of(entries, np.arange(len(entries))))
 
 
 def _later_pairs(table: pa.Table) -> pa.Table:
@@ -230,7 +258,7 @@ def _later_pairs(table: pa.Table) -> pa.Table:
     for name, column in (("set", "a"), ("size", "size"), ("place", "place")):
         entries[name] = table.column(column).to_numpy()
     entries["shingle"] = table.column("shingle").to_numpy().view(np.uint64)
-    return _as_table(_pairs_of(entries, table.column("component").to_numpy(), True))
+    return _as_table(_pairs_of(entries, table.column("component").to_numpy(), table.column("bits").combine_chunks()))
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,7 +347,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                .withColumn("component", F.coalesce("lo", "a")).drop("lo"))
     open_lists = (waiting.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("open"))
                   .filter("open").select("shingle"))
-    later = (waiting.join(open_lists, "shingle").withColumn("part", F.pmod("shingle", F.lit(parts)))
+    later = (waiting.join(open_lists, "shingle").join(sets.select(F.col("set").alias("a"), "bits"), "a").withColumn("part", F.pmod("shingle", F.lit(parts)))
              .groupBy("part").applyInArrow(_later_pairs, _PAIRS))
     later = _stored(later.select("a", "b"), f"{folder}/later/pairs", "a long, b long")
     links_ = first

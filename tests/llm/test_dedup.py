@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -100,6 +101,7 @@ def patchwork(rng, n):
 @pytest.mark.parametrize("bytes_per_part", [repeated_spans.BYTES_PER_PART, 5000])
 def test_repeated_spans_match_brute_force(spark, monkeypatch, bytes_per_part):
     monkeypatch.setattr(repeated_spans, "BYTES_PER_PART", bytes_per_part)
+    monkeypatch.setattr(repeated_spans, "STRINGS_PER_PART", bytes_per_part)
     texts = patchwork(random.Random(4), 150)
     docs = list(enumerate([*texts, *texts[:3], None, "", "q" * 99, "q" * 100, "q" * 101, "r" * 70_000]))
     random.Random(5).shuffle(docs)
@@ -159,6 +161,16 @@ def near_texts(rng, n):
     return out
 
 
+def test_bit_maps_never_overstate_a_difference():
+    rng = np.random.default_rng(6)
+    sets = [np.unique(rng.integers(0, 9000, n, dtype=np.uint64)) for n in (1, 3, 33, 64, 65, 500, 520, 3000, 5000, 5000)]
+    maps = jaccard_join.BitMaps(pa.array(list(map(jaccard_join.set_bits, sets)), pa.binary()))
+    for i, x in enumerate(sets):
+        for d, y in zip(maps.least_differences(i, np.arange(len(sets))), sets):
+            assert d <= len(np.setxor1d(x, y))
+        assert maps.least_differences(i, np.array([i])) == [0]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_similar_documents_match_brute_force(spark, monkeypatch, seed):
     monkeypatch.setattr(jaccard_join, "ENTRIES_PER_PART", 500)
