@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphweave.jobs.common import catalog as _cat
 from graphweave.operators import annotations as notes_ops
+from graphweave.operators import edges as edge_ops
 from graphweave.operators import links as link_ops
+from graphweave.operators import nodes as node_ops
 from graphweave.operators import tags as tag_ops
 from graphweave.plans import maintenance, music, spec, store
 from graphweave.plans.graph import Graph
@@ -26,9 +28,8 @@ from graphweave.operators.edges import (
     UNRESOLVED_FLAGS_CTE,
 )
 
-# The default graph written as a spec over the catalogue tables and three
-# helper views (member_links, top_tag, artist_notes) registered by
-# ``register_catalogue_views``.
+# The default graph written as a spec over the catalogue tables and the helper
+# views that ``register_catalogue_views`` makes from the library's operators.
 MUSIC_SPEC = {
     "nodes": [
         {
@@ -51,10 +52,7 @@ MUSIC_SPEC = {
         },
         {
             "label": "Release",
-            "sql": """SELECT r.id, r.name, r.barcode, rs.name AS status, l.name AS language
-                      FROM releases r JOIN artist_credit ac ON ac.id = r.artist_credit
-                      JOIN release_status rs ON rs.id = r.status JOIN languages l ON l.id = r.language
-                      WHERE ac.artist_count > 1""",
+            "sql": "SELECT iddb AS id, name, barcode, status, language FROM shared_releases",
             "metadata": ["iddb", "name", "barcode", "status", "language"],
         },
     ],
@@ -67,17 +65,13 @@ MUSIC_SPEC = {
         },
         {
             "label": "CollaborateTo",
-            "sql": """SELECT DISTINCT acn.artist, ac.ref_count, r.id
-                      FROM artist_credit ac JOIN artist_credit_name acn ON acn.artist_credit = ac.id
-                      JOIN releases r ON r.artist_credit = ac.id WHERE ac.artist_count > 1""",
+            "sql": "SELECT artist, refcount, release_id FROM release_performers",
             "srcNode": "Artist", "srcField": "iddb", "dstNode": "Release", "dstField": "iddb",
             "property": "refcount",
         },
         {
             "label": "CollaborateTo",
-            "sql": """SELECT DISTINCT acn.artist, ac.ref_count, r.id
-                      FROM artist_credit ac JOIN artist_credit_name acn ON acn.artist_credit = ac.id
-                      JOIN releases r ON r.artist_credit = ac.id WHERE ac.artist_count > 1""",
+            "sql": "SELECT artist, refcount, release_id FROM release_performers",
             "srcNode": "Band", "srcField": "iddb", "dstNode": "Release", "dstField": "iddb",
             "property": "refcount",
         },
@@ -86,7 +80,7 @@ MUSIC_SPEC = {
 
 
 def register_catalogue_views(cat: Catalog) -> None:
-    """Catalogue tables plus the member_links, top_tag and artist_notes views."""
+    """Catalogue tables plus views of links, styles, notes, multi-performer releases and their performers."""
     cat.register_views()
     link_ops.member_links(cat.artist, cat.l_artist_artist).createOrReplaceTempView("member_links")
     tags = tag_ops.popular_tags(cat.artist, cat.artist_tag, cat.tag)
@@ -94,6 +88,8 @@ def register_catalogue_views(cat: Catalog) -> None:
     notes_ops.concat_annotations(cat.artist, cat.artist_annotation, cat.annotation).createOrReplaceTempView(
         "artist_notes"
     )
+    node_ops.release_nodes(cat).createOrReplaceTempView("shared_releases")
+    edge_ops.collaboration_candidates(cat).createOrReplaceTempView("release_performers")
 
 
 def _report(g: Graph) -> DataFrame:

@@ -122,9 +122,9 @@ membership_edges AS (
   FROM membership_candidates
   WHERE member_id IN (SELECT iddb FROM artist_nodes) AND group_id IN (SELECT iddb FROM band_nodes)),
 collab_candidates AS (
-  SELECT DISTINCT acn.artist, ac.ref_count AS refcount, r.id AS release_id
-  FROM artist_credit ac JOIN artist_credit_name acn ON acn.artist_credit = ac.id
-  JOIN releases r ON r.artist_credit = ac.id WHERE ac.artist_count > 1),
+  WITH performers AS (SELECT DISTINCT artist_credit AS credit, artist FROM artist_credit_name),
+       issued AS (SELECT DISTINCT artist_credit AS credit, id AS release_id FROM releases)
+  SELECT artist, refcount, release_id FROM issued JOIN shared_credits USING (credit) JOIN performers USING (credit)),
 artist_collaboration_edges AS (
   SELECT 'Artist:' || CAST(artist AS VARCHAR) AS src, 'Release:' || CAST(release_id AS VARCHAR) AS dst,
          'CollaborateTo' AS type, refcount

@@ -180,12 +180,15 @@ BAND_NODES_CTE = """band_nodes AS (
   FROM artist a LEFT JOIN top_tag tt ON tt.artist_id = a.id LEFT JOIN notes n ON n.artist_id = a.id
   WHERE a.type IN (2, 5, 6) AND a.id IN (SELECT group_id FROM member_links))"""
 
-RELEASE_NODES_CTE = """release_nodes AS (
-  SELECT 'Release:' || CAST(r.id AS VARCHAR) AS id, 'Release' AS label, r.id AS iddb, r.name,
-         r.barcode, rs.name AS status, l.name AS language
-  FROM releases r JOIN artist_credit ac ON ac.id = r.artist_credit
-  JOIN release_status rs ON rs.id = r.status JOIN languages l ON l.id = r.language
-  WHERE ac.artist_count > 1)"""
+RELEASE_NODES_CTE = """shared_credits AS (
+  SELECT DISTINCT id AS credit, ref_count AS refcount FROM artist_credit WHERE artist_count > 1),
+release_nodes AS (
+  SELECT 'Release:' || CAST(id AS VARCHAR) AS id, 'Release' AS label, id AS iddb, name, barcode,
+         (SELECT any_value(s.name) FROM release_status s WHERE s.id = releases.status) AS status,
+         (SELECT any_value(s.name) FROM languages s WHERE s.id = releases.language) AS language
+  FROM releases
+  WHERE artist_credit IN (SELECT credit FROM shared_credits)
+    AND status IN (SELECT id FROM release_status) AND language IN (SELECT id FROM languages))"""
 
 NODE_CTES = ",\n".join(
     [POPULAR_TAGS_CTE, TOP_TAG_CTE, NOTES_CTE, MEMBER_LINKS_CTE, ARTIST_NODES_CTE,

@@ -143,8 +143,8 @@ def style_affinity(g: Graph) -> DataFrame:
     )
     return marg.select(
         "*",
-        (F.col("edges") * total / (F.col("artist_style_edges") * F.col("band_style_edges")))
-        .cast("double").alias("lift"),
+        (F.col("edges").cast("double") * total  # as integers, large products would overflow
+         / (F.col("artist_style_edges").cast("double") * F.col("band_style_edges"))).alias("lift"),
     )
 
 
