@@ -12,15 +12,11 @@ on the left side is copied once for every right chunk of its group, and a
 member on the right side once for every left chunk. A pair (x, y) with
 x < y therefore meets in exactly one tile, (chunk(x), chunk(y)), so every
 pair is counted once and nothing is dropped, while no tile holds more than
-about ``tile_rows`` members per side. Small groups keep one tile and are not
-copied at all.
+about ``tile_rows`` members per side. Groups of up to ``tile_rows`` members
+come out as one tile and are not copied.
 
 The chunk counts come from a per-group size aggregate (partially aggregated,
-one row per group). Only the ``max_split_groups`` largest groups above the
-threshold are split; that list is bounded by construction and is broadcast.
-Larger-than-threshold groups outside the list (only possible when more than
-``max_split_groups`` groups are that big) still join exactly, with one tile,
-where adaptive execution's skew-join splitting covers them.
+one row per group) that is joined back to every membership.
 """
 
 from __future__ import annotations
@@ -28,46 +24,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Members per side of one tile; groups larger than this are split.
+# Members per side of one tile.
 TILE_ROWS = 5000
-# How many of the largest groups may be split (bounds the broadcast list).
-MAX_SPLIT_GROUPS = 100000
 
 
-def group_chunks(memberships: DataFrame, tile_rows: int = TILE_ROWS,
-                 max_split_groups: int = MAX_SPLIT_GROUPS) -> DataFrame:
-    """(_g, _s): chunk count of each group split into tiles, largest first.
-
-    ``memberships`` holds distinct (_g, _m) rows. At most ``max_split_groups``
-    rows come back, so the result is safe to broadcast.
-    """
-    sizes = memberships.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.filter(F.col("_n") > tile_rows).orderBy(F.col("_n").desc(), F.col("_g")).limit(
-        max_split_groups
+def group_chunks(memberships: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """(_g, _s): chunk count of each group. ``memberships`` holds distinct (_g, _m) rows."""
+    return memberships.groupBy("_g").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(tile_rows)).cast("int").alias("_s")
     )
-    return hot.select("_g", F.ceil(F.col("_n") / F.lit(tile_rows)).cast("int").alias("_s"))
 
 
 def co_member_pairs(rows: DataFrame, group: str, member: str, a: str, b: str, count_name: str,
-                    tile_rows: int = TILE_ROWS,
-                    max_split_groups: int = MAX_SPLIT_GROUPS) -> DataFrame:
+                    tile_rows: int = TILE_ROWS) -> DataFrame:
     """(a, b, count_name): member pairs a < b with the number of distinct shared groups.
 
     ``rows`` holds (group, member) rows; repeats and NULLs in either column
     are dropped first, so each shared group counts once per pair.
     """
-    if tile_rows < 1 or max_split_groups < 0:
-        raise ValueError("tile_rows must be positive and max_split_groups not negative")
+    if tile_rows < 1:
+        raise ValueError("tile_rows must be positive")
     d = (
         rows.select(F.col(group).alias("_g"), F.col(member).alias("_m"))
         .filter(F.col("_g").isNotNull() & F.col("_m").isNotNull())
         .distinct()
     )
-    if max_split_groups == 0:
-        chunked = d.withColumn("_s", F.lit(1))
-    else:
-        chunks = F.broadcast(group_chunks(d, tile_rows, max_split_groups))
-        chunked = d.join(chunks, "_g", "left").withColumn("_s", F.coalesce("_s", F.lit(1)))
+    chunked = d.join(group_chunks(d, tile_rows), "_g")
     own_chunk = F.pmod(F.xxhash64("_m"), F.col("_s")).cast("int")
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
     left = chunked.select(

@@ -5,17 +5,15 @@ round of DataFrame jobs (Pregel-style, Malewicz et al., SIGMOD 2010):
 
 1. ``adjacency``: distinct ordered pairs (a, b) in both directions with the
    smallest edge type between them, stored once as a table bucketed by
-   ``(a, part)``. ``part`` is 0 except for hub vertices: a vertex with more
-   than ``hub_edges`` neighbours has its rows spread over
-   ``ceil(neighbours / hub_edges)`` parts by a hash of ``b``, and a frontier
-   row of a hub is copied once per part. So no task expands a whole hub,
-   however many edges it has. The hub list holds at most ``MAX_HUBS`` of the
-   largest vertices (bounded, so it is broadcast); a larger-than-threshold
-   vertex beyond it keeps one part and is still expanded exactly. Each level
-   joins the frontier to the adjacency on ``(a, part)``; only the frontier
-   shuffles (or is broadcast, when adaptive execution sees it is small).
-2. Frontier rows are ``(origin, node)``, and, when paths are asked for,
-   the path so far. Next level = neighbours of the frontier, minus the
+   ``(a, part)``. Every vertex has ``ceil(neighbours / hub_edges)`` parts,
+   its rows are spread over them by a hash of ``b``, and a frontier row is
+   copied once per part. So no task expands a whole hub, however many edges
+   it has. The part count of ``b`` is stored beside it, so frontier rows
+   bring their own. Each level joins the frontier to the adjacency on
+   ``(a, part)``; only the frontier shuffles (or is broadcast, when adaptive
+   execution sees it is small).
+2. Frontier rows are ``(origin, node, parts)``, and, when paths are asked
+   for, the path so far. Next level = neighbours of the frontier, minus the
    current and previous levels: in an undirected graph a neighbour of level
    d lies at level d-1, d or d+1, so those two levels are the whole visited
    check and the visited set never has to be joined.
@@ -47,10 +45,8 @@ from graphweave.session import work_dir
 PATH_COLUMNS = ["source", "target", "hops", "nodes", "edge_types"]
 
 
-# Neighbours per adjacency part; vertices with more are split into parts.
+# Neighbours per adjacency part.
 HUB_EDGES = 100000
-# How many of the largest vertices may be split (bounds the broadcast hub list).
-MAX_HUBS = 100000
 
 
 def _bucket_count(spark: SparkSession) -> int:
@@ -58,12 +54,10 @@ def _bucket_count(spark: SparkSession) -> int:
 
 
 def adjacency(g: Graph, folder: str, buckets: int | None = None,
-              hub_edges: int = HUB_EDGES,
-              max_hubs: int = MAX_HUBS) -> tuple[DataFrame, DataFrame, int]:
-    """Store the undirected adjacency and its hub list; return both and the hub count.
+              hub_edges: int = HUB_EDGES) -> tuple[str, DataFrame]:
+    """Store the undirected adjacency; return its table's name and (a, parts) of every vertex in it.
 
-    The adjacency is (a, part, b, type), bucketed by ``(a, part)``; the hub
-    list is (a, parts) for the vertices whose neighbours are split.
+    The table is (a, part, b, b_parts, type), bucketed by ``(a, part)``.
     """
     if hub_edges < 1:
         raise ValueError("hub_edges must be at least 1")
@@ -73,26 +67,22 @@ def adjacency(g: Graph, folder: str, buckets: int | None = None,
     )
     spark = both.sparkSession
     pairs = _store(both.groupBy("a", "b").agg(F.min("type").alias("type")), f"{folder}/pairs")
-    degree = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("_n"))
-    hubs, n_hubs = _store_counted(
-        degree.filter(F.col("_n") > hub_edges).orderBy(F.col("_n").desc(), F.col("a")).limit(max_hubs)
-        .select("a", F.ceil(F.col("_n") / F.lit(hub_edges)).cast("int").alias("parts")),
-        f"{folder}/hubs",
+    parts = _store(
+        pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / F.lit(hub_edges)).cast("int").alias("parts")),
+        f"{folder}/parts",
+    )
+    of_b = parts.select(F.col("a").alias("b"), F.col("parts").alias("b_parts"))
+    split = pairs.join(parts, "a").join(of_b, "b").select(
+        "a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), "b", "b_parts", "type"
     )
-    if n_hubs == 0:
-        split = pairs.select("a", F.lit(0).alias("part"), "b", "type")
-    else:
-        parts = F.coalesce(F.col("parts"), F.lit(1))
-        split = pairs.join(F.broadcast(hubs), "a", "left").select(
-            "a", F.pmod(F.xxhash64("b"), parts).cast("int").alias("part"), "b", "type"
-        )
     n = buckets or _bucket_count(spark)
     table = f"graphweave_adjacency_{uuid.uuid4().hex}"
     (
-        split.write.bucketBy(n, "a", "part").sortBy("a", "part")
+        # One task per bucket, so one file per bucket.
+        split.repartition(n, "a", "part").write.bucketBy(n, "a", "part").sortBy("a", "part")
         .option("path", f"{folder}/adjacency").saveAsTable(table)
     )
-    return spark.table(table), hubs, n_hubs
+    return table, parts
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -118,34 +108,40 @@ def _store_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
 
 
 class _Search:
-    """State shared by the searches: the adjacency and a work folder."""
+    """State shared by the searches: the adjacency and a work folder.
+
+    As a context manager it drops the adjacency's table definition at the end; levels and
+    results are files of their own and stay readable.
+    """
 
     def __init__(self, g: Graph, spark: SparkSession, folder: str | None = None,
                  hub_edges: int = HUB_EDGES):
         self.spark = spark
         self.folder = folder or work_dir(spark, "bfs")
         self.vertices = g.vertex_index().select("id", "label")
-        self.adj, self.hubs, self.n_hubs = adjacency(g, self.folder, hub_edges=hub_edges)
+        self.table, self.parts = adjacency(g, self.folder, hub_edges=hub_edges)
+        self.adj = spark.table(self.table)
+
+    def __enter__(self) -> _Search:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.sql(f"DROP TABLE {self.table}")
 
     def expand(self, cur: DataFrame) -> DataFrame:
-        """Frontier rows joined with their neighbours; hub rows meet every part."""
-        if self.n_hubs == 0:
-            fanned = cur.withColumn("part", F.lit(0))
-            return fanned.join(
-                self.adj, (fanned["node"] == self.adj["a"]) & (fanned["part"] == self.adj["part"])
-            )
-        hub_parts = F.broadcast(self.hubs.select(F.col("a").alias("node"), "parts"))
-        fanned = cur.join(hub_parts, "node", "left").withColumn(
-            "part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
-        ).drop("parts")
+        """Frontier rows joined with their neighbours, in every part of theirs."""
+        fanned = cur.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         return fanned.join(
             self.adj, (fanned["node"] == self.adj["a"]) & (fanned["part"] == self.adj["part"])
         )
 
     def start(self, sources: DataFrame, with_paths: bool) -> DataFrame:
         """Level 0: every source that is a vertex, as its own origin."""
-        s = sources.select("id").distinct().join(self.vertices.select("id"), "id", "left_semi")
-        cols = [F.col("id").alias("origin"), F.col("id").alias("node")]
+        s = sources.select("id").distinct().join(self.vertices.select("id"), "id", "left_semi").join(
+            self.parts.withColumnRenamed("a", "id"), "id", "left"
+        )
+        cols = [F.col("id").alias("origin"), F.col("id").alias("node"),
+                F.coalesce("parts", F.lit(1)).alias("parts")]
         if with_paths:
             cols += [F.array(F.col("id")).alias("nodes"),
                      F.array().cast("array<string>").alias("edge_types")]
@@ -157,21 +153,21 @@ class _Search:
         nxt = self.expand(cur)
         if with_paths:
             nxt = nxt.select(
-                "origin", F.col("b").alias("node"),
+                "origin", F.col("b").alias("node"), F.col("b_parts").alias("parts"),
                 F.concat("nodes", F.array("b")).alias("nodes"),
                 F.concat("edge_types", F.array("type")).alias("edge_types"),
             )
         else:
-            nxt = nxt.select("origin", F.col("b").alias("node"))
+            nxt = nxt.select("origin", F.col("b").alias("node"), F.col("b_parts").alias("parts"))
         seen = cur.select("origin", "node")
         if prev is not None:
             seen = seen.unionAll(prev.select("origin", "node"))
         nxt = nxt.join(seen, ["origin", "node"], "left_anti")
         if with_paths:
             best = nxt.groupBy("origin", "node").agg(
-                F.min(F.struct("nodes", "edge_types")).alias("p")
+                F.min("parts").alias("parts"), F.min(F.struct("nodes", "edge_types")).alias("p")
             )
-            nxt = best.select("origin", "node", "p.nodes", "p.edge_types")
+            nxt = best.select("origin", "node", "parts", "p.nodes", "p.edge_types")
         else:
             nxt = nxt.distinct()
         return _store_counted(nxt, f"{self.folder}/level_{level}")
@@ -200,8 +196,8 @@ def hop_distances(g: Graph, sources: DataFrame, max_hops: int | None = None,
     ``max_hops=None`` walks until nothing new is reached.
     """
     spark = sources.sparkSession
-    search = _Search(g, spark, folder, hub_edges)
-    levels = _walk(search, search.start(sources, with_paths=False), max_hops)
+    with _Search(g, spark, folder, hub_edges) as search:
+        levels = _walk(search, search.start(sources, with_paths=False), max_hops)
     if not levels:
         return spark.createDataFrame([], "origin string, id string, hops int")
     return reduce(lambda a, b: a.unionAll(b), levels)
@@ -224,8 +220,21 @@ def shortest_paths(
     rows by (hops, source, target) are returned and the search stops as soon
     as they are known.
     """
-    spark = sources.sparkSession
-    search = _Search(g, spark, folder, hub_edges)
+    with _Search(g, sources.sparkSession, folder, hub_edges) as search:
+        found = _find_paths(search, sources, targets, max_hops, limit)
+    if not found:
+        return sources.sparkSession.createDataFrame(
+            [], "source string, target string, hops int, nodes array<string>, edge_types array<string>"
+        )
+    out = reduce(lambda a, b: a.unionAll(b), found)
+    if limit is not None:
+        out = out.orderBy("hops", "source", "target").limit(limit)
+    return out
+
+
+def _find_paths(search: _Search, sources: DataFrame, targets: DataFrame, max_hops: int,
+                limit: int | None) -> list[DataFrame]:
+    """Stored paths of each level that reaches a target, until all or ``limit`` are found."""
     target_ids = _store(
         targets.select(F.col("id").alias("target")).distinct()
         .join(search.vertices.select(F.col("id").alias("target")), "target", "left_semi"),
@@ -256,14 +265,7 @@ def shortest_paths(
         if limit is not None and found >= limit:
             break
         prev, cur = cur, nxt
-    if not found_parts:
-        return spark.createDataFrame(
-            [], "source string, target string, hops int, nodes array<string>, edge_types array<string>"
-        )
-    out = reduce(lambda a, b: a.unionAll(b), found_parts)
-    if limit is not None:
-        out = out.orderBy("hops", "source", "target").limit(limit)
-    return out
+    return found_parts
 
 
 def ego_network(g: Graph, centres: DataFrame, hops: int, folder: str | None = None,
@@ -277,10 +279,10 @@ def ego_network(g: Graph, centres: DataFrame, hops: int, folder: str | None = No
     which the planner broadcasts when the neighbourhood is small and
     shuffles when it is not.
     """
-    search = _Search(g, centres.sparkSession, folder, hub_edges)
-    start = search.start(centres, with_paths=False)
-    levels = [start.select("origin", F.col("node").alias("id"), F.lit(0).alias("hops"))]
-    levels += _walk(search, start, hops)
+    with _Search(g, centres.sparkSession, folder, hub_edges) as search:
+        start = search.start(centres, with_paths=False)
+        levels = [start.select("origin", F.col("node").alias("id"), F.lit(0).alias("hops"))]
+        levels += _walk(search, start, hops)
     near = _store(
         reduce(lambda a, b: a.unionAll(b), levels).groupBy("id").agg(F.min("hops").alias("hops")),
         f"{search.folder}/near",

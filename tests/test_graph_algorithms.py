@@ -121,12 +121,29 @@ def test_hub_split_adjacency_keeps_every_neighbour(spark):
         got = {r.id: r.hops for r in paths.hop_distances(g, src, 1, hub_edges=hub_edges).collect()}
         assert got == {f"N:{i}": 1 for i in range(1, 10)}
     folder = paths.work_dir(spark, "hub-test")
-    adj, hubs, n_hubs = paths.adjacency(g, folder, hub_edges=4)
-    assert n_hubs == 1 and {(r.a, r.parts) for r in hubs.collect()} == {("N:0", 3)}
+    table, parts = paths.adjacency(g, folder, hub_edges=4)
+    adj = spark.table(table)
+    assert {(r.a, r.parts) for r in parts.collect()} == {("N:0", 3)} | {(f"N:{i}", 1) for i in range(1, 10)}
     assert adj.filter("a = 'N:0'").select("part").distinct().count() <= 3
     assert adj.filter("a = 'N:0'").count() == 9
 
 
+def test_levels_join_the_adjacency_where_it_lies(spark):
+    g = tiny_graph(spark, 10, [(0, i, "A") for i in range(1, 10)])
+    src = spark.createDataFrame([("N:0",)], "id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for hub_edges in (4, 100):
+            with paths._Search(g, spark, hub_edges=hub_edges) as search:
+                level = search.expand(search.start(src, with_paths=False))
+                assert "Bucketed: true" in level._jdf.queryExecution().executedPlan().toString()
+                table = search.table
+            assert not spark.catalog.tableExists(table)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_limit_keeps_closest_pairs(spark):
     # A path 0-1-2-3-4: from 0 and 4, the two closest targets are one hop away.
     g = tiny_graph(spark, 5, [(0, 1, "A"), (1, 2, "A"), (2, 3, "A"), (3, 4, "A")])

@@ -46,17 +46,11 @@ def test_split_hub_matches_brute_force(spark):
         assert run_pairs(spark, ODD_ROWS, tile_rows=tile_rows) == expected
 
 
-def test_groups_beyond_split_list_stay_exact(spark):
-    expected = brute_pairs(ODD_ROWS)
-    assert run_pairs(spark, ODD_ROWS, tile_rows=2, max_split_groups=1) == expected
-    assert run_pairs(spark, ODD_ROWS, tile_rows=2, max_split_groups=0) == expected
-
-
-def test_chunk_list_is_bounded_and_sized(spark):
+def test_every_group_is_cut_by_its_size(spark):
     df = spark.createDataFrame([("hub", i) for i in range(40)] + [("x", 1), ("x", 2), ("x", 3)],
                                "_g string, _m long")
-    chunks = {r["_g"]: r["_s"] for r in group_chunks(df, tile_rows=2, max_split_groups=1).collect()}
-    assert chunks == {"hub": 20}
+    chunks = {r["_g"]: r["_s"] for r in group_chunks(df, tile_rows=2).collect()}
+    assert chunks == {"hub": 20, "x": 2}
 
 
 def test_tiled_plan_has_no_cartesian_product(spark):
