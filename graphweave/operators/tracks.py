@@ -16,10 +16,8 @@ from pyspark.sql.window import Window
 
 from graphweave.operators.pairs import co_member_pairs
 
-# Relative standard deviation asked of the per-performer distinct estimate;
-# five standard deviations stay inside a 5% error bound.
-APPROX_RSD = 0.01
-# log2 of the number of HyperLogLog buckets for whole-feed estimates.
+# log2 of the number of HyperLogLog buckets; five standard deviations stay inside
+# a 5% error bound. Sketches of few values stay small.
 SKETCH_LG_K = 14
 
 
@@ -39,10 +37,11 @@ def approx_distinct_tracks(feed: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFram
     return feed.agg(F.hll_sketch_estimate(sketch).cast("double").alias("tracks"))
 
 
-def approx_tracks_per_artist(feed: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_tracks_per_artist(feed: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per performer in the feed: an estimate of its distinct tracks (0 if none)."""
+    sketch = F.hll_sketch_agg(F.col("track_id"), lg_k)
     return feed.groupBy("artist").agg(
-        F.approx_count_distinct("track_id", rsd).cast("double").alias("tracks")
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("tracks")
     )
 
 

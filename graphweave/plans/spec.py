@@ -18,12 +18,15 @@ three columns; further columns are ignored. The ends are found by matching
 ``srcField`` of ``srcNode`` nodes and ``dstField`` of ``dstNode`` nodes: no
 match means no edge, several matches mean several edges. Definitions may
 share an edge type. The SQL runs with ``spark.sql`` over whatever views are
-registered, so Catalyst optimises each definition like any other query.
+registered, so Catalyst optimises each definition like any other query, or
+with a function of the caller, such as one that reads from a database with
+``graphweave.sources.sql.jdbc_source``.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +35,16 @@ from pyspark.sql import functions as F
 from graphweave.functions.ids import node_id
 from graphweave.plans.graph import EdgeDefinition, Graph
 
+SqlSource = Callable[[str], DataFrame]
+
 
 def _parse(spec) -> dict:
     return json.loads(spec) if isinstance(spec, str) else spec
 
 
-def spec_nodes(spark: SparkSession, definition: dict, compat: bool = False) -> DataFrame:
+def spec_nodes(source: SqlSource, definition: dict, compat: bool = False) -> DataFrame:
     """The node table of one node definition."""
-    df = spark.sql(definition["sql"])
+    df = source(definition["sql"])
     names = list(definition["metadata"])
     label = definition["label"]
     if len(df.columns) != len(names) and not compat:
@@ -60,10 +65,10 @@ def _dropped(cand: DataFrame, name: str, missing) -> DataFrame:
     )
 
 
-def _relation(spark: SparkSession, r: dict, nodes: dict[str, DataFrame]):
+def _relation(source: SqlSource, r: dict, nodes: dict[str, DataFrame]):
     d = EdgeDefinition(r["label"], r["srcNode"], r["dstNode"], (r.get("property", "comment"),))
     prop = d.properties[0]
-    raw = spark.sql(r["sql"])
+    raw = source(r["sql"])
     c0, c1, c2 = raw.columns[:3]
     cand = raw.select(
         F.col(f"`{c0}`").alias("_src_key"), F.col(f"`{c1}`").alias("_prop"),
@@ -91,17 +96,21 @@ def _relation(spark: SparkSession, r: dict, nodes: dict[str, DataFrame]):
     return d, edges, _dropped(flagged.filter(F.col("_s").isNull() | F.col("_t").isNull()), d.name, missing)
 
 
-def build_graph(spark: SparkSession, spec, compat: bool = False) -> Graph:
-    """Build all node sets of ``spec``, then all its relations, lazily."""
+def build_graph(spark: SparkSession, spec, compat: bool = False, source: SqlSource | None = None) -> Graph:
+    """Build all node sets of ``spec``, then all its relations, lazily.
+
+    ``source`` gives the rows of a definition's SQL; by default ``spark.sql`` does.
+    """
+    source = source or spark.sql
     s = _parse(spec)
     nodes: dict[str, DataFrame] = {}
     for n in s["nodes"]:
-        df = spec_nodes(spark, n, compat)
+        df = spec_nodes(source, n, compat)
         nodes[n["label"]] = nodes[n["label"]].unionByName(df) if n["label"] in nodes else df
     edges: dict[EdgeDefinition, DataFrame] = {}
     dropped = []
     for r in s.get("relations", []):
-        d, e, x = _relation(spark, r, nodes)
+        d, e, x = _relation(source, r, nodes)
         edges[d] = edges[d].unionByName(e) if d in edges else e
         dropped.append(x)
     return Graph(
