@@ -1,44 +1,46 @@
-"""Small metadata files on the shared store, through pyarrow's filesystems.
+"""Small metadata files beside the data that Spark writes.
 
-Spark writes and reads the data; these helpers only handle tiny commit
-records, which do not justify a Spark job each. Locations use Spark's
-spelling: ``file:/...``, a plain path, or a URI such as ``hdfs://...``.
+They go through the file system that Spark itself takes for a location, so
+that any scheme Spark can write to works, and a path without a scheme lands
+where Spark puts the data. Commit records are tiny and need no Spark job.
 """
 
 from __future__ import annotations
 
-import pyarrow.fs as pafs
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 
-def filesystem(location: str) -> tuple[pafs.FileSystem, str]:
-    """The pyarrow filesystem and path for a Spark-style location."""
-    if location.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + location[len("file:"):].lstrip("/")
-    if "://" in location:
-        return pafs.FileSystem.from_uri(location)
-    return pafs.LocalFileSystem(), location
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-def write_text(location: str, text: str) -> None:
-    """Write ``text`` to ``location`` atomically (temporary name, then rename)."""
-    fs, path = filesystem(location)
-    parent = path.rsplit("/", 1)[0]
-    fs.create_dir(parent, recursive=True)
-    partial = path + ".partial"
-    with fs.open_output_stream(partial) as out:
-        out.write(text.encode("utf-8"))
-    fs.move(partial, path)
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write ``text`` to the new file ``location``, which appears only when complete."""
+    fs, path = _resolve(spark, location)
+    partial = path.suffix(".partial")
+    out = fs.create(partial, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(partial, path):
+        raise OSError(f"could not write {location}")
 
 
-def read_texts(location: str, suffix: str) -> list[str]:
+def read_texts(spark: SparkSession, location: str, suffix: str) -> list[str]:
     """Contents of every file under ``location`` (recursively) ending in ``suffix``."""
-    fs, path = filesystem(location)
-    info = fs.get_file_info(path)
-    if info.type == pafs.FileType.NotFound:
+    fs, path = _resolve(spark, location)
+    if not fs.exists(path):
         return []
-    out = []
-    for f in fs.get_file_info(pafs.FileSelector(path, recursive=True)):
-        if f.type == pafs.FileType.File and f.path.endswith(suffix):
-            with fs.open_input_stream(f.path) as src:
-                out.append(src.read().decode("utf-8"))
+    out, files = [], fs.listFiles(path, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName().endswith(suffix):
+            source = fs.open(file)
+            try:
+                out.append(bytes(source.readAllBytes()).decode("utf-8"))
+            finally:
+                source.close()
     return out

@@ -11,6 +11,7 @@ table), because the ids are computed twice: once to count, once to number.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,7 +20,7 @@ _LOW_BITS = 33
 
 
 def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
-    """``df`` with a bigint column ``name`` numbering its rows 0..n-1 in stored order."""
+    """``df`` with a bigint column ``name`` numbering its rows 0..n-1 in the order Spark reads them."""
     tagged = df.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright("_mid", _LOW_BITS)
     )
@@ -35,6 +36,29 @@ def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
     )
 
 
+def with_stored_index(df: DataFrame, name: str = "row_index") -> DataFrame:
+    """``df`` with a bigint column ``name`` numbering its rows in stored order.
+
+    Spark reads large files first, so rows of a Parquet table are numbered by
+    file name and by their place in the file. Rows filtered out leave gaps.
+    Other inputs have no stored order and are numbered as they are read.
+    """
+    try:
+        tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                           F.col("_metadata.row_index").alias("_at"))
+    except AnalysisException:
+        return with_row_index(df, name)
+    per_file = tagged.groupBy("_file").agg((F.max("_at") + 1).alias("_n"))
+    # One row per file.
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        tagged.join(offsets, "_file")
+        .withColumn(name, (F.col("_offset") + F.col("_at")).cast("bigint"))
+        .drop("_file", "_at", "_offset")
+    )
+
+
 def rank_by_key(df: DataFrame, key: str, folder: str, name: str = "rank") -> DataFrame:
     """``df`` with ``name`` = 0-based position of each row in ``key`` order (unique keys).
 

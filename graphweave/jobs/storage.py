@@ -135,16 +135,13 @@ def index_graph_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_graph_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Send every stored node and edge to a file sink in batches; report each batch."""
+    """Write every stored node and edge to files in batches; report each batch."""
     g, root = _stored_default_graph(spark, folder, "export_graph_batches")
-    sink = maintenance.ParquetBatchSink(f"{root}/_exported")
-    parts = [maintenance.export_batches(df, label, sink, maintenance.NODE_BATCH)
+    parts = [maintenance.export_files(df, label, f"{root}/_exported", maintenance.NODE_BATCH)
              for label, df in g.nodes.items()]
-    parts += [maintenance.export_batches(df, d.name, sink, maintenance.EDGE_BATCH)
+    parts += [maintenance.export_files(df, d.name, f"{root}/_exported", maintenance.EDGE_BATCH)
               for d, df in g.edges_by_definition.items()]
-    report = reduce(lambda a, b: a.unionAll(b), parts)
-    report.write.parquet(f"{root}/_export_report")
-    return spark.read.parquet(f"{root}/_export_report")
+    return reduce(lambda a, b: a.unionAll(b), parts)
 
 
 def detach_delete(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +157,7 @@ def wipe_graph(spark: SparkSession, folder: str) -> DataFrame:
     g, root = _stored_default_graph(spark, folder, "wipe_graph")
     rounds = maintenance.wipe_rounds(g, f"{root}/_ranked", maintenance.DELETE_LIMIT)
     rounds.write.parquet(f"{root}/_rounds")
-    store.store_graph(maintenance.empty_like(g), root, mode="overwrite")
+    store.wipe(spark, root)
     return spark.read.parquet(f"{root}/_rounds")
 
 

@@ -4,15 +4,14 @@
 ones ('null_track' first, then 'unknown_artist'), collapses exact repeats and
 stores both as datasets of a store folder. Rerunning stores the same rows.
 
-``merge_batch`` upserts one batch of the feed into a table keyed by
+``merge_feed`` upserts the feed, in batches, into a table keyed by
 (track_id, artist): first and last arrival time and the number of arrivals.
-The batch is aggregated per key first (a partial aggregate, so a hot key is
-pre-reduced before the shuffle) and full-outer-joined with the stored table;
-the result is committed as a new version together with the list of batch
-ids merged so far. A batch id already in that list is skipped, so replaying
-a batch after a failure changes nothing, and since min, max and count
-combine associatively, any split of the feed into batches gives the same
-table.
+New rows and the stored table meet in one partially aggregated ``groupBy``,
+so a hot key is reduced before the shuffle. The new table and the ids of the
+batches in it are committed together. Batches already listed are skipped, so
+replaying one changes nothing and a stopped merge can be started again, and
+since min, max and sum are associative, any split of the feed into batches
+gives the same table.
 """
 
 from __future__ import annotations
@@ -20,12 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphweave.functions.indexing import with_row_index
+from graphweave.functions.indexing import with_stored_index
 from graphweave.plans import store
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 MERGED = "track_credits"
+MERGED_BATCHES = "track_credit_batches"
 KEY = ["track_id", "artist"]
 
 
@@ -49,58 +49,48 @@ def import_track_credits(spark: SparkSession, feed: DataFrame, artist: DataFrame
     return store.read_dataset(spark, root, CLEAN)
 
 
-def number_batches(feed: DataFrame, batch_rows: int, folder: str) -> tuple[DataFrame, int]:
-    """Store the feed with ``batch`` = position in stored order // ``batch_rows``.
-
-    Returns the stored, numbered feed and the number of batches.
-    """
-    if batch_rows < 1:
-        raise ValueError("batch_rows must be at least 1")
-    spark = feed.sparkSession
-    numbered = with_row_index(feed, "_pos").withColumn(
-        "batch", (F.col("_pos") / batch_rows).cast("bigint")
-    ).drop("_pos")
-    numbered.write.parquet(folder)
-    stored = spark.read.parquet(folder)
-    n = stored.count()
-    return stored, (n + batch_rows - 1) // batch_rows
+def merge_batches(spark: SparkSession, root: str, batches: DataFrame) -> None:
+    """Merge the feed rows whose ``batch`` is not in the keyed table under ``root`` yet."""
+    known = store.commits(spark, root)
+    ids = batches.select("batch").distinct()
+    if MERGED in known:
+        merged = store.read_dataset(spark, root, MERGED_BATCHES, known)
+        batches, ids = batches.join(merged, "batch", "left_anti"), ids.union(merged).distinct()
+    rows = batches.filter(F.col("track_id").isNotNull()).select(
+        *KEY, F.col("added_at").alias("first_added"), F.col("added_at").alias("last_added"),
+        F.lit(1).cast("bigint").alias("arrivals"),
+    )
+    if MERGED in known:
+        rows = store.read_dataset(spark, root, MERGED, known).unionByName(rows)
+    table = rows.groupBy(*KEY).agg(
+        F.min("first_added").alias("first_added"), F.max("last_added").alias("last_added"),
+        F.sum("arrivals").alias("arrivals"),
+    )
+    store.write_together(spark, root, [(MERGED, table, {}), (MERGED_BATCHES, ids, {})])
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> bool:
     """Merge one batch into the keyed table under ``root``; False if already merged."""
-    done = store.commits(spark, root).get(MERGED)
-    merged_ids = list(done.info.get("batches", [])) if done else []
-    if batch_id in merged_ids:
-        return False
-    incoming = (
-        batch.filter(F.col("track_id").isNotNull())
-        .groupBy(*KEY)
-        .agg(F.min("added_at").alias("b_first"), F.max("added_at").alias("b_last"),
-             F.count(F.lit(1)).alias("b_arrivals"))
-    )
-    if done is None:
-        result = incoming.select(*KEY, F.col("b_first").alias("first_added"),
-                                 F.col("b_last").alias("last_added"),
-                                 F.col("b_arrivals").alias("arrivals"))
-    else:
-        current = store.read_dataset(spark, root, MERGED)
-        j = current.join(incoming, KEY, "full_outer")
-        result = j.select(
-            *KEY,
-            F.least("first_added", "b_first").alias("first_added"),
-            F.greatest("last_added", "b_last").alias("last_added"),
-            (F.coalesce("arrivals", F.lit(0)) + F.coalesce("b_arrivals", F.lit(0)))
-            .cast("bigint").alias("arrivals"),
-        )
-    store.write_dataset(spark, root, MERGED, result, {"batches": merged_ids + [batch_id]})
+    known = store.commits(spark, root)
+    if MERGED in known:
+        merged = store.read_dataset(spark, root, MERGED_BATCHES, known)
+        if not merged.filter(F.col("batch") == batch_id).isEmpty():
+            return False
+    merge_batches(spark, root, batch.withColumn("batch", F.lit(batch_id)))
     return True
 
 
 def merge_feed(spark: SparkSession, feed: DataFrame, root: str, batch_rows: int) -> DataFrame:
-    """Merge the whole feed batch by batch, in stored order; return the final table."""
-    numbered, batches = number_batches(feed, batch_rows, f"{root}/_numbered_{batch_rows}")
-    for b in range(batches):
-        merge_batch(spark, root, numbered.filter(F.col("batch") == b).drop("batch"), f"rows-{batch_rows}-{b}")
+    """Merge the feed in batches of ``batch_rows`` rows in stored order; return the final table.
+
+    All batches that an earlier run has not merged go in together, so the feed is not read
+    once per batch.
+    """
+    if batch_rows < 1:
+        raise ValueError("batch_rows must be at least 1")
+    number = (F.col("_pos") / batch_rows).cast("bigint").cast("string")
+    merge_batches(spark, root, with_stored_index(feed, "_pos").withColumn(
+        "batch", F.concat(F.lit(f"rows-{batch_rows}-"), number)).drop("_pos"))
     return read_merged(spark, root)
 
 

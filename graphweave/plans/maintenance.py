@@ -13,7 +13,8 @@ batches of a fixed size. Rows are numbered without a global sort and
 ``batch = number // size``; each batch (at most ``size`` rows) is one group
 of ``applyInPandas``, run on the executors. The sink is called with
 ``(name, batch, pandas.DataFrame)`` and must be idempotent per
-(name, batch): a retried task delivers the same batch again.
+(name, batch): a retried task delivers the same batch again. ``export_files``
+writes the same batches as Parquet folders, without Python in the tasks.
 """
 
 from __future__ import annotations
@@ -21,13 +22,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from graphweave.functions.fs import filesystem
 from graphweave.functions.indexing import rank_by_key, with_row_index
 from graphweave.plans.graph import Graph
 from graphweave.plans.store import dataset_name
@@ -105,32 +103,19 @@ def wipe_rounds(g: Graph, folder: str, limit: int = DELETE_LIMIT) -> DataFrame:
     )
 
 
-def empty_like(g: Graph) -> Graph:
-    """The same datasets with no rows."""
-    return g.replace_tables(
-        {label: df.limit(0) for label, df in g.nodes.items()},
-        {d: df.limit(0) for d, df in g.edges_by_definition.items()},
-    )
-
-
-class ParquetBatchSink:
-    """Writes each batch to ``<root>/<name>/batch-<n>.parquet`` (shared storage).
+def export_files(df: DataFrame, name: str, root: str, batch_size: int) -> DataFrame:
+    """Write every row of ``df`` to ``<root>/<name>/batch=<n>``; returns (name, batch, rows).
 
-    Writing the same batch again replaces the file with identical content,
-    so retried tasks deliver each row exactly once.
+    Spark commits the files of finished tasks only, so a retried task leaves each row once.
     """
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def __call__(self, name: str, batch: int, rows: pd.DataFrame) -> None:
-        fs, base = filesystem(self.root)
-        folder = f"{base.rstrip('/')}/{dataset_name(name)}"
-        fs.create_dir(folder, recursive=True)
-        final = f"{folder}/batch-{batch:08d}.parquet"
-        partial = f"{final}.partial"
-        pq.write_table(pa.Table.from_pandas(rows, preserve_index=False), partial, filesystem=fs)
-        fs.move(partial, final)
+    if batch_size < 1:
+        raise ValueError("batch_size must be at least 1")
+    path = f"{root}/{dataset_name(name)}"
+    numbered = with_row_index(df, "_n").withColumn("batch", (F.col("_n") / batch_size).cast("int")).drop("_n")
+    numbered.repartition("batch").write.partitionBy("batch").parquet(path)
+    return df.sparkSession.read.schema(numbered.schema).parquet(path).groupBy("batch").agg(
+        F.count(F.lit(1)).cast("int").alias("rows")
+    ).select(F.lit(name).alias("name"), "batch", "rows")
 
 
 def export_batches(df: DataFrame, name: str, sink: Callable[[str, int, pd.DataFrame], None],

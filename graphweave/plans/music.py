@@ -178,29 +178,21 @@ def store_music_graph(cat: Catalog, root: str, mode: str = "errorifexists", resu
     Nodes of all labels are written together; the edge datasets (and the
     dropped candidates) are then resolved against the keys read back from the
     stored nodes, with the shared candidates persisted for that stage only.
-    ``mode`` and ``resume`` are as in ``store.store_graph``.
+    ``mode`` and ``resume`` are as in ``store.begin_build``.
     """
-    if mode not in ("errorifexists", "overwrite"):
-        raise ValueError("mode must be 'errorifexists' or 'overwrite'")
     spark = cat.artist.sparkSession
-    done = store.commits(spark, root)
-    if done and mode == "errorifexists" and not resume:
-        raise FileExistsError(f"{root} already holds a stored graph; use mode='overwrite'")
-
-    def todo(items):
-        return [i for i in items if not (resume and i[0] in done)]
-
+    build = store.begin_build(spark, root, mode, resume)
+    if build is None:
+        return store.load_graph(spark, root)
     node_items = store.graph_datasets(Graph(nodes=_nodes(cat), edges_by_definition={}))
-    store.write_datasets(spark, root, todo(node_items))
-    stored = store.load_graph(spark, root)
-    keys = {label: df.select("iddb") for label, df in stored.nodes.items()}
+    build.write(node_items)
+    keys = {info["label"]: build.read(name).select("iddb") for name, _, info in node_items}
     members = membership_candidates(cat).persist(StorageLevel.MEMORY_AND_DISK)
     credits = collaboration_candidates(cat).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         full = variant(Parts(cat, keys, members, credits))
-        edge_items = [i for i in store.graph_datasets(full) if not i[0].startswith("node__")]
-        store.write_datasets(spark, root, todo(edge_items))
+        build.write([i for i in store.graph_datasets(full) if not i[0].startswith("node__")])
     finally:
         members.unpersist()
         credits.unpersist()
-    return store.load_graph(spark, root)
+    return build.publish()

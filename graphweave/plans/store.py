@@ -3,20 +3,19 @@
 Layout of a store folder ``root``::
 
     root/<dataset>/<attempt>/part-*.parquet   data of one write attempt
-    root/_commits/<dataset>/<attempt>.json    commit record of that attempt
-
-A dataset write goes to a fresh attempt folder; only once Spark has
-committed all its files is the commit record written. Readers take, per
-dataset, the newest committed attempt, so a half-written attempt (a job that
-died mid-write) is never read, and overwriting or replacing a dataset never
-deletes anything: it commits a newer attempt. Unreferenced attempts can be
-purged by the store's owner. Commit records are tiny (one per dataset write),
-so they are written and listed by the driver as small files, not by Spark
-jobs. Independent datasets are written by concurrent Spark jobs.
-
-Graphs are stored as one dataset per node label and per edge definition, plus
-the dropped edge candidates, in Parquet: types round-trip exactly and '' stays
-distinct from NULL.
+    root/_builds/<build>/<dataset>.json       a dataset that an unpublished build has finished
+    root/_commits/<commit>.json               datasets that became readable together
+
+Every write goes to a fresh attempt folder, and readers follow the commit
+records only: per dataset, the newest attempt that a record names. So a
+half-written attempt is never read, and overwriting never deletes anything.
+Attempts that no record names can be purged by the store's owner. Records are
+tiny and are written through Spark's own file systems, wherever the data goes.
+
+A graph is stored as one dataset per node label and per edge definition, plus
+the dropped edge candidates. One record publishes all of them, so that readers
+see one whole version of the graph. A build that stopped before it was
+published is continued from the datasets it had finished, and from no others.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ import json
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,43 +44,49 @@ def dataset_name(text: str) -> str:
 class Commit:
     dataset: str
     attempt: str
-    committed_at: float
     info: dict
 
 
+def _new_id() -> str:
+    """Ids of attempts, builds and commits; later ones sort last."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def _records(spark: SparkSession, root: str) -> list[dict]:
+    return sorted((json.loads(t) for t in read_texts(spark, f"{root}/_commits", ".json")), key=lambda r: r["id"])
+
+
+def _commit(spark: SparkSession, root: str, datasets: list[Commit], build: str | None = None) -> None:
+    record = {"id": _new_id(), "build": build, "datasets": [asdict(c) for c in datasets]}
+    write_text(spark, f"{root}/_commits/{record['id']}.json", json.dumps(record))
+
+
 def commits(spark: SparkSession, root: str) -> dict[str, Commit]:
     """The newest commit of every dataset in the store (empty for a new store)."""
     latest: dict[str, Commit] = {}
-    for text in read_texts(f"{root}/_commits", ".json"):
-        r = json.loads(text)
-        c = Commit(r["dataset"], r["attempt"], r["committed_at"], r.get("info") or {})
-        if c.dataset not in latest or (c.committed_at, c.attempt) > (
-            latest[c.dataset].committed_at, latest[c.dataset].attempt
-        ):
-            latest[c.dataset] = c
+    for record in _records(spark, root):
+        if record["build"]:  # a whole graph: nothing of the one before it stays
+            latest = {name: c for name, c in latest.items() if "kind" not in c.info}
+        latest.update({c["dataset"]: Commit(**c) for c in record["datasets"]})
     return latest
 
 
-def write_dataset(spark: SparkSession, root: str, dataset: str, df: DataFrame,
-                  info: dict | None = None) -> str:
-    """Write ``df`` as a new attempt of ``dataset`` and commit it. Returns its path."""
-    attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
-    path = f"{root}/{dataset}/{attempt}"
-    df.write.parquet(path)
-    record = {"dataset": dataset, "attempt": attempt, "committed_at": time.time(), "info": info or {}}
-    write_text(f"{root}/_commits/{dataset}/{attempt}.json", json.dumps(record))
-    return path
-
-
-def write_datasets(spark: SparkSession, root: str,
-                   items: list[tuple[str, DataFrame, dict]]) -> None:
-    """Write several independent datasets as concurrent Spark jobs."""
-    if not items:
-        return
+def _write_attempt(root: str, dataset: str, df: DataFrame, info: dict | None) -> Commit:
+    attempt = _new_id()
+    df.write.parquet(f"{root}/{dataset}/{attempt}")
+    return Commit(dataset, attempt, info or {})
+
+
+def write_together(spark: SparkSession, root: str, items: list[tuple[str, DataFrame, dict]]) -> None:
+    """Write several datasets as concurrent Spark jobs; all become readable at once."""
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        futures = [pool.submit(write_dataset, spark, root, n, df, info) for n, df, info in items]
-        for f in futures:
-            f.result()
+        _commit(spark, root, list(pool.map(lambda item: _write_attempt(root, *item), items)))
+
+
+def write_dataset(spark: SparkSession, root: str, dataset: str, df: DataFrame,
+                  info: dict | None = None) -> None:
+    """Write ``df`` as the newest attempt of ``dataset``."""
+    write_together(spark, root, [(dataset, df, info or {})])
 
 
 def read_dataset(spark: SparkSession, root: str, dataset: str,
@@ -95,6 +100,67 @@ def read_dataset(spark: SparkSession, root: str, dataset: str,
 
 # ------------------------------------------------------------------ graphs
 
+class Build:
+    """One version of a graph in the making: stored dataset by dataset, published whole."""
+
+    def __init__(self, spark: SparkSession, root: str, build: str | None = None):
+        self.spark, self.root, self.id = spark, root, build or _new_id()
+        texts = read_texts(spark, f"{root}/_builds/{build}", ".json") if build else []
+        self.done = {c.dataset: c for c in (Commit(**json.loads(t)) for t in texts)}
+
+    def write(self, items: list[tuple[str, DataFrame, dict]]) -> None:
+        """Write the datasets that are not finished yet, as concurrent Spark jobs."""
+        def one(item: tuple[str, DataFrame, dict]) -> Commit:
+            c = _write_attempt(self.root, *item)
+            write_text(self.spark, f"{self.root}/_builds/{self.id}/{c.dataset}.json",
+                       json.dumps(asdict(c)))
+            return c
+
+        todo = [item for item in items if item[0] not in self.done]
+        if todo:
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                self.done.update({c.dataset: c for c in pool.map(one, todo)})
+
+    def read(self, dataset: str) -> DataFrame:
+        return read_dataset(self.spark, self.root, dataset, self.done)
+
+    def publish(self) -> Graph:
+        """Make this version the one that readers see, and return it."""
+        _commit(self.spark, self.root, list(self.done.values()), self.id)
+        return load_graph(self.spark, self.root)
+
+
+def _stopped_build(spark: SparkSession, root: str) -> str | None:
+    """The newest build, if it was started after the published one and never published."""
+    started = [json.loads(t)["build"] for t in read_texts(spark, f"{root}/_builds", ".build.json")]
+    published = [r["build"] for r in _records(spark, root) if r["build"]]
+    newest = max(started, default="")
+    return newest if newest > max(published, default="") else None
+
+
+def begin_build(spark: SparkSession, root: str, mode: str = "errorifexists",
+                resume: bool = False) -> Build | None:
+    """The build to write a graph under ``root`` with; None when resuming finds it finished.
+
+    ``mode``: 'errorifexists' fails when ``root`` holds a graph, unless that
+    was wiped; 'overwrite' replaces it when the new one is published.
+    ``resume=True`` continues a build that stopped part way.
+    """
+    if mode not in ("errorifexists", "overwrite"):
+        raise ValueError("mode must be 'errorifexists' or 'overwrite'")
+    stopped = _stopped_build(spark, root) if resume else None
+    if stopped:
+        return Build(spark, root, stopped)
+    if any("kind" in c.info and not c.info.get("wiped") for c in commits(spark, root).values()):
+        if resume:
+            return None
+        if mode == "errorifexists":
+            raise FileExistsError(f"{root} already holds a stored graph; use mode='overwrite'")
+    build = Build(spark, root)
+    write_text(spark, f"{root}/_builds/{build.id}.build.json", json.dumps({"build": build.id}))
+    return build
+
+
 def graph_datasets(g: Graph) -> list[tuple[str, DataFrame, dict]]:
     out = [(f"node__{label}", df, {"kind": "node", "label": label}) for label, df in g.nodes.items()]
     for d, df in g.edges_by_definition.items():
@@ -109,38 +175,39 @@ def graph_datasets(g: Graph) -> list[tuple[str, DataFrame, dict]]:
 
 def store_graph(g: Graph, root: str, mode: str = "errorifexists",
                 resume: bool = False) -> Graph:
-    """Store every dataset of ``g`` under ``root`` and return the stored graph.
-
-    ``mode``: 'errorifexists' fails when ``root`` already holds a graph;
-    'overwrite' commits newer attempts of every dataset. ``resume=True``
-    keeps datasets already committed and writes the missing or half-written
-    ones, so a build that stopped part way ends as one clean graph.
-    """
-    if mode not in ("errorifexists", "overwrite"):
-        raise ValueError("mode must be 'errorifexists' or 'overwrite'")
+    """Store ``g`` under ``root`` and return the stored graph; see ``begin_build``."""
     spark = next(iter(g.nodes.values())).sparkSession
-    done = commits(spark, root)
-    if done and mode == "errorifexists" and not resume:
-        raise FileExistsError(f"{root} already holds a stored graph; use mode='overwrite'")
-    todo = [item for item in graph_datasets(g) if not (resume and item[0] in done)]
-    write_datasets(spark, root, todo)
-    return load_graph(spark, root)
+    build = begin_build(spark, root, mode, resume)
+    if build is None:
+        return load_graph(spark, root)
+    build.write(graph_datasets(g))
+    return build.publish()
+
+
+def wipe(spark: SparkSession, root: str) -> Graph:
+    """Leave an empty graph of the same datasets, which a new build may replace."""
+    build = begin_build(spark, root, "overwrite")
+    build.write([(name, df.limit(0), info | {"wiped": True})
+                 for name, df, info in graph_datasets(load_graph(spark, root))])
+    return build.publish()
 
 
 def load_graph(spark: SparkSession, root: str) -> Graph:
-    """The graph stored under ``root`` (newest committed attempt of each dataset)."""
+    """The graph stored under ``root`` (its newest published version)."""
     done = commits(spark, root)
     nodes, edges, dropped = {}, {}, None
     for dataset in sorted(done):
         info = done[dataset].info
+        if "kind" not in info:
+            continue
         df = read_dataset(spark, root, dataset, done)
-        if info.get("kind") == "node":
+        if info["kind"] == "node":
             nodes[info["label"]] = df
-        elif info.get("kind") == "edge":
+        elif info["kind"] == "edge":
             d = EdgeDefinition(info["type"], info["src_label"], info["dst_label"],
                                tuple(info["properties"]))
             edges[d] = df
-        elif info.get("kind") == "unresolved":
+        else:
             dropped = df
     if not nodes:
         raise FileNotFoundError(f"no stored graph in {root}")
@@ -177,7 +244,8 @@ def write_keyed(df: DataFrame, table: str, path: str, key: str = "id",
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(n, key).sortBy(key).option("path", path).saveAsTable(table)
+    # One task per bucket, so one file per bucket.
+    df.repartition(n, key).write.bucketBy(n, key).sortBy(key).option("path", path).saveAsTable(table)
     return spark.table(table)
 
 

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from graphweave.functions.indexing import with_stored_index
 from graphweave.plans import feed, maintenance, music, spec, store
 from graphweave.sources.catalog import SCHEMAS
 from graphweave.streaming.track_feed import run_daily_counts
@@ -42,10 +43,12 @@ def test_resume_replaces_half_written_dataset(spark, small_catalog, scratch):
     root = f"{scratch}/g"
     g = music.music_graph(small_catalog)
     items = store.graph_datasets(g)
-    store.write_dataset(spark, root, *items[0])
+    build = store.begin_build(spark, root)
+    build.write(items[:1])
     name, df, _ = items[3]
     df.limit(1).write.parquet(f"{root}/{name}/0000000000000-stopped")  # never committed
-    first_commit = store.commits(spark, root)[items[0][0]].attempt
+    assert store.commits(spark, root) == {}  # nothing can be read yet
+    first_commit = build.done[items[0][0]].attempt
     out = music.store_music_graph(small_catalog, root, resume=True)
     assert store.commits(spark, root)[items[0][0]].attempt == first_commit
     assert out.vertices().count() == 9 and out.edges().count() == 7
@@ -53,6 +56,74 @@ def test_resume_replaces_half_written_dataset(spark, small_catalog, scratch):
     assert again.edges().count() == 7
 
 
+def _dangling(g):
+    ids = g.vertices().select("id")
+    e = g.edges()
+    return sum(e.join(ids, e[end] == ids["id"], "left_anti").count() for end in ("src", "dst"))
+
+
+def test_stopped_overwrite_stays_unread_until_resumed(spark, small_catalog, scratch):
+    root = f"{scratch}/g"
+    music.store_music_graph(small_catalog, root)
+    fewer = small_catalog.replace(artist=small_catalog.artist.filter("id <> 1"))
+    items = store.graph_datasets(music.music_graph(fewer))
+    store.begin_build(spark, root, "overwrite").write([i for i in items if i[0].startswith("node__")])
+    assert store.load_graph(spark, root).vertices().count() == 9
+    out = music.store_music_graph(fewer, root, resume=True)
+    assert _dangling(out) == 0
+    columns = ["src", "dst", "type", "comment", "refcount"]
+    assert _rows(out.edges().select(columns)) == _rows(music.music_graph(fewer).edges().select(columns))
+
+
+def test_stopped_delete_leaves_the_graph_whole(spark, small_catalog, scratch):
+    root = f"{scratch}/g"
+    g = music.store_music_graph(small_catalog, root)
+    remaining, _ = maintenance.detach_delete(g, 4)
+    store.begin_build(spark, root, "overwrite").write(store.graph_datasets(remaining)[:2])
+    seen = store.load_graph(spark, root)
+    assert seen.vertices().count() == 9 and _dangling(seen) == 0
+
+
+def test_wiped_graph_is_empty_and_takes_a_new_build(spark, small_catalog, scratch):
+    root = f"{scratch}/g"
+    music.store_music_graph(small_catalog, root)
+    store.wipe(spark, root)
+    assert all(r.rows == 0 and not r.unresolved for r in store.stored_report(spark, root).collect())
+    assert music.store_music_graph(small_catalog, root).edges().count() == 7
+
+
+def test_store_goes_where_spark_resolves_the_path(spark, small_catalog, scratch):
+    # A scheme that only Hadoop's file systems know, mounted on the scratch folder.
+    mount = "fs.viewfs.mounttable.scratch.link./in"
+    spark.conf.set(mount, f"file://{scratch}")
+    try:
+        out = music.store_music_graph(small_catalog, "viewfs://scratch/in/g")
+        assert out.vertices().count() == 9
+        assert os.path.isdir(f"{scratch}/g/_commits")
+    finally:
+        spark.conf.unset(mount)
+
+
+def test_spec_takes_rows_from_any_source(spark):
+    asked = []
+
+    def source(sql):
+        asked.append(sql)
+        return spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+
+    one = {"nodes": [{"label": "X", "sql": "rows of x", "metadata": ["iddb", "name"]}]}
+    g = spec.build_graph(spark, one, source=source)
+    assert asked == ["rows of x"] and g.vertices().count() == 2
+
+
+def test_rows_are_numbered_in_stored_order(spark, scratch):
+    # Spark reads the larger, later file first.
+    spark.range(3).coalesce(1).write.parquet(f"{scratch}/t/p=1")
+    spark.range(3, 50000).coalesce(1).write.parquet(f"{scratch}/t/p=2")
+    numbered = with_stored_index(spark.read.parquet(f"{scratch}/t"), "n")
+    assert numbered.filter("n <> id").count() == 0 and numbered.count() == 50000
+
+
 def test_spec_graph_equals_default_graph(spark, small_catalog):
     from graphweave.jobs.storage import MUSIC_SPEC, register_catalogue_views
 
@@ -73,11 +144,17 @@ def test_spec_rejects_name_count_mismatch(spark):
 
 def test_export_sends_every_row_once(spark, small_catalog, scratch):
     g = music.store_music_graph(small_catalog, f"{scratch}/g")
-    sink = maintenance.ParquetBatchSink(f"{scratch}/out")
+    os.mkdir(f"{scratch}/sent")
+
+    def sink(name, batch, rows):
+        rows.to_parquet(f"{scratch}/sent/{name}-{batch}.parquet")
+
     report = maintenance.export_batches(g.nodes["Artist"], "Artist", sink, 2).collect()
     assert sorted((r.batch, r.rows) for r in report) == [(0, 2), (1, 2), (2, 1)]
-    sent = pd.concat([pd.read_parquet(os.path.join(f"{scratch}/out/Artist", f))
-                      for f in os.listdir(f"{scratch}/out/Artist") if f.endswith(".parquet")])
+    files = maintenance.export_files(g.nodes["Artist"], "Artist", f"{scratch}/out", 2)
+    assert _rows(files) == _rows(spark.createDataFrame(report))
+    assert sorted(r.iddb for r in spark.read.parquet(f"{scratch}/out/Artist").collect()) == [1, 2, 3, 5, 6]
+    sent = pd.concat([pd.read_parquet(f"{scratch}/sent/{f}") for f in os.listdir(f"{scratch}/sent")])
     assert sorted(sent["iddb"]) == [1, 2, 3, 5, 6]
     with pytest.raises(ValueError):
         maintenance.export_batches(g.nodes["Artist"], "Artist", sink, 0)
@@ -107,6 +184,11 @@ def test_merge_is_split_invariant_and_replay_safe(spark, scratch):
     batch = _feed(spark, rows[:2])
     assert feed.merge_batch(spark, f"{scratch}/m2", batch, "rows-2-0") is False
     assert _rows(feed.read_merged(spark, f"{scratch}/m2")) == split
+    assert _rows(feed.merge_feed(spark, _feed(spark, rows), f"{scratch}/m2", 2)) == split
+    # A merge that stopped after its first batch.
+    ordered = _feed(spark, rows).coalesce(1)
+    feed.merge_batch(spark, f"{scratch}/m3", _feed(spark, rows[:2]), "rows-2-0")
+    assert _rows(feed.merge_feed(spark, ordered, f"{scratch}/m3", 2)) == split
 
 
 def test_import_quarantines_and_collapses_repeats(spark, small_catalog, scratch):
@@ -147,3 +229,5 @@ def test_approximate_counts_within_bound(spark, data_dir):
         tracks.distinct_tracks_per_artist(feed_df).withColumnRenamed("tracks", "exact"), "artist")
     worst = per.select(F.max(F.abs(F.col("tracks") - F.col("exact")) / F.greatest(F.col("exact"), F.lit(1))))
     assert worst.first()[0] <= 0.05
+    none = spark.createDataFrame([(None, 1, None)], SCHEMAS["r_track_artist"])
+    assert [tuple(r) for r in tracks.approx_tracks_per_artist(none).collect()] == [(1, 0.0)]
