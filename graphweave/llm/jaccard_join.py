@@ -6,8 +6,9 @@ lists of a prefix of its shingles, rarest first. Two relations save most of the
 * a list is in order of size, and blocks of it are skipped whose sizes, or whose places in their
   sets, leave too little room for the needed overlap;
 * on a long list, the sets are first held against one member only. Sets that it turns out to
-  connect need no further comparison with each other: their answers follow from its answers. Only
-  pairs that are still in different components are compared after that.
+  connect need no further comparison with each other: their answers follow from its answers. Each
+  set left over is then tried with the one that is most like it by their bit maps, and only sets
+  that are still in different components after that are compared with all others.
 
 A pair that passes is held against bit maps of both sets, which bound the overlap from above, and
 what is left is counted on the full sets. Equal sets are one set throughout.
@@ -177,35 +178,48 @@ def _index(parts: int, shared):
     return run
 
 
-def _room(entries: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
-    """Which of ``others`` (places in the list, none smaller in size) could overlap enough with entry ``i``."""
-    size, place = entries["size"].astype(np.int64), entries["place"].astype(np.int64)
-    most = np.minimum(size[i] - place[i], size[others] - place[others]) + np.minimum(place[i], place[others])
-    return others[most >= needed(size[i] + size[others])]
+def _room(size: np.ndarray, place: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
+    """Which of ``others`` (indices in the list) could overlap enough with entry ``i``."""
+    n, at = size[others], place[others]
+    most = np.minimum(size[i] - place[i], n - at) + np.minimum(place[i], at)
+    return others[most >= needed(size[i] + n)]
+
 
+def _list_pairs(entries: np.ndarray, component: np.ndarray, maps: BitMaps | None, closest: bool) -> Iterator[np.ndarray]:
+    """Pairs worth a look on one list that is sorted by size.
 
-def _list_pairs(entries: np.ndarray, component: np.ndarray, maps: BitMaps | None) -> Iterator[np.ndarray]:
-    """Pairs worth a look on one list that is sorted by size."""
-    n = len(entries)
-    size = entries["size"].astype(np.int64)
-    if n > SHORT_LIST and maps is None:
+    A long list without ``maps`` gives the pairs of one member. With ``closest``, sets outside the
+    largest component give one pair each, and count as connected by it for the rest of the list.
+    """
+    size, place = entries["size"].astype(np.int64), entries["place"].astype(np.int64)
+    begins = np.searchsorted(size, -(-size * SIMILARITY // 100))  # before, all sets are too small
+    ends = np.searchsorted(size, size * 100 // SIMILARITY, "right")  # beyond, too large
+    if len(entries) > SHORT_LIST and maps is None:
         first = int(np.argmin(mix(entries["set"].astype(np.uint64))))
-        low, high = np.searchsorted(size, -(-size[first] * SIMILARITY // 100)), np.searchsorted(size, size[first] * 100 // SIMILARITY, "right")
-        others = _room(entries, first, np.arange(low, high))
+        others = _room(size, place, first, np.arange(begins[first], ends[first]))
         yield np.stack([np.full(len(others), first), others], axis=1)
         return
-    ends = np.searchsorted(size, size * 100 // SIMILARITY, "right")  # beyond, all sets are too large
-    for i in range(n - 1):
-        others = np.arange(i + 1, ends[i])
-        others = _room(entries, i, others[component[others] != component[i]])
-        if maps is not None:
-            total = size[i] + size[others]
-            others = others[maps.least_differences(i, others) <= total - 2 * needed(total)]
+    _, group, members = np.unique(component, return_inverse=True, return_counts=True)
+    outside = group != np.argmax(members)
+    for i in np.flatnonzero(outside):
+        others = np.arange(begins[i], ends[i])
+        wanted = component[others] != component[i]
+        if not closest:  # a pair of two sets outside is met from both sides
+            wanted &= ~outside[others] | (others > i)
+        others = _room(size, place, i, others[wanted])
+        if maps is not None and len(others):
+            total, apart = size[i] + size[others], maps.least_differences(i, others)
+            fits = apart <= total - 2 * needed(total)
+            others, share = others[fits], apart[fits] / total[fits]
+            if closest and len(others):
+                others = others[[np.argmin(share)]]
+                component[component == component[i]] = component[others[0]]
         if len(others):
             yield np.stack([np.full(len(others), i), others], axis=1)
 
 
-def _pairs_of(entries: np.ndarray, component: np.ndarray, maps: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
+def _pairs_of(entries: np.ndarray, component: np.ndarray, maps: pa.Array | None = None,
+              closest: bool = False) -> Iterator[pa.RecordBatch]:
     """Pairs to compare, and the entries of long lists that wait for ``component`` and ``maps``."""
     order = np.lexsort((entries["set"], entries["size"], entries["shingle"]))
     entries, component = entries[order], component[order]
@@ -228,7 +242,7 @@ def _pairs_of(entries: np.ndarray, component: np.ndarray, maps: pa.Array | None
     for a, b in zip(begin[shared], end[shared]):
         part = entries[a:b]
         of_list = None if maps is None else BitMaps(maps.take(pa.array(order[a:b])))
-        for pairs in _list_pairs(part, component[a:b], of_list):
+        for pairs in _list_pairs(part, component[a:b], of_list, closest):
             found.append(np.sort(part["set"][pairs], axis=1))
             n += len(pairs)
             if n >= 1 << 20:
@@ -253,12 +267,16 @@ def _first_pairs(table: pa.Table) -> pa.Table:
     return _as_table(_pairs_of(entries, np.arange(len(entries))))
 
 
-def _later_pairs(table: pa.Table) -> pa.Table:
-    entries = np.zeros(len(table), dtype=_ENTRY)
-    for name, column in (("set", "a"), ("size", "size"), ("place", "place")):
-        entries[name] = table.column(column).to_numpy()
-    entries["shingle"] = table.column("shingle").to_numpy().view(np.uint64)
-    return _as_table(_pairs_of(entries, table.column("component").to_numpy(), table.column("bits").combine_chunks()))
+def _later_pairs(closest: bool):
+    def run(table: pa.Table) -> pa.Table:
+        entries = np.zeros(len(table), dtype=_ENTRY)
+        for name, column in (("set", "a"), ("size", "size"), ("place", "place")):
+            entries[name] = table.column(column).to_numpy()
+        entries["shingle"] = table.column("shingle").to_numpy().view(np.uint64)
+        component, bits = table.column("component").to_numpy(), table.column("bits").combine_chunks()
+        return _as_table(_pairs_of(entries, component, bits, closest))
+
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -341,19 +359,24 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         return _stored(close.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b")
                        .mapInArrow(_linked, "src long, dst long"), f"{path}/links", "src long, dst long")
 
-    first = links(found.filter("kind = 0"), f"{folder}/first")
-    tree = component_links(first, f"{folder}/first/components").select(F.col("hi").alias("a"), F.col("lo"))
-    waiting = (found.filter("kind = 1").select("a", "shingle", "size", "place").join(tree, "a", "left")
-               .withColumn("component", F.coalesce("lo", "a")).drop("lo"))
-    open_lists = (waiting.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("open"))
-                  .filter("open").select("shingle"))
-    later = (waiting.join(open_lists, "shingle").join(sets.select(F.col("set").alias("a"), "bits"), "a").withColumn("part", F.pmod("shingle", F.lit(parts)))
-             .groupBy("part").applyInArrow(_later_pairs, _PAIRS))
-    later = _stored(later.select("a", "b"), f"{folder}/later/pairs", "a long, b long")
-    links_ = first
-    if not later.isEmpty():
-        links_ = first.unionByName(links(later, f"{folder}/later"))
-        tree = component_links(links_, f"{folder}/later/components").select(F.col("hi").alias("a"), "lo")
+    def components(linked: DataFrame, path: str) -> DataFrame:
+        return component_links(linked, f"{path}/components").select(F.col("hi").alias("a"), "lo")
+
+    linked = links(found.filter("kind = 0"), f"{folder}/first")
+    tree = components(linked, f"{folder}/first")
+    for step in ("closest", "others"):
+        waiting = (found.filter("kind = 1").select("a", "shingle", "size", "place").join(tree, "a", "left")
+                   .withColumn("component", F.coalesce("lo", "a")).drop("lo"))
+        open_lists = (waiting.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("open"))
+                      .filter("open").select("shingle"))
+        pairs = (waiting.join(open_lists, "shingle").join(sets.select(F.col("set").alias("a"), "bits"), "a")
+                 .withColumn("part", F.pmod("shingle", F.lit(parts)))
+                 .groupBy("part").applyInArrow(_later_pairs(step == "closest"), _PAIRS))
+        pairs = _stored(pairs.select("a", "b"), f"{folder}/{step}/pairs", "a long, b long")
+        if pairs.isEmpty():  # no set has a possible partner in another component
+            break
+        linked = tree.select(F.col("a").alias("src"), F.col("lo").alias("dst")).unionByName(links(pairs, f"{folder}/{step}"))
+        tree = components(linked, f"{folder}/{step}")
     placed = rows.join(tree.withColumnRenamed("a", "set"), "set", "left").withColumn("group", F.coalesce("lo", "set"))
     smallest = placed.filter("n > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return (placed.join(smallest, "group", "left")
