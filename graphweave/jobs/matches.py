@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphweave.jobs.common import UNKNOWN_PERFORMER_NAME
+from graphweave.jobs.common import UNKNOWN_PERFORMER_NAME, catalog
 from graphweave.jobs.common import graph as _graph
 from graphweave.operators.edges import EDGE_CTES
+from graphweave.operators.nodes import first_artists
 from graphweave.plans import match
 from graphweave.plans.graph import Graph
 
@@ -20,7 +21,7 @@ from graphweave.plans.graph import Graph
 
 def scan_artists(spark: SparkSession, folder: str) -> DataFrame:
     """The five Artist nodes with the smallest source id."""
-    return match.scan_nodes(_graph(spark, folder), "Artist", 5)
+    return first_artists(catalog(spark, folder), 5)
 
 
 def find_nodes_by_name(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,12 @@ def _is_artist_type(type_col="type"):
     return F.col(type_col).isin(*ARTIST_TYPES) | F.col(type_col).isNull()
 
 
+def first_artists(cat: Catalog, limit: int) -> DataFrame:
+    """Artist nodes of the ``limit`` smallest ids; styles and notes are looked up for these alone."""
+    first = cat.artist.filter(_is_artist_type()).orderBy("id").limit(limit)
+    return artist_nodes(cat.replace(artist=first)).orderBy("iddb").limit(limit)
+
+
 def artist_node_keys(cat: Catalog) -> DataFrame:
     """``iddb`` of every Artist node."""
     return cat.artist.filter(_is_artist_type()).select(F.col("id").alias("iddb"))

@@ -1,7 +1,7 @@
 """Aggregate questions about a graph: degrees, hubs, pairs and counts.
 
-Degree counting turns every edge into two (vertex, in, out) rows and sums
-them in one partially aggregated shuffle, so a hub vertex with millions of
+Degree counting reads the edges once, turns each into two (vertex, in, out)
+rows and sums them in one partially aggregated shuffle, so a hub vertex with millions of
 edges is pre-summed on the map side instead of reaching one task whole.
 
 Pair counts (bands sharing members, artists sharing releases) join the edge
@@ -24,10 +24,10 @@ from graphweave.plans.graph import Graph
 
 def node_degrees(g: Graph) -> DataFrame:
     """id, label, in_degree, out_degree, degree for every vertex (0 when edgeless)."""
-    e = g.edges()
-    ends = e.select(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")).unionAll(
-        e.select(F.col("dst").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o"))
-    )
+    ends = g.edges().select(F.inline(F.array(
+        F.struct(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")),
+        F.struct(F.col("dst").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o")),
+    )))
     counts = ends.groupBy("id").agg(
         F.sum("i").cast("bigint").alias("in_degree"), F.sum("o").cast("bigint").alias("out_degree")
     )
@@ -41,8 +41,7 @@ def node_degrees(g: Graph) -> DataFrame:
 
 def isolated_nodes(g: Graph) -> DataFrame:
     """Vertices that no edge touches: id, label, name."""
-    e = g.edges()
-    touched = e.select(F.col("src").alias("id")).unionAll(e.select(F.col("dst").alias("id")))
+    touched = g.edges().select(F.explode(F.array("src", "dst")).alias("id"))
     return g.vertex_index().join(touched, "id", "left_anti").select("id", "label", "name")
 
 

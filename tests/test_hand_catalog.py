@@ -7,9 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from graphweave.operators import links, nodes, tags, tracks
+from graphweave.operators import links, nodes, quality, tags, tracks
 from graphweave.operators.annotations import concat_annotations
-from graphweave.plans import match, music, paths
+from graphweave.plans import analytics, match, music, paths
 from graphweave.plans.maintenance import detach_delete
 
 
@@ -174,3 +174,51 @@ def test_detach_delete_with_predicate(g):
     after, gone = detach_delete(g, 100000, where=F.col("id") == "Band:10")
     assert gone.count() == 1
     assert after.vertices().count() == 8 and after.edges().count() == 4
+
+
+def test_first_artists_are_whole_nodes(small_catalog, g):
+    got = nodes.first_artists(small_catalog, 3).collect()
+    assert [r.iddb for r in got] == [1, 2, 3]
+    assert got == match.scan_nodes(g, "Artist", 3).collect()
+
+
+def test_node_degrees_and_isolated_nodes(g):
+    got = {r.id: (r.in_degree, r.out_degree, r.degree) for r in analytics.node_degrees(g).collect()}
+    assert got == {
+        "Artist:1": (0, 2, 2), "Artist:2": (0, 2, 2), "Artist:3": (0, 2, 2), "Artist:5": (0, 0, 0),
+        "Artist:6": (0, 0, 0), "Band:10": (3, 0, 3), "Band:11": (1, 1, 2), "Band:12": (1, 0, 1),
+        "Release:1": (2, 0, 2),
+    }
+    assert sorted(r.id for r in analytics.isolated_nodes(g).collect()) == ["Artist:5", "Artist:6"]
+
+
+def test_validate_catalogue_counts_failing_rows(small_catalog):
+    got = {(r.table_name, r.check_name): r["count"] for r in quality.validate_catalogue(small_catalog).collect()}
+    assert got == {("l_artist_artist", "duplicate_row"): 1, ("l_artist_artist", "dangling_ref"): 1}
+
+
+def test_release_drop_report(small_catalog):
+    got = {r.reason: r.releases for r in quality.release_drop_report(small_catalog).collect()}
+    assert got == {"kept": 1, "single_credit": 1, "null_status": 1}
+
+
+def test_credit_count_mismatch(spark, small_catalog):
+    assert quality.credit_count_mismatch(small_catalog).count() == 0
+    names = small_catalog.artist_credit_name
+    extra = spark.createDataFrame([(51, 1, 1, "Ada", "")], names.schema)  # the same performer again
+    rows = quality.credit_count_mismatch(small_catalog.replace(artist_credit_name=names.unionAll(extra))).collect()
+    assert [tuple(r) for r in rows] == [(51, 1, 2, 1, True)]
+
+
+def test_repeated_and_unusable_links(small_catalog):
+    repeated = links.duplicate_link_report(small_catalog.l_artist_artist).collect()
+    assert [(r.entity0, r.entity1, r.entity1_credit, r.copies) for r in repeated] == [(1, 10, "", 2)]
+    reasons = Counter(r.reason for r in links.classify_links(small_catalog.l_artist_artist, small_catalog.artist).collect())
+    assert reasons == Counter({None: 8, "duplicate": 1, "unknown_member": 1})
+
+
+def test_style_tag_variants(spark):
+    names = ["Heavy  Metal", "heavy metal", "\uff28eavy metal ", "folk", "Folk-Rock"]
+    tag = spark.createDataFrame([(i, name, 1) for i, name in enumerate(names)], "id bigint, name string, ref_count bigint")
+    rows = tags.style_tag_variants(tag).collect()
+    assert [(r.form, r.tags, r.names) for r in rows] == [("heavy metal", 3, sorted(names[:3]))]
