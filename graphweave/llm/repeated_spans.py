@@ -85,8 +85,14 @@ def string_ranks(data: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndar
 
 
 def compare(ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``ranked`` sorted by both ranks, then by place, and which of it repeats the one before."""
+    """``ranked`` sorted by both ranks, then by place, and which of it repeats the one before.
+
+    A place that occurs twice, as the rows of one document do, is kept once and repeats nothing.
+    """
     ranked = ranked[np.lexsort([ranked[k] for k in ("start", "text", "doc", "second", "first")])]
+    new = np.ones(len(ranked), dtype=bool)
+    new[1:] = np.any([ranked[k][1:] != ranked[k][:-1] for k in ("first", "second", "doc", "text", "start")], axis=0)
+    ranked = ranked[new]
     again = np.zeros(len(ranked), dtype=bool)
     again[1:] = (ranked["first"][1:] == ranked["first"][:-1]) & (ranked["second"][1:] == ranked["second"][:-1])
     return ranked, again

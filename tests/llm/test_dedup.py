@@ -120,6 +120,14 @@ def test_repeated_spans_of_rows_without_or_with_shared_ids(spark):
     assert [r.n_removed for r in got if r.doc_id == 2] == [len(text)]
 
 
+@pytest.mark.parametrize("tasks", [1, 2])
+def test_rows_of_one_document_do_not_repeat_each_other(spark, tasks):
+    text, halves = "".join(map(str, range(100))), "".join(map(str, range(200, 260)))
+    rows = [(1, text), (1, text), (2, halves + text), (2, halves + text), (None, halves * 2), (None, halves * 2)]
+    got = repeated_spans.repeated_spans(spark.createDataFrame(rows, DOCS).repartition(tasks)).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, len(halves))] * 2 + [(1, 0)] * 2 + [(2, len(halves + text))] * 2
+
+
 def shingle_set(text):
     words = "".join(" " if c in "\x20\t\n\x0b\x0c\r" else c for c in lower(text).decode()).split(" ")
     words = [w for w in words if w]
