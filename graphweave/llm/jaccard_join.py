@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweave.llm.key_filters import id_key, may_match, without_ids
+from graphweave.llm.key_filters import may_match, without_ids
 from graphweave.llm.textbytes import Block, distinct_shingles, mix, text_blocks
 from graphweave.plans.components import component_links
 from graphweave.session import work_dir
@@ -103,8 +103,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, times = values[times >= OFTEN].view(np.int64), times[times >= OFTEN]
         m = len(values)
         return pa.RecordBatch.from_arrays(
-            [np.ones(m, np.int32), pa.nulls(m, pa.int64()), values, times, pa.nulls(m, pa.binary())],
-            names=["kind", "doc_id", "set", "n", "bits"])
+            [np.ones(m, np.int32), pa.nulls(m, pa.int64()), pa.nulls(m, pa.int64()), values, times, pa.nulls(m, pa.binary())],
+            names=["kind", "doc_id", "key", "set", "n", "bits"])
 
     for batch in batches:
         for block in text_blocks(batch.column(1)):
@@ -112,8 +112,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = len(block)
             bits = [set_bits(values[a:b]) if b > a else None for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays(
-                [np.zeros(rows, np.int32), batch.column(0).slice(block.first_row, rows), _set_ids(values, offsets),
-                 np.diff(offsets), pa.array(bits, pa.binary())], names=["kind", "doc_id", "set", "n", "bits"])
+                [np.zeros(rows, np.int32), *(batch.column(i).slice(block.first_row, rows) for i in (0, 2)), _set_ids(values, offsets),
+                 np.diff(offsets), pa.array(bits, pa.binary())], names=["kind", "doc_id", "key", "set", "n", "bits"])
             waiting.append(values)
             n += len(values)
             if n >= COUNTED:
@@ -280,12 +280,12 @@ def _later_pairs(closest: bool):
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's set, under the number that the text itself gives it."""
     for batch in batches:
-        for block in text_blocks(batch.column(1)):
+        for block in text_blocks(batch.column(0)):
             values, offsets = distinct_shingles(block, SHINGLE_WORDS)
             sets = [values[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(block.first_row, len(block)), pa.array(sets, pa.binary())], names=["set", "shingles"])
+            yield pa.RecordBatch.from_arrays([_set_ids(values, offsets), pa.array(sets, pa.binary())], names=["set", "shingles"])
 
 
 def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -323,7 +323,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = work_dir(spark, "similar-documents")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "kind int, doc_id long, set long, n long, bits binary"
+    # Ids may be null or shared, so a row is found again by its id and text.
+    texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    schema = "kind int, doc_id long, key long, set long, n long, bits binary"
     texts.mapInArrow(_describe, schema).write.partitionBy("kind").parquet(f"{folder}/described")
     described = spark.read.schema(schema).parquet(f"{folder}/described")
     rows = described.filter("kind = 0")
@@ -349,12 +351,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                         f"{path}/close", "a long, b long")
         involved = close.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         one = (rows.filter("n > 0").join(involved, "set", "left_semi").groupBy("set")
-               .agg(F.min(id_key()).alias("key")))
-        one = _stored(one, f"{path}/chosen", "set long, key long")
-        near = may_match(one)
-        picked = texts.filter(near(id_key())).withColumn("key", id_key())
-        full = _stored(picked.join(one, "key").select("set", "text").mapInArrow(_sets, "set long, shingles binary"),
-                       f"{path}/sets", "set long, shingles binary")
+               .agg(F.min("key").alias("key")))
+        near = may_match(_stored(one, f"{path}/chosen", "set long, key long"))
+        full = _stored(texts.filter(near(F.col("key"))).select("text").mapInArrow(_sets, "set long, shingles binary")
+                       .dropDuplicates(["set"]), f"{path}/sets", "set long, shingles binary")
         left, right = (full.select(F.col("set").alias(x), F.col("shingles").alias(f"shingles_{x}")) for x in "ab")
         return _stored(close.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b")
                        .mapInArrow(_linked, "src long, dst long"), f"{path}/links", "src long, dst long")

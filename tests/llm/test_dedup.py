@@ -189,6 +189,16 @@ def test_similar_documents_match_brute_force(spark, monkeypatch, seed):
     assert len(got) == len(docs)
 
 
+def test_rows_without_ids_are_compared_by_their_own_texts(spark):
+    words = [f"w{i}" for i in range(516)]
+    a, b = " ".join(words), " ".join(words[:433] + [f"v{i}" for i in range(83)])
+    x, y = shingle_set(a), shingle_set(b)
+    assert 0.7 < len(x & y) / len(x | y) < 0.75
+    rows = [(None, a), (None, a), (1, a), (None, b), (2, b), (3, a + " more")]
+    got = similar_documents(spark.createDataFrame(rows, DOCS).repartition(3)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0)] * 3 + [(1, 1), (2, 2), (3, 1)]
+
+
 def test_one_document_of_each_group_stays(spark):
     words = [f"w{i}" for i in range(60)]
     edited = words[:59] + ["new"]
