@@ -7,6 +7,8 @@ lost executor costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from graphweave.llm.decontamination import without_contaminated
@@ -19,9 +21,14 @@ from graphweave.llm.token_counts import token_counts
 from graphweave.session import work_dir
 
 
-def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts of no language: null, empty or without a letter."""
-    return docs.filter(language_column(docs)["lang"] != UNDETERMINED)
+def language(spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """Keeps texts whose predicted language is one of ``wanted``.
+
+    Without a choice every language is wanted, and only texts of none go: null, empty or without a
+    letter. A text in a language that no labelled row has counts as the most similar one that is known.
+    """
+    lang = language_column(docs)["lang"]
+    return docs.filter(lang != UNDETERMINED if wanted is None else lang.isin(list(wanted)))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

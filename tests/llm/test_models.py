@@ -43,6 +43,17 @@ def test_language_of_odd_texts(spark):
     assert got[100].score == 0
 
 
+def test_only_texts_in_wanted_languages_stay(spark):
+    import corpus_pipeline
+
+    # Made-up sentences, as above.
+    rows = [(i, "der schöne grüne Käse" if i % 2 else "le café très élégant", "de" if i % 2 else "fr") for i in range(60)]
+    docs = spark.createDataFrame([*rows, (100, "12 !", None)], "doc_id long, text string, lang string")
+    kept = lambda *wanted: {r.doc_id for r in corpus_pipeline.language(spark, docs, "", *wanted).collect()}
+    assert kept({"de"}) == set(range(1, 60, 2))
+    assert kept() == set(range(60))
+
+
 def test_language_with_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "words", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in identify_languages(docs).collect()] == [UNDETERMINED]
