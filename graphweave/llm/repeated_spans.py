@@ -6,7 +6,8 @@ anchors are ranked: the places whose next ``SEED`` bytes hash lowest among the p
 by their seed; those whose seed is unique are done. The rest are ranked by the whole stretch that
 the strings of an anchor cover. Only where stretches with one seed differ are single strings ranked,
 by the pair of ranks of their two halves. Ranks are hashes, so that a partition can compare its own
-without a global sort.
+without a global sort. Strings go to the partition of their anchor's seed: equal ones meet, and
+neighbours stay together, so that what repeats side by side is one range.
 
 Every task first drops what it can decide alone. A string in a third of all texts thus reaches a
 partition once for each task, not once for each text.
@@ -40,6 +41,20 @@ RANKED = np.dtype([("first", "u8"), ("second", "u8"), ("doc", "i8"), ("text", "i
 _FOUND = "kind int, part int, ranked binary, doc long, text int, start long, stop long"
 
 
+def _seeds(sums: np.ndarray) -> np.ndarray:
+    """Hash of the ``SEED`` bytes from each place on."""
+    return mix((sums[SEED:] - sums[:-SEED]) * powers(len(sums) - SEED, inverse=True))
+
+
+def _least(seeds: np.ndarray) -> np.ndarray:
+    """The least of the seeds that each ``LENGTH``-byte string offers."""
+    least, span, width = seeds, 1, LENGTH - SEED + 1
+    while span * 2 <= width:
+        least = np.minimum(least[:-span], least[span:])
+        span *= 2
+    return np.minimum(least[: span - width], least[width - span :]) if span < width else least
+
+
 def anchor_ranks(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """For each anchor: its seed's and stretch's ranks and starts (``doc`` left 0), and its text's index."""
     data, offsets = block.data, block.offsets
@@ -48,15 +63,9 @@ def anchor_ranks(block: Block) -> tuple[np.ndarray, np.ndarray]:
     if n < LENGTH:
         return out, np.zeros(0, dtype=np.int64)
     sums = prefix_hashes(data)
-    seeds = mix((sums[SEED:] - sums[:-SEED]) * powers(n - SEED + 1, inverse=True))
+    seeds = _seeds(sums)
     place = np.uint64((1 << max(20, n.bit_length())) - 1)
-    least = (seeds & ~place) | np.arange(len(seeds), dtype=np.uint64)  # of equal hashes, the leftmost
-    span, width = 1, LENGTH - SEED + 1
-    while span * 2 <= width:
-        least = np.minimum(least[:-span], least[span:])
-        span *= 2
-    if span < width:
-        least = np.minimum(least[: span - width], least[width - span :])
+    least = _least((seeds & ~place) | np.arange(len(seeds), dtype=np.uint64))  # of equal hashes, the leftmost
     starts = np.flatnonzero(np.arange(len(least)) + LENGTH <= np.repeat(offsets[1:], np.diff(offsets))[: len(least)])
     if not len(starts):
         return out, np.zeros(0, dtype=np.int64)
@@ -73,13 +82,15 @@ def anchor_ranks(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def string_ranks(data: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Every string that starts in the given ranges, ranked by the pair of its halves' hashes."""
+    """Every string that starts in the given ranges, ranked by its anchor's seed and its two halves."""
     n = high - low + 1
     starts = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
     starts = np.unique(starts)
     sums, half = prefix_hashes(data), LENGTH // 2
     out = np.zeros(len(starts), dtype=RANKED)
-    out["first"], out["second"] = span_hashes(sums, starts, starts + half), span_hashes(sums, starts + half, starts + LENGTH)
+    out["first"] = _least(_seeds(sums))[starts]
+    halves = span_hashes(sums, starts, starts + half), span_hashes(sums, starts + half, starts + LENGTH)
+    out["second"] = mix(halves[0] + mix(halves[1]))
     out["start"] = starts
     return out
 

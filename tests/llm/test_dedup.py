@@ -112,6 +112,18 @@ def test_repeated_spans_match_brute_force(spark, monkeypatch, bytes_per_part):
         assert sum(b - a for a, b in zip(r.starts, r.stops)) == r.n_removed
 
 
+def test_neighbouring_strings_go_to_one_partition():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(97, 123, 3000, dtype=np.uint8)
+    other = np.concatenate((rng.integers(97, 123, 777, dtype=np.uint8), passage))
+    last = len(passage) - repeated_spans.LENGTH
+    a = repeated_spans.string_ranks(passage, np.array([0]), np.array([last]))
+    b = repeated_spans.string_ranks(other, np.array([777]), np.array([777 + last]))
+    assert (a["first"] == b["first"]).all() and (a["second"] == b["second"]).all()
+    assert np.count_nonzero(np.diff(a["first"])) < len(a) / 20
+    assert len(np.unique(a["second"])) == len(a)
+
+
 def test_repeated_spans_of_rows_without_or_with_shared_ids(spark):
     text = "".join(map(str, range(100)))
     rows = [(None, text), (1, text), (1, text), (1, text + "!"), (2, text), (None, None)]
