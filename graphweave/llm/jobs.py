@@ -11,8 +11,10 @@ from graphweave.llm.decontamination import contaminated
 from graphweave.llm.exact_dedup import exact_duplicates
 from graphweave.llm.jaccard_join import similar_documents
 from graphweave.llm.language_id import identify_languages
+from graphweave.llm.lexical_search import search
 from graphweave.llm.packing import pack
 from graphweave.llm.quality import score_quality
+from graphweave.llm.repeated_lines import without_repeated_lines
 from graphweave.llm.repeated_spans import repeated_spans
 from graphweave.llm.sharding import shuffle_into_shards
 from graphweave.llm.token_counts import token_counts
@@ -95,3 +97,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the site rules allow or block each page."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return judge_urls(read(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when lines that many documents share are removed."""
+    return without_repeated_lines(read(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
