@@ -20,9 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweave.llm.key_filters import without_ids
 from graphweave.llm.textbytes import Block, Words, mix, powers, text_blocks, words
-from graphweave.session import work_dir
 
 #: Words of the shortest tile, and the share of an item's words under tiles from which it is a leak.
 TILE_WORDS = 5
@@ -58,7 +56,7 @@ class Items:
 
 def prepare_items(ids: list[int], texts: list[str | None]) -> Items:
     block = next(text_blocks(pa.array(texts, pa.string()), 1 << 62))
-    found = words(block, _KINDS)
+    found = words(block, _KINDS, split_unspaced=True)
     seeds, places = _seeds(found)
     order = np.argsort(seeds, kind="stable")
     return Items(np.array(ids, dtype=np.int64), found, seeds[order], places[order])
@@ -108,7 +106,7 @@ def tile(item: np.ndarray, text: np.ndarray) -> list[int]:
 
 
 def _leaks(items: Items, block: Block, coverage: float) -> Iterator[tuple]:
-    found = words(block, _KINDS)
+    found = words(block, _KINDS, split_unspaced=True)
     seeds, places = _seeds(found)
     if not len(items.seeds) or not len(seeds):
         return
@@ -149,27 +147,44 @@ def _scan(docs: DataFrame, items: Items, coverage: float) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _FOUND)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """Each pair of a document and a benchmark item of which at least ``coverage`` is in it.
-
-    Case, punctuation and white space are ignored. Null and empty texts, and items of fewer than
-    ``TILE_WORDS`` words, match nothing. Repeated rows give repeated pairs.
-    """
-    blocks, ids, texts, chars = [], [], [], 0
+def _item_blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """All benchmark items, as many at a time as executors hold at once."""
+    ids, texts, chars = [], [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         ids.append(-1 if row[0] is None else row[0])
         texts.append(row[1])
         chars += len(row[1] or "")
         if chars >= ITEM_CHARS:
-            blocks.append(_scan(docs, prepare_items(ids, texts), coverage))
+            yield prepare_items(ids, texts)
             ids, texts, chars = [], [], 0
-    if ids or not blocks:
-        blocks.append(_scan(docs, prepare_items(ids or [-1], texts or [None]), coverage))
-    return reduce(DataFrame.unionAll, blocks)
+    yield prepare_items(ids or [-1], texts or [None])
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
+    """Each pair of a document and a benchmark item of which at least ``coverage`` is in it.
+
+    Case, punctuation and white space are ignored; in scripts that put no spaces between words,
+    every character counts as one. Null and empty texts, and items of fewer than ``TILE_WORDS``
+    words, match nothing. Repeated rows give repeated pairs.
+    """
+    return reduce(DataFrame.unionAll, [_scan(docs, items, coverage) for items in _item_blocks(benchmark)])
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item; each row is judged by its own text."""
+    for items in _item_blocks(benchmark):
+        docs = docs.filter(~_holds_item(docs, items, coverage)(F.col("text")))
+    return docs
+
+
+def _holds_item(docs: DataFrame, items: Items, coverage: float):
+    shared = docs.sparkSession.sparkContext.broadcast(items)
 
+    def judge(texts: pa.Array) -> pa.Array:
+        found = np.zeros(len(texts), dtype=bool)
+        for block in text_blocks(texts):
+            found[[row for row, *_ in _leaks(shared.value, block, coverage)]] = True
+        return pa.array(found)
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    leaks = contaminated(docs, benchmark).select("doc_id").distinct()
-    leaks.write.parquet(folder := work_dir(docs.sparkSession, "contaminated"))
-    return without_ids(docs, docs.sparkSession.read.schema("doc_id long").parquet(folder))
+    judge.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(judge, "boolean")

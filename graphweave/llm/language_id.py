@@ -172,13 +172,15 @@ def language_of(spark, net: Network) -> Column:
 
 
 def language_column(docs: DataFrame, labelled: DataFrame | None = None) -> Column:
-    """``struct<lang, score>`` for column ``text`` of ``docs``; see ``identify_languages``."""
+    """``struct<lang, score>`` for column ``text`` of ``docs``; see ``identify_languages``.
+
+    If there is nothing to learn from, ``lang`` is null for texts with a letter.
+    """
     net = fit_languages((docs if labelled is None else labelled).select("doc_id", "text", "lang"))
-    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    if net is None:
-        return unknown
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return F.when(lettered, language_of(docs.sparkSession, net)(F.col("text"))).otherwise(unknown)
+    none = lambda lang: F.struct(lang.alias("lang"), F.lit(0.0).alias("score"))
+    judged = none(F.lit(None).cast("string")) if net is None else language_of(docs.sparkSession, net)(F.col("text"))
+    return F.when(lettered, judged).otherwise(none(F.lit(UNDETERMINED)))
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
@@ -188,4 +190,4 @@ def identify_languages(docs: DataFrame, labelled: DataFrame | None = None) -> Da
     or has no letter is ``und`` with score 0, and so is every text if there is nothing to learn from.
     """
     judged = language_column(docs, labelled)
-    return docs.withColumns({"lang_pred": judged["lang"], "score": judged["score"]})
+    return docs.withColumns({"lang_pred": F.coalesce(judged["lang"], F.lit(UNDETERMINED)), "score": judged["score"]})

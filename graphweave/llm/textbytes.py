@@ -21,6 +21,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _WORD_BYTES = np.ones(256, dtype=np.uint8)
 _WORD_BYTES[[0x20, *range(0x09, 0x0E)]] = 0
+#: Thai and Lao, Burmese, Khmer, Japanese and Chinese, and full-width forms.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3000, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF00, 0xFFEF))
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -84,20 +86,35 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(len(sums), inverse=True)[starts])
 
 
-def runs(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def runs(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray,
+         cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the longest runs of bytes of one kind inside a text; kind 0 separates.
 
-    ``kinds`` gives each byte value its kind.
+    ``kinds`` gives each byte value its kind. Runs also end at the places in ``cuts``.
     """
     kind = kinds[data]
     change = np.ones(len(data) + 1, dtype=bool)
     change[1:-1] = kind[1:] != kind[:-1]
     change[offsets] = True
+    if cuts is not None:
+        change[cuts] = True
     edges = np.flatnonzero(change)
     full = kind[edges[:-1]] != 0
     return edges[:-1][full], edges[1:][full]
 
 
+def unspaced_characters(data: np.ndarray) -> np.ndarray:
+    """Starts and ends of the characters of scripts that put no spaces between words."""
+    at = np.flatnonzero(data[:-2] >= 0xE0) if len(data) > 2 else np.zeros(0, dtype=np.int64)
+    code = (data[at].astype(np.int64) & 15) << 12 | (data[at + 1].astype(np.int64) & 63) << 6 | data[at + 2] & 63
+    three = data[at] < 0xF0
+    found = np.zeros(len(at), dtype=bool)
+    for first, last in UNSPACED:
+        found |= three & (code >= first) & (code <= last)
+    far = at[(data[at] == 0xF0) & (data[at + 1] >= 0xA0)]  # ideographs beyond 0x20000
+    return np.concatenate((at[found], at[found] + 3, far, np.minimum(far + 4, len(data))))
+
+
 @dataclass
 class Words:
     """The words of a block: a hash for each, and for each text the index of its first word."""
@@ -106,10 +123,13 @@ class Words:
     offsets: np.ndarray
 
 
-def words(block: Block, kinds: np.ndarray = _WORD_BYTES, lower: bool = True) -> Words:
-    """Words between white space (bytes 0x20 and 0x09 to 0x0D), with A-Z taken as a-z."""
+def words(block: Block, kinds: np.ndarray = _WORD_BYTES, lower: bool = True, split_unspaced: bool = False) -> Words:
+    """Words between white space (bytes 0x20 and 0x09 to 0x0D), with A-Z taken as a-z.
+
+    With ``split_unspaced``, characters of scripts that put no spaces between words are a word each.
+    """
     data = _LOWER[block.data] if lower else block.data
-    starts, ends = runs(data, block.offsets, kinds)
+    starts, ends = runs(data, block.offsets, kinds, unspaced_characters(data) if split_unspaced else None)
     return Words(span_hashes(prefix_hashes(data), starts, ends), np.searchsorted(starts, block.offsets))
 
 

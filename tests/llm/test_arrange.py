@@ -9,8 +9,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from graphweave.llm.decontamination import contaminated, tile, without_contaminated
+from graphweave.llm.decontamination import TILE_WORDS, contaminated, tile, without_contaminated
 from graphweave.llm.packing import bucket_widths, pack
 from graphweave.llm.sharding import locate, permute, row_at, shuffle_into_shards
 from graphweave.llm.url_rules import judge_urls
@@ -135,18 +136,54 @@ def test_tiles_cover_what_is_shared_longest_first():
     assert tile(np.repeat(words[:1], 12), np.repeat(words[:1], 6)) == [6]  # a marked place is not used again
 
 
+def tiles_by_hand(item, text):
+    """Marks the longest run that is free in both, the first of several, until none has TILE_WORDS words."""
+    free, tiles = ([True] * len(item), [True] * len(text)), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] and free[0][i + n] and free[1][j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < TILE_WORDS:
+            return tiles
+        free[0][i : i + n] = free[1][j : j + n] = [False] * n
+        tiles.append(n)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_tiles_match_brute_force(seed):
+    rng = np.random.default_rng(seed)
+    for _ in range(8):
+        item = rng.integers(1, 4, 40).astype(np.uint64)
+        text = np.concatenate([*rng.permutation(np.split(item, 4)), rng.integers(1, 4, rng.integers(0, 30)).astype(np.uint64)])
+        assert tile(item, text) == tiles_by_hand(item.tolist(), text.tolist())
+
+
+def test_items_in_scripts_without_spaces_are_found(spark):
+    # Made-up sentences.
+    items = [(1, "今天的天气很好我们去公园散步"), (2, "วันนี้อากาศดีมากเราไปเดินเล่น"), (3, "𠀀𠀁𠀂𠀃𠀄𠀅𠀆")]
+    docs = [(1, f"他说：{items[0][1]}。然后回家"), (2, f"x {items[1][1]} y"), (3, "明天会下雨所以不出门"), (4, "我们去公园散步。今天的天气很好"), (5, items[2][1]), (6, "今")]
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, ITEMS))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2), (4, 1), (5, 3)}
+
+
 def test_benchmark_items_are_found_in_any_order(spark):
     say = lambda a, b: " ".join(f"word{i}" for i in range(a, b))  # made-up items
     items = [(1, f"{say(0, 12)}. {say(12, 24)}."), (2, say(50, 60)), (3, "too short an item"), (4, None), (5, ""), (None, say(80, 95))]
     docs = [(1, f"intro {items[0][1]} outro"), (2, f"{say(12, 24).upper()}! then, {say(0, 12)}"), (3, say(0, 12) + " and more"),
             (4, "clean text, " * 50), (5, None), (6, ""), (7, "too short an item"), (8, "filler " * 50_000 + say(50, 60)), (None, say(50, 60)),
             (9, say(80, 95)), (1, "clean again")]
-    docs = spark.createDataFrame([(*d, 1, 2) for d in docs], "doc_id long, text string, item_id int, coverage int")
+    rows, docs = docs, spark.createDataFrame([(*d, 1, 2) for d in docs], "doc_id long, text string, item_id int, coverage int")
     found = contaminated(docs, spark.createDataFrame(items, ITEMS))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 1), (8, 2), (None, 2), (9, -1)}
     clean = without_contaminated(docs, spark.createDataFrame(items, ITEMS))
     assert clean.columns == docs.columns
-    assert {3, 4, 5, 6, 7} <= {r.doc_id for r in clean.collect()} <= {3, 4, 5, 6, 7, None}
+    # Rows are judged by their own text: without an id, or with another row's, as well.
+    assert sorted(((r.doc_id, r.text) for r in clean.collect()), key=str) == sorted((d[:2] for d in rows if d[0] in (3, 4, 5, 6, 7) or d[1] == "clean again"), key=str)
     assert contaminated(docs.limit(0), spark.createDataFrame(items, ITEMS)).collect() == []
     assert contaminated(docs, spark.createDataFrame([], ITEMS)).collect() == []
 
@@ -165,3 +202,16 @@ def test_pipeline_stages_follow_each_other(spark, data_dir):
         assert 0 < left[-1] < left[-2]
     kept = {r.doc_id for r in docs.collect()}
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).select("doc_id").collect()} == kept
+
+
+def test_pipeline_on_empty_tables_and_without_language_labels(spark, data_dir, scratch):
+    import corpus_pipeline
+
+    given = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(f"{given}/documents.parquet")
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    for language in (None, {"de"}):
+        assert corpus_pipeline.language(spark, unlabelled, given, language).count() == docs.filter(r"text rlike '\\p{L}'").count()
+    docs.limit(0).write.parquet(f"{scratch}/documents.parquet")
+    spark.read.parquet(f"{given}/benchmark.parquet").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch).isEmpty()
