@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphweave.llm.decontamination import without_contaminated
 from graphweave.llm.exact_dedup import without_exact_duplicates
@@ -26,9 +27,11 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collecti
 
     Without a choice every language is wanted, and only texts of none go: null, empty or without a
     letter. A text in a language that no labelled row has counts as the most similar one that is known.
+    If no row has a label, nothing can be told apart, and again only texts without a letter go.
     """
     lang = language_column(docs)["lang"]
-    return docs.filter(lang != UNDETERMINED if wanted is None else lang.isin(list(wanted)))
+    known = lang != UNDETERMINED if wanted is None else lang.isin([*wanted])
+    return docs.filter(F.coalesce(known, F.lit(True)))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
