@@ -89,13 +89,9 @@ def import_track_credits(spark: SparkSession, folder: str) -> DataFrame:
                                      work_dir(spark, "import_track_credits"))
 
 
-MERGE_BATCH_ROWS = 50000
-
-
 def merge_track_credits(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the feed batch by batch, in stored order, into a (track, performer) table."""
-    return feed.merge_feed(spark, _feed(spark, folder), work_dir(spark, "merge_track_credits"),
-                           MERGE_BATCH_ROWS)
+    """Upsert what has arrived in the feed into a (track, performer) table."""
+    return feed.merge_feed(spark, _feed(spark, folder), work_dir(spark, "merge_track_credits"))
 
 
 IMPORT_TRACK_CREDITS_SQL = """SELECT DISTINCT track_id, artist, added_at FROM r_track_artist

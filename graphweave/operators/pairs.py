@@ -36,16 +36,18 @@ def group_chunks(memberships: DataFrame, tile_rows: int = TILE_ROWS) -> DataFram
 
 
 def co_member_pairs(rows: DataFrame, group: str, member: str, a: str, b: str, count_name: str,
-                    tile_rows: int = TILE_ROWS) -> DataFrame:
+                    tile_rows: int = TILE_ROWS, weight: str | None = None) -> DataFrame:
     """(a, b, count_name): member pairs a < b with the number of distinct shared groups.
 
     ``rows`` holds (group, member) rows; repeats and NULLs in either column
-    are dropped first, so each shared group counts once per pair.
+    are dropped first, so each shared group counts once per pair. With
+    ``weight``, a column that is the same for all rows of a group, a group
+    counts as that much.
     """
     if tile_rows < 1:
         raise ValueError("tile_rows must be positive")
     d = (
-        rows.select(F.col(group).alias("_g"), F.col(member).alias("_m"))
+        rows.select(F.col(group).alias("_g"), F.col(member).alias("_m"), *([F.col(weight).alias("_w")] if weight else []))
         .filter(F.col("_g").isNotNull() & F.col("_m").isNotNull())
         .distinct()
     )
@@ -53,10 +55,10 @@ def co_member_pairs(rows: DataFrame, group: str, member: str, a: str, b: str, co
     own_chunk = F.pmod(F.xxhash64("_m"), F.col("_s")).cast("int")
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
     left = chunked.select(
-        "_g", own_chunk.alias("_i"), every_chunk.alias("_j"), F.col("_m").alias(a)
+        "_g", own_chunk.alias("_i"), every_chunk.alias("_j"), F.col("_m").alias(a), *(["_w"] if weight else [])
     )
     right = chunked.select(
         "_g", every_chunk.alias("_i"), own_chunk.alias("_j"), F.col("_m").alias(b)
     )
     pairs = left.join(right, ["_g", "_i", "_j"]).filter(F.col(a) < F.col(b))
-    return pairs.groupBy(a, b).agg(F.count(F.lit(1)).alias(count_name))
+    return pairs.groupBy(a, b).agg((F.sum("_w") if weight else F.count(F.lit(1))).alias(count_name))

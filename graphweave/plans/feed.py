@@ -4,14 +4,14 @@
 ones ('null_track' first, then 'unknown_artist'), collapses exact repeats and
 stores both as datasets of a store folder. Rerunning stores the same rows.
 
-``merge_feed`` upserts the feed, in batches, into a table keyed by
+``merge_feed`` upserts what has arrived since the last merge into a table keyed by
 (track_id, artist): first and last arrival time and the number of arrivals.
 New rows and the stored table meet in one partially aggregated ``groupBy``,
-so a hot key is reduced before the shuffle. The new table and the ids of the
-batches in it are committed together. Batches already listed are skipped, so
-replaying one changes nothing and a stopped merge can be started again, and
-since min, max and sum are associative, any split of the feed into batches
-gives the same table.
+so a hot key is reduced before the shuffle. The new table is committed together
+with how many rows of the feed it holds and the ids of single batches merged
+into it. Those are skipped from then on, so replaying a batch changes nothing
+and a stopped merge can be started again, and since min, max and sum are
+associative, any split of the feed into batches gives the same table.
 """
 
 from __future__ import annotations
@@ -49,9 +49,15 @@ def import_track_credits(spark: SparkSession, feed: DataFrame, artist: DataFrame
     return store.read_dataset(spark, root, CLEAN)
 
 
-def merge_batches(spark: SparkSession, root: str, batches: DataFrame) -> None:
-    """Merge the feed rows whose ``batch`` is not in the keyed table under ``root`` yet."""
+def merge_batches(spark: SparkSession, root: str, batches: DataFrame, feed_rows: int | None = None) -> None:
+    """Merge the feed rows whose ``batch`` is not in the keyed table under ``root`` yet.
+
+    ``feed_rows`` is how many rows of the feed, from its start, the table then holds.
+    """
     known = store.commits(spark, root)
+    info = known[MERGED].info if MERGED in known else {}
+    if feed_rows is not None:
+        info = info | {"feed_rows": feed_rows}
     ids = batches.select("batch").distinct()
     if MERGED in known:
         merged = store.read_dataset(spark, root, MERGED_BATCHES, known)
@@ -66,7 +72,7 @@ def merge_batches(spark: SparkSession, root: str, batches: DataFrame) -> None:
         F.min("first_added").alias("first_added"), F.max("last_added").alias("last_added"),
         F.sum("arrivals").alias("arrivals"),
     )
-    store.write_together(spark, root, [(MERGED, table, {}), (MERGED_BATCHES, ids, {})])
+    store.write_together(spark, root, [(MERGED, table, info), (MERGED_BATCHES, ids, {})])
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> bool:
@@ -80,17 +86,18 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str)
     return True
 
 
-def merge_feed(spark: SparkSession, feed: DataFrame, root: str, batch_rows: int) -> DataFrame:
-    """Merge the feed in batches of ``batch_rows`` rows in stored order; return the final table.
+def merge_feed(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+    """Merge the rows of the feed that no earlier call has merged; return the final table.
 
-    All batches that an earlier run has not merged go in together, so the feed is not read
-    once per batch.
+    The feed may only grow at its end, in stored order: rows in a file, files by name.
     """
-    if batch_rows < 1:
-        raise ValueError("batch_rows must be at least 1")
-    number = (F.col("_pos") / batch_rows).cast("bigint").cast("string")
-    merge_batches(spark, root, with_stored_index(feed, "_pos").withColumn(
-        "batch", F.concat(F.lit(f"rows-{batch_rows}-"), number)).drop("_pos"))
+    known = store.commits(spark, root)
+    start = known[MERGED].info.get("feed_rows", 0) if MERGED in known else 0
+    numbered = with_stored_index(feed, "_pos")
+    end = (numbered.agg(F.max("_pos")).first()[0] or 0) + 1 if not feed.isEmpty() else 0
+    if end > start:
+        arrived = numbered.filter(F.col("_pos") >= start).drop("_pos")
+        merge_batches(spark, root, arrived.withColumn("batch", F.lit(f"feed-{start}-{end}")), end)
     return read_merged(spark, root)
 
 

@@ -177,18 +177,21 @@ def test_merge_is_split_invariant_and_replay_safe(spark, scratch):
     t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     rows = [("a", 1, t), ("a", 1, t + dt.timedelta(days=2)), ("b", 2, t), (None, 2, t),
             ("a", 1, t), ("A", 1, t - dt.timedelta(days=1))]  # 'A' and 'a' are different tracks
-    whole = _rows(feed.merge_feed(spark, _feed(spark, rows), f"{scratch}/m1", 100))
-    split = _rows(feed.merge_feed(spark, _feed(spark, rows), f"{scratch}/m2", 2))
-    assert whole == split
+    whole = _rows(feed.merge_feed(spark, _feed(spark, rows), f"{scratch}/m1"))
     assert len(whole) == 3
-    batch = _feed(spark, rows[:2])
-    assert feed.merge_batch(spark, f"{scratch}/m2", batch, "rows-2-0") is False
-    assert _rows(feed.read_merged(spark, f"{scratch}/m2")) == split
-    assert _rows(feed.merge_feed(spark, _feed(spark, rows), f"{scratch}/m2", 2)) == split
-    # A merge that stopped after its first batch.
-    ordered = _feed(spark, rows).coalesce(1)
-    feed.merge_batch(spark, f"{scratch}/m3", _feed(spark, rows[:2]), "rows-2-0")
-    assert _rows(feed.merge_feed(spark, ordered, f"{scratch}/m3", 2)) == split
+    for k, n in enumerate((2, 3, 6)):  # the same feed, longer each time
+        grown = _feed(spark, rows[:n]).coalesce(1)
+        split = _rows(feed.merge_feed(spark, grown, f"{scratch}/m2"))
+        assert split == _rows(feed.merge_feed(spark, grown, f"{scratch}/m2"))  # again changes nothing
+        assert split == _rows(feed.merge_feed(spark, grown, f"{scratch}/whole-{k}"))
+    assert split == whole
+    # Single batches, and the rest of a feed after them.
+    batch = _feed(spark, [("b", 2, t)])
+    assert feed.merge_batch(spark, f"{scratch}/m2", batch, "late") is True
+    after = _rows(feed.read_merged(spark, f"{scratch}/m2"))
+    assert after != split
+    assert feed.merge_batch(spark, f"{scratch}/m2", batch, "late") is False
+    assert _rows(feed.merge_feed(spark, _feed(spark, rows).coalesce(1), f"{scratch}/m2")) == after
 
 
 def test_import_quarantines_and_collapses_repeats(spark, small_catalog, scratch):
