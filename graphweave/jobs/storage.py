@@ -16,11 +16,11 @@ from graphweave.operators import edges as edge_ops
 from graphweave.operators import links as link_ops
 from graphweave.operators import nodes as node_ops
 from graphweave.operators import tags as tag_ops
-from graphweave.plans import maintenance, music, spec, store
+from graphweave.plans import maintenance, music, spec, store, versions
 from graphweave.plans.graph import Graph
 from graphweave.plans.report import report_from_tables
 from graphweave.session import work_dir
-from graphweave.sources.catalog import Catalog
+from graphweave.sources.catalog import Catalog, read_track_feed
 from graphweave.sources.sql import sql_source as _sql_source
 from graphweave.operators.edges import (
     EDGE_CTES,
@@ -110,8 +110,26 @@ def build_band_graph(spark: SparkSession, folder: str) -> DataFrame:
 def build_graph_from_spec(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the graph described by the SQL spec ``MUSIC_SPEC``."""
     register_catalogue_views(_cat(spark, folder))
-    g = spec.build_graph(spark, MUSIC_SPEC)
-    return store.build_and_store(g, work_dir(spark, "build_graph_from_spec"))
+    root = work_dir(spark, "build_graph_from_spec")
+    spec.import_graph(spark, MUSIC_SPEC, root)
+    return store.stored_report(spark, root)
+
+
+def import_from_database(spark: SparkSession, folder: str, source: spec.SqlSource | None = None) -> DataFrame:
+    """Store the graph of ``MUSIC_SPEC`` from a source of SQL rows; report fetched and stored rows.
+
+    ``source`` may read from a database, with ``graphweave.sources.sql.jdbc_source``; without one
+    the tables in ``folder`` answer.
+    """
+    if source is None:
+        register_catalogue_views(_cat(spark, folder))
+    return spec.import_graph(spark, MUSIC_SPEC, work_dir(spark, "import_from_database"), source)
+
+
+def add_tracks_to_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the outside catalogue's tracks to the stored default graph; return them with their performers."""
+    _, root = _stored_default_graph(spark, folder, "add_tracks_to_graph")
+    return versions.track_performers(versions.add_tracks(spark, root, read_track_feed(spark, folder)))
 
 
 def sql_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,14 +152,19 @@ def index_graph_keys(spark: SparkSession, folder: str) -> DataFrame:
     return store.write_keyed(g.vertices(), table, f"{root}/vertices", "id")
 
 
-def export_graph_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every stored node and edge to files in batches; report each batch."""
+def export_graph_batches(spark: SparkSession, folder: str, sink: maintenance.Sink | None = None) -> DataFrame:
+    """Deliver every stored node and edge in batches to ``sink``, called on the executors; report each batch.
+
+    A batch is sent again if its task is; without a sink, batches are written as files, each once.
+    """
     g, root = _stored_default_graph(spark, folder, "export_graph_batches")
-    parts = [maintenance.export_files(df, label, f"{root}/_exported", maintenance.NODE_BATCH)
-             for label, df in g.nodes.items()]
-    parts += [maintenance.export_files(df, d.name, f"{root}/_exported", maintenance.EDGE_BATCH)
-              for d, df in g.edges_by_definition.items()]
-    return reduce(lambda a, b: a.unionAll(b), parts)
+    tables = [(df, label, maintenance.NODE_BATCH) for label, df in g.nodes.items()]
+    tables += [(df, d.name, maintenance.EDGE_BATCH) for d, df in g.edges_by_definition.items()]
+    if sink is None:
+        return reduce(DataFrame.unionAll, [maintenance.export_files(df, name, f"{root}/_exported", size) for df, name, size in tables])
+    sent = reduce(DataFrame.unionAll, [maintenance.export_batches(df, name, sink, size) for df, name, size in tables])
+    sent.write.parquet(f"{root}/_sent")  # delivers, once
+    return spark.read.schema(sent.schema).parquet(f"{root}/_sent")
 
 
 def detach_delete(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,4 +243,24 @@ sizes AS (
 SELECT s.name, CAST(b.range AS INTEGER) AS batch, CAST(least(s.size, s.n - b.range * s.size) AS INTEGER) AS rows
 FROM sizes s, LATERAL (SELECT range FROM range(CAST(ceil(s.n / s.size) AS BIGINT))) b"""
 
+IMPORT_FROM_DATABASE_SQL = f"""WITH {EDGE_CTES},
+{UNRESOLVED_FLAGS_CTE},
+fetched AS (SELECT definition, count(*) AS n FROM flags GROUP BY definition),
+stored AS (
+  SELECT 1 AS position, 'node' AS kind, 'Artist' AS name, count(*) AS rows FROM artist_nodes
+  UNION ALL SELECT 2, 'node', 'Band', count(*) FROM band_nodes
+  UNION ALL SELECT 3, 'node', 'Release', count(*) FROM release_nodes
+  UNION ALL SELECT 4, 'edge', 'PartOf:Artist->Band', count(*) FROM membership_edges
+  UNION ALL SELECT 5, 'edge', 'CollaborateTo:Artist->Release', count(*) FROM artist_collaboration_edges
+  UNION ALL SELECT 6, 'edge', 'CollaborateTo:Band->Release', count(*) FROM band_collaboration_edges)
+SELECT s.position, s.kind, s.name, CASE WHEN s.kind = 'node' THEN s.rows ELSE coalesce(f.n, 0) END AS fetched, s.rows AS stored
+FROM stored s LEFT JOIN fetched f ON f.definition = s.name"""
+
+ADD_TRACKS_TO_GRAPH_SQL = f"""WITH {EDGE_CTES},
+credits AS (SELECT DISTINCT track_id, artist FROM r_track_artist WHERE track_id IS NOT NULL),
+performers AS (SELECT iddb, id FROM artist_nodes UNION ALL SELECT iddb, id FROM band_nodes)
+SELECT 'Track:' || c.track_id AS id, c.track_id, count(*) AS credited,
+       coalesce(list_sort(list(p.id) FILTER (WHERE p.id IS NOT NULL)), []) AS performers
+FROM credits c LEFT JOIN performers p ON p.iddb = c.artist GROUP BY c.track_id HAVING count(*) > 1"""
+
 INDEX_GRAPH_KEYS_SQL = GRAPH_VERTICES_SQL

@@ -31,6 +31,8 @@ from graphweave.plans.graph import Graph
 from graphweave.plans.store import dataset_name
 
 DELETE_LIMIT = 100000
+#: Gets a dataset's name, the number of a batch and its rows.
+Sink = Callable[[str, int, pd.DataFrame], None]
 NODE_BATCH = 20000
 EDGE_BATCH = 2000
 
@@ -118,7 +120,7 @@ def export_files(df: DataFrame, name: str, root: str, batch_size: int) -> DataFr
     ).select(F.lit(name).alias("name"), "batch", "rows")
 
 
-def export_batches(df: DataFrame, name: str, sink: Callable[[str, int, pd.DataFrame], None],
+def export_batches(df: DataFrame, name: str, sink: Sink,
                    batch_size: int) -> DataFrame:
     """Send every row of ``df`` to ``sink`` in batches; returns (name, batch, rows).
 

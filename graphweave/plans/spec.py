@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphweave.functions.ids import node_id
+from graphweave.plans import store
 from graphweave.plans.graph import EdgeDefinition, Graph
 
 SqlSource = Callable[[str], DataFrame]
@@ -96,14 +97,17 @@ def _relation(source: SqlSource, r: dict, nodes: dict[str, DataFrame]):
     return d, edges, _dropped(flagged.filter(F.col("_s").isNull() | F.col("_t").isNull()), d.name, missing)
 
 
-def build_graph(spark: SparkSession, spec, compat: bool = False, source: SqlSource | None = None) -> Graph:
+def build_graph(spark: SparkSession, spec, compat: bool = False, source: SqlSource | None = None,
+                nodes: dict[str, DataFrame] | None = None) -> Graph:
     """Build all node sets of ``spec``, then all its relations, lazily.
 
-    ``source`` gives the rows of a definition's SQL; by default ``spark.sql`` does.
+    ``source`` gives the rows of a definition's SQL; by default ``spark.sql`` does. ``nodes`` are
+    node tables that exist already. A graph that is to be stored is better made by ``import_graph``,
+    as each table here runs the SQL it rests on again.
     """
     source = source or spark.sql
     s = _parse(spec)
-    nodes: dict[str, DataFrame] = {}
+    nodes = dict(nodes or {})
     for n in s["nodes"]:
         df = spec_nodes(source, n, compat)
         nodes[n["label"]] = nodes[n["label"]].unionByName(df) if n["label"] in nodes else df
@@ -117,3 +121,43 @@ def build_graph(spark: SparkSession, spec, compat: bool = False, source: SqlSour
         nodes=nodes, edges_by_definition=edges,
         candidates_dropped=reduce(lambda a, b: a.unionAll(b), dropped) if dropped else None,
     )
+
+
+def import_graph(spark: SparkSession, spec, root: str, source: SqlSource | None = None,
+                 mode: str = "errorifexists") -> DataFrame:
+    """Store the graph of ``spec`` under ``root``, sending each SQL text to ``source`` once.
+
+    Nodes go straight to their datasets. What a relation query returns is kept below ``root``, so
+    that its edges, and the candidates that are none, are found there and among the stored nodes.
+    Returns one row per definition: position, kind, name, fetched and stored rows.
+    """
+    source = source or spark.sql
+    s, build = _parse(spec), store.begin_build(spark, root, mode)
+    nodes: dict[str, DataFrame] = {}
+    for n in s["nodes"]:
+        df = spec_nodes(source, n)
+        nodes[n["label"]] = nodes[n["label"]].unionByName(df) if n["label"] in nodes else df
+    items = store.graph_datasets(Graph(nodes, {}))
+    build.write(items)
+    stored = {info["label"]: build.read(name) for name, _, info in items}
+
+    fetched: dict[str, DataFrame] = {}
+    for r in s.get("relations", []):
+        if r["sql"] not in fetched:
+            path = f"{root}/_fetched/{build.id}/{len(fetched)}"
+            source(r["sql"]).write.parquet(path)
+            fetched[r["sql"]] = spark.read.parquet(path)
+    g = build_graph(spark, {"nodes": [], "relations": s.get("relations", [])}, source=fetched.__getitem__, nodes=stored)
+    build.write([x for x in store.graph_datasets(g) if x[2]["kind"] != "node"])
+    build.publish()
+
+    edges = {d.name: build.read(f"edge__{store.dataset_name(d.name)}") for d in g.definitions()}
+    report = [("node", label, df, df) for label, df in stored.items()]
+    for r in s.get("relations", []):
+        name = EdgeDefinition(r["label"], r["srcNode"], r["dstNode"], ()).name
+        report.append(("edge", name, fetched[r["sql"]], edges[name]))
+    counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("position"), F.lit(kind).alias("kind"), F.lit(name).alias("name"),
+                                                         F.lit(what).alias("what"), "n")
+              for i, (kind, name, *both) in enumerate(report, 1) for what, df in zip(("fetched", "stored"), both)]
+    return reduce(DataFrame.unionAll, counts).groupBy("position", "kind", "name").agg(
+        *(F.sum(F.when(F.col("what") == x, F.col("n"))).alias(x) for x in ("fetched", "stored")))

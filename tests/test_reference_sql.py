@@ -89,6 +89,8 @@ CASES = [
     (sj.build_music_graph, sj.LOAD_REPORT_SQL),
     (sj.build_band_graph, sj.BUILD_BAND_GRAPH_SQL),
     (sj.build_graph_from_spec, sj.LOAD_REPORT_SQL),
+    (sj.import_from_database, sj.IMPORT_FROM_DATABASE_SQL),
+    (sj.add_tracks_to_graph, sj.ADD_TRACKS_TO_GRAPH_SQL),
     (sj.index_graph_keys, sj.INDEX_GRAPH_KEYS_SQL),
     (sj.export_graph_batches, sj.EXPORT_GRAPH_BATCHES_SQL),
     (sj.detach_delete, sj.DETACH_DELETE_SQL),

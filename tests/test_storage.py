@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphweave.functions.indexing import with_stored_index
-from graphweave.plans import feed, maintenance, music, spec, store
+from graphweave.jobs import storage
+from graphweave.plans import feed, maintenance, music, spec, store, versions
 from graphweave.sources.catalog import SCHEMAS
 from graphweave.streaming.track_feed import run_daily_counts
 
@@ -234,3 +235,62 @@ def test_approximate_counts_within_bound(spark, data_dir):
     assert worst.first()[0] <= 0.05
     none = spark.createDataFrame([(None, 1, None)], SCHEMAS["r_track_artist"])
     assert [tuple(r) for r in tracks.approx_tracks_per_artist(none).collect()] == [(1, 0.0)]
+
+
+def _tables(g):
+    return {name: _rows(df) for name, df, _ in store.graph_datasets(g)}
+
+
+def test_refresh_reports_changes_and_equals_a_full_build(spark, small_catalog, scratch):
+    """The earlier catalogue is made up: one performer is missing, one was another, one went since."""
+    cat = small_catalog
+    earlier = cat.replace(
+        artist=cat.artist.filter("id != 6").withColumn("name", F.when(F.col("id") == 2, "Beau").otherwise(F.col("name"))).unionAll(
+            cat.artist.filter("id = 1").withColumn("id", F.lit(70).cast("long"))),
+        l_artist_artist=cat.l_artist_artist.filter("entity1 != 12"))
+    music.store_music_graph(earlier, scratch)
+    got = {r.name: tuple(r)[2:] for r in versions.refresh_music_graph(spark, scratch, cat).collect()}
+    assert got == {"Artist": (1, 1, 1, 3), "Band": (1, 0, 0, 2), "Release": (0, 0, 0, 1), "PartOf:Artist->Band": (1, 0, 0, 4),
+                   "CollaborateTo:Artist->Release": (0, 0, 0, 1), "CollaborateTo:Band->Release": (0, 0, 0, 1)}
+    full = music.store_music_graph(cat, f"{scratch}/full")
+    assert _tables(store.load_graph(spark, scratch)) == _tables(full)
+    again = versions.refresh_music_graph(spark, scratch, cat).collect()
+    assert all((r.added, r.removed, r.changed) == (0, 0, 0) for r in again)
+
+
+def test_added_tracks_leave_the_rest_alone(spark, small_catalog, scratch):
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    feed_rows = _feed(spark, [(x, a, t) for x, a in [("a", 1), ("a", 10), ("a", 10), ("A", 1), ("b", 98), ("b", 99), (None, 1), (None, 2), ("c", 4), ("c", 3)]])
+    before = _tables(music.store_music_graph(small_catalog, scratch))
+    for _ in range(2):
+        g = versions.add_tracks(spark, scratch, feed_rows)
+        after = _tables(g)
+        assert {k: after[k] for k in before} == before
+        assert sorted(tuple(r)[1:] for r in versions.track_performers(g).collect()) == [
+            ("a", 2, ["Artist:1", "Band:10"]), ("b", 2, []), ("c", 2, ["Artist:3"])]
+
+
+def test_each_sql_text_is_sent_once(spark, small_catalog, scratch):
+    storage.register_catalogue_views(small_catalog)
+    sent = []
+
+    def source(sql):
+        sent.append(sql)
+        return spark.sql(sql)
+
+    report = spec.import_graph(spark, storage.MUSIC_SPEC, scratch, source).orderBy("position").collect()
+    assert len(sent) == len(set(sent)) == 5  # both kinds of collaboration share a text
+    assert [r.stored for r in report[:3]] == [r.fetched for r in report[:3]] and all(r.stored <= r.fetched for r in report)
+    want = _tables(music.store_music_graph(small_catalog, f"{scratch}/full"))
+    got = _tables(store.load_graph(spark, scratch))
+    assert {k: v for k, v in got.items() if k != "unresolved"} == {k: v for k, v in want.items() if k != "unresolved"}
+
+
+def test_graph_is_delivered_to_the_callers_sink(spark, data_dir, scratch):
+    def sink(name, batch, rows):
+        rows.to_parquet(f"{scratch}/{store.dataset_name(name)}-{batch}.parquet")
+
+    report = storage.export_graph_batches(spark, os.path.join(data_dir, "sf0.001"), sink).collect()
+    assert report
+    for r in report:
+        assert len(pd.read_parquet(f"{scratch}/{store.dataset_name(r.name)}-{r.batch}.parquet")) == r.rows
