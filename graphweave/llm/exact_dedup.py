@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from pyspark.sql.window import Window
 
+from graphweave.llm.batch_size import text_batches
 from graphweave.llm.key_filters import id_key, may_match
 from graphweave.session import work_dir
 
@@ -142,7 +143,8 @@ def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     n_rows = docs.count()
     n_owners = max(1, math.ceil(n_rows / ROWS_PER_OWNER))
     folder = work_dir(spark, "exact-duplicates")
-    texts.mapInArrow(_sign(n_owners), _SIGNED).write.partitionBy("kind").parquet(folder)
+    with text_batches(spark):
+        texts.mapInArrow(_sign(n_owners), _SIGNED).write.partitionBy("kind").parquet(folder)
     signed = spark.read.schema(_SIGNED).parquet(folder)
     rows = signed.filter("kind = 0").select("block", "row", "doc_id", "owner", "slot", "suspect", "sha")
     bits = (signed.filter("kind = 1").select("block", "owner", "coded")
@@ -159,7 +161,8 @@ def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
                 .filter("n > 1").select(F.unhex(F.sha2("lowered", 256)).alias("sha")))
     kept = suspects.groupBy("sha").agg(
         F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
-    kept.join(verified, "sha", "left_semi").write.parquet(f"{folder}-groups")
+    with text_batches(spark):
+        kept.join(verified, "sha", "left_semi").write.parquet(f"{folder}-groups")
     groups = spark.read.schema("sha binary, keep struct<doc_id: long, row: long>, group_size long").parquet(f"{folder}-groups")
     # At most LARGE_SHARE groups can be this large, so they fit every task and their rows stay put.
     large = F.broadcast(groups.filter(F.col("group_size") * LARGE_SHARE >= n_rows))

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweave.llm.key_filters import may_match, without_ids
+from graphweave.llm.batch_size import text_batches
+from graphweave.llm.key_filters import filter_of, without_ids
 from graphweave.llm.textbytes import Block, distinct_shingles, mix, text_blocks
 from graphweave.plans.components import component_links
 from graphweave.session import work_dir
@@ -32,7 +33,7 @@ SHINGLE_WORDS = 5
 #: Sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
 #: Shingles that a task counts at once, and how often one must occur among them to be reported.
-COUNTED = 1 << 21
+COUNTED = 1 << 19
 OFTEN = 4
 #: The most frequent shingles, which all tasks put last. Any choice gives the same links.
 FREQUENT = 1 << 20
@@ -279,13 +280,22 @@ def _later_pairs(closest: bool):
     return run
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's set, under the number that the text itself gives it."""
-    for batch in batches:
-        for block in text_blocks(batch.column(0)):
-            values, offsets = distinct_shingles(block, SHINGLE_WORDS)
-            sets = [values[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([_set_ids(values, offsets), pa.array(sets, pa.binary())], names=["set", "shingles"])
+def _sets(wanted):
+    """Each wanted text's set, under the number that the text itself gives it.
+
+    One worker looks up the keys and reads the texts; a filter before it would need a second one.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1)
+            if wanted.value is not None:
+                texts = texts.filter(pa.array(wanted.value.has(batch.column(0).to_numpy())))
+            for block in text_blocks(texts):
+                values, offsets = distinct_shingles(block, SHINGLE_WORDS)
+                sets = [values[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
+                yield pa.RecordBatch.from_arrays([_set_ids(values, offsets), pa.array(sets, pa.binary())], names=["set", "shingles"])
+
+    return run
 
 
 def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,6 +330,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     than ``SHINGLE_WORDS`` words are one shingle; null texts and texts without words have none and
     link with nothing. Rows that repeat an id keep a row each; a null id is in no one's component.
     """
+    with text_batches(docs.sparkSession):
+        return _similar_documents(docs)
+
+
+def _similar_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = work_dir(spark, "similar-documents")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -352,8 +367,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         involved = close.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         one = (rows.filter("n > 0").join(involved, "set", "left_semi").groupBy("set")
                .agg(F.min("key").alias("key")))
-        near = may_match(_stored(one, f"{path}/chosen", "set long, key long"))
-        full = _stored(texts.filter(near(F.col("key"))).select("text").mapInArrow(_sets, "set long, shingles binary")
+        wanted = spark.sparkContext.broadcast(filter_of(_stored(one, f"{path}/chosen", "set long, key long")))
+        full = _stored(texts.select("key", "text").mapInArrow(_sets(wanted), "set long, shingles binary")
                        .dropDuplicates(["set"]), f"{path}/sets", "set long, shingles binary")
         left, right = (full.select(F.col("set").alias(x), F.col("shingles").alias(f"shingles_{x}")) for x in "ab")
         return _stored(close.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b")

@@ -69,14 +69,19 @@ def taken_by(spark, level: KeyFilter):
     return taken
 
 
+def filter_of(ids: DataFrame) -> KeyFilter | None:
+    """A filter that takes all values of ``ids.key`` and few others; ``None``, for all, if there are too many."""
+    distinct = ids.select("key").distinct()
+    return build_filter(distinct, distinct.count(), 10, 5)
+
+
 def may_match(ids: DataFrame) -> Callable[[Column], Column]:
     """A condition on a long column that holds for all values of ``ids.key`` and few others.
 
     Put it before a join, so that rows without a partner are not shuffled. It changes no result:
     with more keys than a filter holds it is true everywhere, and the join does all the work.
     """
-    distinct = ids.select("key").distinct()
-    level = build_filter(distinct, distinct.count(), 10, 5)
+    level = filter_of(ids)
     return (lambda column: F.lit(True)) if level is None else taken_by(ids.sparkSession, level)
 
 

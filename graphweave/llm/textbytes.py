@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -60,6 +60,7 @@ class Block:
 
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """The texts of an Arrow column in blocks of about ``block_bytes``, none left out or cut."""
+    pa.default_memory_pool().release_unused()  # what earlier columns took; idle workers would keep it
     column = column.cast(pa.large_string()).fill_null("")
     if len(column) == 0:
         return

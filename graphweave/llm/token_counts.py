@@ -22,7 +22,7 @@ PRE_TOKENS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Merged counts a task remembers at once, and the longest pre-token worth remembering.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 REMEMBERED_CHARS = 40
 
 
