@@ -2,16 +2,19 @@
 
 Each stage reads all that the one before it kept. All but the last return documents with their
 columns unchanged; between stages the documents are written to the shared work folder, so that a
-lost executor costs one stage at most.
+lost executor costs one stage at most. The stages run one after another in the same executors, so
+each sets its session to send few texts at a time to Python, which keeps the workers small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphweave.llm.batch_size import limit_batches
 from graphweave.llm.decontamination import without_contaminated
 from graphweave.llm.exact_dedup import without_exact_duplicates
 from graphweave.llm.jaccard_join import without_similar_documents
@@ -22,6 +25,16 @@ from graphweave.llm.token_counts import token_counts
 from graphweave.session import work_dir
 
 
+def _stage(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    @wraps(step)
+    def run_step(spark: SparkSession, docs: DataFrame, sf_dir: str, *args) -> DataFrame:
+        limit_batches(spark)
+        return step(spark, docs, sf_dir, *args)
+
+    return run_step
+
+
+@_stage
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None) -> DataFrame:
     """Keeps texts whose predicted language is one of ``wanted``.
 
@@ -34,21 +47,25 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collecti
     return docs.filter(F.coalesce(known, F.lit(True)))
 
 
+@_stage
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group of equal texts."""
     return without_exact_duplicates(docs)
 
 
+@_stage
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group linked by similar word shingles."""
     return without_similar_documents(docs)
 
 
+@_stage
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
     return without_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
+@_stage
 def batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the documents into padded batches, measured in tokens."""
     return pack(token_counts(docs, vocabulary_path()))
