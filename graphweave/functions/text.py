@@ -30,3 +30,19 @@ def _collapse_udf(values: pd.Series) -> pd.Series:
 def collapse_text_form(col: Column | str) -> Column:
     """NFKC, lower case, outer white space removed, inner runs made one space."""
     return _collapse_udf(F.col(col) if isinstance(col, str) else col)
+
+
+def _search_form(value: str) -> str | None:
+    plain = "".join(c for c in unicodedata.normalize("NFKD", value) if unicodedata.category(c) != "Mn")
+    return " ".join(plain.lower().split()) or None
+
+
+@F.pandas_udf(StringType())
+def _search_form_udf(values: pd.Series) -> pd.Series:
+    return values.map(_search_form, na_action="ignore")
+
+
+def search_form(col: Column | str) -> Column:
+    """Text as people type it into a search: no accents, case or extra white space; NULL if nothing is left."""
+    # Marked so that Spark makes each key once, not again for a filter on it.
+    return _search_form_udf.asNondeterministic()(F.col(col) if isinstance(col, str) else col)

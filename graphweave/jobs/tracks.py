@@ -10,6 +10,7 @@ from graphweave.operators import tracks as track_ops
 from graphweave.operators.edges import EDGE_CTES
 from graphweave.operators.nodes import artist_node_keys, band_node_keys
 from graphweave.plans import feed
+from graphweave.plans.credits import credit_tracks
 from graphweave.session import work_dir
 from graphweave.sources.catalog import read_track_feed
 
@@ -94,6 +95,11 @@ def merge_track_credits(spark: SparkSession, folder: str) -> DataFrame:
     return feed.merge_feed(spark, _feed(spark, folder), work_dir(spark, "merge_track_credits"))
 
 
+def credit_outside_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each track the credit with exactly its performers, and store the credits still missing."""
+    return credit_tracks(_cat(spark, folder), _feed(spark, folder), work_dir(spark, "credit_tracks"))[0]
+
+
 IMPORT_TRACK_CREDITS_SQL = """SELECT DISTINCT track_id, artist, added_at FROM r_track_artist
 WHERE track_id IS NOT NULL AND artist IN (SELECT id FROM artist)"""
 

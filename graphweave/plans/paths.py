@@ -307,3 +307,25 @@ def reach_summary(g: Graph, source: DataFrame, max_hops: int) -> DataFrame:
         F.coalesce("reached_all", F.lit(0)).cast("bigint").alias("reached_all"),
         F.coalesce("greatest_distance", F.lit(0)).cast("int").alias("greatest_distance"),
     )
+
+
+def group_distances(g: Graph, members: DataFrame, folder: str | None = None, hub_edges: int = HUB_EDGES) -> DataFrame:
+    """How far the members of each group are from the nearest member of every other group.
+
+    ``members`` needs ``id`` and ``group``. Columns: from_group, to_group, members (those of
+    from_group that reach to_group), mean_hops and min_hops over them. One search spreads from each
+    group as a whole, so its size is groups times vertices, not pairs of members.
+    """
+    members = members.select("id", "group").distinct()
+    with _Search(g, members.sparkSession, folder, hub_edges) as search:
+        start = members.join(search.parts.withColumnRenamed("a", "id"), "id", "left").select(
+            F.col("group").alias("origin"), F.col("id").alias("node"), F.coalesce("parts", F.lit(1)).alias("parts"))
+        levels = _walk(search, _store(start, f"{search.folder}/level_0"), None)
+    if not levels:
+        levels = [members.sparkSession.createDataFrame([], "origin string, id string, hops int")]
+    reached = reduce(lambda a, b: a.unionAll(b), levels).withColumnRenamed("origin", "to_group")
+    return (
+        reached.join(members.withColumnRenamed("group", "from_group"), "id").filter("from_group <> to_group")
+        .groupBy("from_group", "to_group")
+        .agg(F.count(F.lit(1)).alias("members"), F.avg("hops").alias("mean_hops"), F.min("hops").alias("min_hops"))
+    )
