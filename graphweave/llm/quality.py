@@ -1,9 +1,9 @@
 """Text quality from random-indexing word vectors and a small neural network.
 
 Every token gets a fixed, sparse random vector. A token's meaning is the sum of the random vectors
-of the tokens around it in the training texts; a text is the mean over its tokens. Two numpy layers
-turn that mean into a score, and a temperature fitted on texts kept from training makes it a
-probability.
+of the tokens around it in all texts, which needs no labels; a text is the mean over its tokens. Two
+numpy layers, trained on a bounded number of labelled texts, turn that mean into a score, and a
+temperature fitted on texts kept from training makes it a probability.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ REACH = 2
 TRAINING_TEXTS = 8000
 TRAINING_TASKS = 8
 _BLOCK = 1 << 20
+#: Tokens whose contexts are held at once.
+_SPAN = 1 << 16
+_SUMS = [f"s{i}" for i in range(SIZE)]
 _KINDS = np.full(256, 3, dtype=np.uint8)  # letters, digits and signs make separate tokens
 _KINDS[[0x20, *range(0x09, 0x0E)]] = 0
 _KINDS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
@@ -73,23 +76,41 @@ def _pooled(block: Block, table: np.ndarray) -> np.ndarray:
     return out
 
 
+def _add_contexts(sums: np.ndarray, index: np.ndarray, tokens: np.ndarray, text: np.ndarray) -> None:
+    """Add to each token's row of ``sums`` the vectors of its neighbours in the same text."""
+    for first in range(0, len(tokens), _SPAN):
+        last = min(first + _SPAN, len(tokens))
+        near = np.zeros((last - first, SIZE), dtype=np.float32)
+        for shift in (*range(-REACH, 0), *range(1, REACH + 1)):
+            at = np.arange(max(first, -shift), min(last, len(tokens) - shift))
+            at = at[text[at] == text[at + shift]]
+            near[at - first] += index[tokens[at + shift]]
+        order = np.argsort(tokens[first:last], kind="stable")
+        there, starts = np.unique(tokens[first:last][order], return_index=True)
+        sums[there] += np.add.reduceat(near[order], starts, axis=0).astype(np.int64)
+
+
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index, sums = random_vectors(), np.zeros((TOKENS, SIZE), dtype=np.float32)
+    index, sums = random_vectors(), np.zeros((TOKENS, SIZE), dtype=np.int64)
     for batch in batches:
         for block in text_blocks(batch.column(0), _BLOCK):
             tokens, offsets = _tokens(block)
-            if not len(tokens):
-                continue
-            text = np.repeat(np.arange(len(block)), np.diff(offsets))
-            near = np.zeros((len(tokens), SIZE), dtype=np.float32)
-            for k in range(1, REACH + 1):
-                same = (text[k:] == text[:-k])[:, None]
-                near[k:] += index[tokens[:-k]] * same
-                near[:-k] += index[tokens[k:]] * same
-            order = np.argsort(tokens, kind="stable")
-            there, first = np.unique(tokens[order], return_index=True)
-            sums[there] += np.add.reduceat(near[order], first, axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], names=["sums"])
+            _add_contexts(sums, index, tokens, np.repeat(np.arange(len(block)), np.diff(offsets)))
+    seen = np.flatnonzero(sums.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(x) for x in sums[seen].T)], names=["token", *_SUMS])
+
+
+def word_contexts(texts: DataFrame) -> np.ndarray:
+    """For each token, the sum of the random vectors of its neighbours in all rows of ``texts.text``.
+
+    A task sends one row for each token that it has seen, ``TOKENS`` at most; Spark adds them up.
+    """
+    schema = ", ".join(f"{name} long" for name in ("token", *_SUMS))
+    found = (texts.select("text").mapInArrow(_context_sums, schema)
+             .groupBy("token").agg(*(F.sum(name).alias(name) for name in _SUMS)).toPandas())
+    out = np.zeros((TOKENS, SIZE), dtype=np.int64)
+    out[found["token"].to_numpy(dtype=np.int64)] = found[_SUMS].to_numpy(dtype=np.int64)
+    return out
 
 
 def _fit(x: np.ndarray, y: np.ndarray, epochs: int = 60, batch: int = 64, rate: float = 0.003,
@@ -119,10 +140,10 @@ def _temperature(margin: np.ndarray, y: np.ndarray) -> float:
 
 
 def fit_quality(texts: DataFrame, labels: DataFrame, label: str = "quality",
-                training_texts: int = TRAINING_TEXTS) -> Scorer:
+                training_texts: int = TRAINING_TEXTS, learn_from: Column | None = None) -> Scorer:
     """Learn from ``texts`` (``doc_id, text``) and ``labels`` (``doc_id`` and a 0/1 ``label``).
 
-    Null labels are skipped; an id labelled twice counts once, by its lowest label. Without labels
+    Word contexts come from all texts; labels only from rows that ``learn_from`` admits. Null labels are skipped; an id labelled twice counts once, by its lowest label. Without labels
     every text scores 0.5; with only one of the two, its smoothed share.
     """
     spark = texts.sparkSession
@@ -132,13 +153,12 @@ def fit_quality(texts: DataFrame, labels: DataFrame, label: str = "quality",
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
     folder = work_dir(spark, "quality-sample")
     # The chosen labels are bounded by training_texts, so the join needs no shuffle of the texts.
-    (texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    learned = texts if learn_from is None else texts.filter(learn_from)
+    (learned.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
      .repartition(TRAINING_TASKS, "doc_id").write.parquet(folder))
     sample = spark.read.schema("doc_id long, text string, label int").parquet(folder)
 
-    sums = np.zeros((TOKENS, SIZE), dtype=np.float32)
-    for part in sample.select("text").mapInArrow(_context_sums, "sums binary").toLocalIterator():
-        sums += np.frombuffer(part["sums"], dtype=np.float32).reshape(TOKENS, SIZE)
+    sums = word_contexts(texts).astype(np.float32)
     context = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-6)
     vectors = np.concatenate([context, random_vectors() / 2], axis=1)
     shared = spark.sparkContext.broadcast(vectors)
@@ -180,5 +200,5 @@ def quality_score(spark, scorer: Scorer) -> Column:
 
 def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> DataFrame:
     """``docs`` and a column ``score``, learned from the labelled rows that ``learn_from`` admits."""
-    scorer = fit_quality(docs if learn_from is None else docs.filter(learn_from), labels)
+    scorer = fit_quality(docs, labels, learn_from=learn_from)
     return docs.withColumn("score", quality_score(docs.sparkSession, scorer)(F.col("text")))

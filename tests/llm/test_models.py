@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from graphweave.llm import jobs
 from graphweave.llm.language_id import UNDETERMINED, identify_languages
+from graphweave.llm import quality as quality_model
 from graphweave.llm.quality import score_quality
 from graphweave.llm.token_counts import Counts, Merger, count_tokens, single_tokens, token_counts
 
@@ -82,6 +83,42 @@ def test_quality_of_odd_texts_and_labels(spark):
     assert got[900] == pytest.approx(got[901])
 
 
+def test_word_contexts_match_a_plain_loop(spark, monkeypatch):
+    texts = ["a b c a b", "b", None, "", "c c c, d 12 a!", "long tail of words " * 50, "a b c a b"]
+    index = quality_model.random_vectors()
+    want = np.zeros(index.shape)
+    for text in texts:
+        block = next(quality_model.text_blocks(quality_model.pa.array([text], quality_model.pa.string())))
+        tokens = quality_model._tokens(block)[0].tolist()
+        for i, token in enumerate(tokens):
+            for j in range(max(0, i - quality_model.REACH), min(len(tokens), i + quality_model.REACH + 1)):
+                if i != j:
+                    want[token] += index[tokens[j]]
+    docs = spark.createDataFrame([(t, 1) for t in texts], "text string, token int").repartition(3)
+    assert np.array_equal(quality_model.word_contexts(docs), want)
+    # The same when a text's tokens are taken a few at a time.
+    block = next(quality_model.text_blocks(quality_model.pa.array(texts)))
+    tokens, offsets = quality_model._tokens(block)
+    monkeypatch.setattr(quality_model, "_SPAN", 3)
+    sums = np.zeros(index.shape, dtype=np.int64)
+    quality_model._add_contexts(sums, index, tokens, np.repeat(np.arange(len(block)), np.diff(offsets)))
+    assert np.array_equal(sums, want)
+    assert not quality_model.word_contexts(docs.limit(0)).any()
+
+
+def test_scores_match_a_plain_computation():
+    rng = np.random.default_rng(1)
+    model = quality_model.Scorer(rng.normal(size=(quality_model.TOKENS, 4)).astype(np.float32), rng.normal(size=4), rng.normal(size=4), 0.3, 1.7)
+    texts = ["a b c", "", "one two two 3 !"]
+    block = next(quality_model.text_blocks(quality_model.pa.array(texts)))
+    tokens, offsets = quality_model._tokens(block)
+    for i, score in enumerate(model.scores(block)):
+        rows = [model.table[t].astype(float) for t in tokens[offsets[i]:offsets[i + 1]]]
+        hidden = [np.tanh(sum(r[k] for r in rows) / max(len(rows), 1) + model.bias[k]) for k in range(4)]
+        margin = sum(h * w for h, w in zip(hidden, model.output)) + model.output_bias
+        assert score == pytest.approx(1 / (1 + np.exp(-margin / model.temperature)), rel=1e-4)
+
+
 @pytest.mark.parametrize("quality, low, high", [([], 0.5, 0.5), ([1, 1, 1], 0.6, 0.99)])
 def test_quality_without_two_kinds_of_labels(spark, quality, low, high):
     docs = spark.createDataFrame([(i, f"text {i}") for i in range(3)], "doc_id long, text string")
