@@ -28,6 +28,8 @@ from graphweave.session import work_dir
 
 #: Rounds on one graph end when fewer than this share of its vertices move.
 SETTLED = 0.02
+#: They also end after this many, as vertices that move at once may go round in circles.
+TURNS = 6
 
 
 def _arrange(pairs: DataFrame, weights: DataFrame, folder: str, hub_edges: int) -> tuple[DataFrame, DataFrame]:
@@ -86,17 +88,20 @@ def scenes(g: Graph, folder: str | None = None, hub_edges: int = HUB_EDGES) -> D
     member, level, turn = None, 0, 0
     while True:
         nodes, links = _arrange(pairs, weights, f"{folder}/level_{level}", hub_edges)
-        count, settled, joined = nodes.count(), 0, False
+        count, quiet, joined = nodes.count(), 0, False
         state = nodes.withColumn("group", F.col("node"))
-        # Each vertex gets its turn in one of two rounds on average, so one quiet round may be chance.
-        while settled < 2:
+        # Half of the vertices wait in a round, so one in which none moved may be chance.
+        for _ in range(TURNS):
             turn += 1
             state = _store(_move(state, links, edge_ends, turn), f"{folder}/turn_{turn}")
             moved = state.filter("moved").count()
             joined = joined or moved > 0
-            settled = settled + 1 if moved <= SETTLED * count else 0
+            quiet = quiet + 1 if moved <= SETTLED * count else 0
             state = state.drop("moved")
+            if quiet >= (1 if joined else 3):
+                break
         groups = state.select(F.col("node").alias("group"), F.col("group").alias("next"))
+        joined = joined and state.select("group").distinct().count() < count
         if member is None:
             member = groups.select(F.col("group").alias("id"), F.col("next").alias("group"))
         elif joined:
