@@ -13,6 +13,8 @@ from graphweave.sources.catalog import Catalog
 
 #: A word: letters, marks and numbers of any script.
 WORD = r"[\p{L}\p{M}\p{N}]+"
+#: Longer names are looked up by so many words from their start.
+HEAD_WORDS = 3
 
 
 def performers(cat: Catalog) -> DataFrame:
@@ -44,19 +46,24 @@ def _words(text: str) -> Column:
 def mentions(cat: Catalog) -> DataFrame:
     """id, mention, bearers, mentioned, notes: names of performers that stand in another's notes.
 
-    Each note is read once, however many performers it belongs to: its runs of words, as long as some
-    name is, are matched with the names. ``mentioned`` is the bearer where a name has only one.
+    Each note is read once, however many performers it belongs to. Its runs of up to ``HEAD_WORDS`` words
+    are matched with how the names begin, and only names that may stand in it are then sought as a whole.
+    ``mentioned`` is the bearer where a name has only one.
     """
     named = performers(cat).select("id", "iddb", F.array_join(_words("name"), " ").alias("own"))
     bearer = F.when(F.count(F.lit(1)) == 1, F.min("id")).alias("mentioned")
     names = named.filter("own <> ''").groupBy(F.col("own").alias("mention")).agg(F.count(F.lit(1)).alias("bearers"), bearer)
-    # A few small integers: the word counts that occur among names.
-    lengths = sorted(r.n for r in names.select(F.size(F.split("mention", " ")).alias("n")).distinct().collect())
-    notes = cat.annotation.select(F.col("id").alias("annotation"), _words("text").alias("words"))
-    runs = notes.withColumn("n", F.explode(F.lit(lengths).cast("array<int>"))).filter(F.size("words") >= F.col("n"))
+    notes = cat.annotation.select(F.col("id").alias("annotation"), _words("text").alias("words")).filter(F.size("words") > 0)
+    runs = notes.withColumn("n", F.explode(F.sequence(F.lit(1), F.least(F.size("words"), F.lit(HEAD_WORDS)))))
     run = F.transform(F.sequence(F.lit(1), F.size("words") - F.col("n") + 1),
                       lambda i: F.array_join(F.slice("words", i, F.col("n")), " "))
-    found = runs.select("annotation", F.explode(F.array_distinct(run)).alias("mention")).join(names, "mention")
+    heads = runs.select("annotation", F.explode(F.array_distinct(run)).alias("head"))
+    # Notes are small as stored but not as runs of words: without the hints these might be sent to every task.
+    by_head = names.withColumn("head", F.substring_index("mention", " ", HEAD_WORDS)).hint("merge")
+    likely = heads.join(by_head, "head").select("annotation", "mention", "bearers", "mentioned").distinct()
+    texts = notes.select("annotation", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("text"))
+    stands = F.col("text").contains(F.concat(F.lit(" "), F.col("mention"), F.lit(" ")))
+    found = likely.join(texts.hint("merge"), "annotation").filter(stands).drop("text")
     owners = cat.artist_annotation.select(F.col("artist").alias("iddb"), "annotation").distinct().join(named, "iddb")
     return (found.join(owners, "annotation").filter("mention <> own").groupBy("id", "mention")
             .agg(F.max("bearers").alias("bearers"), F.max("mentioned").alias("mentioned"), F.count(F.lit(1)).alias("notes")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import unicodedata
 from collections import defaultdict
@@ -9,12 +10,13 @@ from collections import defaultdict
 import pytest
 
 from compare import diff, duck
-from conftest import T0
 from graphweave.jobs.common import catalog
 from graphweave.plans import names
 from graphweave.plans.credits import CREDIT_TRACKS_SQL, credit_tracks
 from graphweave.sources.catalog import SCHEMAS, read_track_feed
 
+T0 = dt.datetime(2010, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def search_key(text):
     plain = "".join(c for c in unicodedata.normalize("NFKD", text) if unicodedata.category(c) != "Mn")
@@ -111,3 +113,15 @@ def test_new_credits(spark, small_catalog, scratch):
     assert rows(tracks.filter("artist_credit is not null")) == [("a", [3, 11], 50, 1)]
     new = rows(extended.artist_credit.filter("id > 70").select("name", "artist_count", "ref_count"))
     assert new == [("Bo", 1, 2), ("Bo & [unknown]", 2, 1)]
+
+
+def test_long_notes_stay_distributed(spark, small_catalog):
+    # Made-up notes, small beside their runs of words, which no task or driver may have to hold all at once.
+    notes = [(i, " ".join(f"w{i}x{k}" for k in range(4000)) + " the förge") for i in range(20)]
+    cat = small_catalog.replace(annotation=spark.createDataFrame(notes, SCHEMAS["annotation"]),
+                                artist_annotation=spark.createDataFrame([(1, i) for i in range(20)], SCHEMAS["artist_annotation"]))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "2m")
+    try:
+        assert rows(names.mentions(cat)) == [("Artist:1", "förge", 1, "Band:10", 20)]
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
