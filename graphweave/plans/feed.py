@@ -29,23 +29,40 @@ MERGED_BATCHES = "track_credit_batches"
 KEY = ["track_id", "artist"]
 
 
-def classify_feed(feed: DataFrame, artist: DataFrame) -> DataFrame:
+def unknown_performers(feed: DataFrame, artist: DataFrame) -> DataFrame:
+    """Each ``artist`` of the feed that is no performer, once."""
+    return feed.select("artist").distinct().join(artist.select(F.col("id").alias("artist")), "artist", "left_anti")
+
+
+def classify_feed(feed: DataFrame, unknown: DataFrame) -> DataFrame:
     """Feed rows with ``reason``: NULL when usable, else 'null_track' or 'unknown_artist'."""
-    known = artist.select(F.col("id").alias("artist"), F.lit(True).alias("_known"))
-    return feed.join(known, "artist", "left").select(
+    return feed.join(unknown.withColumn("_unknown", F.lit(True)), "artist", "left").select(
         "track_id", "artist", "added_at",
         F.when(F.col("track_id").isNull(), "null_track")
-        .when(F.col("_known").isNull(), "unknown_artist").alias("reason"),
+        .when(F.col("artist").isNull() | F.col("_unknown").isNotNull(), "unknown_artist").alias("reason"),
     )
 
 
+def usable_rows(classified: DataFrame) -> DataFrame:
+    """The usable rows of a classified feed, once each.
+
+    Repeats are rare, so they are only sought after the shuffle: before it, a task would just hold all of its rows.
+    """
+    columns = ["track_id", "artist", "added_at"]
+    return classified.filter(F.col("reason").isNull()).select(*columns).repartition(*columns).distinct()
+
+
 def import_track_credits(spark: SparkSession, feed: DataFrame, artist: DataFrame,
                          root: str) -> DataFrame:
     """Store the clean feed and its quarantine under ``root``; return the clean table."""
-    classified = classify_feed(feed, artist)
-    store.write_dataset(spark, root, QUARANTINE, classified.filter(F.col("reason").isNotNull()))
-    clean = classified.filter(F.col("reason").isNull()).select("track_id", "artist", "added_at").distinct()
-    store.write_dataset(spark, root, CLEAN, clean)
+    unknown = unknown_performers(feed, artist).persist()
+    try:
+        unknown.count()  # once its small size is known, the feed needs no shuffle to meet it
+        classified = classify_feed(feed, unknown)
+        store.write_dataset(spark, root, QUARANTINE, classified.filter(F.col("reason").isNotNull()))
+        store.write_dataset(spark, root, CLEAN, usable_rows(classified))
+    finally:
+        unknown.unpersist()
     return store.read_dataset(spark, root, CLEAN)
 
 

@@ -294,3 +294,15 @@ def test_graph_is_delivered_to_the_callers_sink(spark, data_dir, scratch):
     assert report
     for r in report:
         assert len(pd.read_parquet(f"{scratch}/{store.dataset_name(r.name)}-{r.batch}.parquet")) == r.rows
+
+
+def test_repeats_in_the_feed_are_sought_after_the_shuffle(spark):
+    rows = [("a", 1, None)] * 3 + [("b", 1, None), (None, 1, None), ("c", 9, None), ("c", None, None)]
+    table = spark.createDataFrame(rows, SCHEMAS["r_track_artist"])
+    artist = spark.createDataFrame([(1,), (1,)], "id long")
+    classified = feed.classify_feed(table, feed.unknown_performers(table, artist))
+    assert sorted(r.reason or "" for r in classified.collect()) == [""] * 4 + ["null_track", "unknown_artist", "unknown_artist"]
+    usable = feed.usable_rows(classified)
+    assert sorted(r.track_id for r in usable.collect()) == ["a", "b"]
+    operators = usable._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in operators.split("REPARTITION_BY_COL")[1].split("Join")[0]
