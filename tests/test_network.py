@@ -11,7 +11,7 @@ import pytest
 
 from graphweave.jobs import network
 from graphweave.jobs.common import graph
-from graphweave.plans import bridges, neighbours
+from graphweave.plans import bridges, neighbours, paths
 from graphweave.plans.graph import EdgeDefinition, Graph
 from test_path_jobs import distances
 
@@ -117,3 +117,23 @@ def test_jobs_on_the_catalogue(spark, folder):
         assert abs(got[v] - want) <= 0.1 * want
     (members,) = world_of([(r.src, r.dst) for r in g.edges("PartOf").select("src", "dst").collect()])
     assert {r.id: r.parts for r in network.bridge_performers(spark, folder).collect()} == parts_by_hand(members)
+
+
+def stored_rows(spark, folder):
+    """Rows of all levels that a search has stored."""
+    return sum(spark.read.parquet(f"{folder}/{x}").count() for x in os.listdir(folder) if x.startswith("level_"))
+
+
+def test_paths_from_many_to_one(spark, scratch):
+    g, adj, _ = random_graph(spark, 5, 60, 110)
+    vertices = g.vertex_index().select("id")
+    got = paths.shortest_paths(g, vertices, vertices.filter("id = 'Artist:7'"), 6, folder=scratch, hub_edges=3).collect()
+    far = distances(adj, "Artist:7")
+
+    def smallest(x):
+        return [x] if x == "Artist:7" else [x, *smallest(min(y for y in adj[x] if far[y] == far[x] - 1))]
+
+    assert {r.source: (r.hops, r.nodes, r.edge_types) for r in got} == {
+        x: (d, smallest(x), ["Knows"] * d) for x, d in far.items() if 0 < d <= 6}
+    # One search serves all sources.
+    assert stored_rows(spark, scratch) <= 2 * 60
