@@ -137,3 +137,12 @@ def test_paths_from_many_to_one(spark, scratch):
         x: (d, smallest(x), ["Knows"] * d) for x, d in far.items() if 0 < d <= 6}
     # One search serves all sources.
     assert stored_rows(spark, scratch) <= 2 * 60
+
+
+def test_many_groups_share_rows(spark, scratch):
+    g, adj, _ = random_graph(spark, 6, 80, 120)
+    members = [(f"Artist:{i}", f"g{i}") for i in range(70)]
+    got = paths.group_distances(g, spark.createDataFrame(members, "id string, `group` string"), folder=scratch, hub_edges=3).collect()
+    want = {(a, b, 1, float(d), d) for x, a in members for y, b in members if a != b and (d := distances(adj, x).get(y))}
+    assert {tuple(r) for r in got} == want
+    assert stored_rows(spark, scratch) < 70 * 80 / 3
