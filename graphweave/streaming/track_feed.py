@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from graphweave.sources.catalog import SCHEMAS
 
 DEFAULT_LATENESS = "21 days"
+#: Both aggregations open and commit a store for each partition of their state, in every batch, however few its rows.
+STATE_PARTITIONS = 12
 
 
 def daily_counts_stream(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -43,24 +45,32 @@ def daily_counts_stream(stream: DataFrame, lateness: str = DEFAULT_LATENESS) ->
 
 
 def run_daily_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                     lateness: str = DEFAULT_LATENESS, files_per_batch: int = 1) -> DataFrame:
+                     lateness: str = DEFAULT_LATENESS, files_per_batch: int = 1,
+                     state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """Process every file now in ``landing``, append closed days to ``sink``, return the sink.
 
     Restarting with the same ``checkpoint`` continues where the last run
-    stopped; files already processed are not read again.
+    stopped; files already processed are not read again. The first run fixes
+    the number of ``state_partitions``; about one for each core is best.
     """
     stream = (
         spark.readStream.schema(SCHEMAS["r_track_artist"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-    query = (
+    writer = (
         daily_counts_stream(stream, lateness).writeStream.format("parquet")
         .outputMode("append")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    # A stream takes the session's settings as they are when it starts.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     query.awaitTermination()
     return spark.read.schema("day date, rows bigint, tracks bigint").parquet(sink)

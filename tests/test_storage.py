@@ -13,7 +13,7 @@ from graphweave.functions.indexing import with_stored_index
 from graphweave.jobs import storage
 from graphweave.plans import feed, maintenance, music, spec, store, versions
 from graphweave.sources.catalog import SCHEMAS
-from graphweave.streaming.track_feed import run_daily_counts
+from graphweave.streaming.track_feed import STATE_PARTITIONS, run_daily_counts
 
 
 def _rows(df):
@@ -222,6 +222,20 @@ def test_stream_counts_late_rows_and_restarts(spark, scratch):
     assert again.count() == 3
 
 
+def test_stream_state_does_not_follow_the_shuffle_partitions(spark, scratch):
+    t = dt.datetime(2024, 3, 10, 12, tzinfo=dt.timezone.utc)
+    _feed(spark, [("a", 1, t), (None, 1, t + dt.timedelta(days=90))]).coalesce(1).write.parquet(f"{scratch}/in/c1")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        out = run_daily_counts(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/ckpt")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [(str(r.day), r.rows, r.tracks) for r in out.collect()] == [("2024-03-10", 1, 1)]
+    assert sum(x.isdigit() for x in os.listdir(f"{scratch}/ckpt/state/0")) == STATE_PARTITIONS
+
+
 def test_approximate_counts_within_bound(spark, data_dir):
     from graphweave.operators import tracks
 
