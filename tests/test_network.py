@@ -12,6 +12,7 @@ import pytest
 from graphweave.jobs import network
 from graphweave.jobs.common import graph
 from graphweave.plans import bridges, neighbours, paths
+from graphweave.plans.closeness import closeness
 from graphweave.plans.graph import EdgeDefinition, Graph
 from test_path_jobs import distances
 
@@ -97,6 +98,19 @@ def test_graph_without_edges(spark):
     assert {r.id: r.style for r in neighbours.spread_styles(g).collect()} == own
 
 
+@pytest.mark.parametrize("n, m, words", [(2000, 5000, 4), (150, 200, 1)])
+def test_closeness_from_a_sample(spark, scratch, n, m, words):
+    g, adj, own = random_graph(spark, 8, n, m)
+    got = {r.id: r.closeness for r in closeness(g, ("Artist",), words, scratch).collect()}
+    assert set(got) == set(own)
+    for v in list(own)[:150]:
+        want = sum(1 / d for d in distances(adj, v).values() if d)
+        assert abs(got[v] - want) <= 0.1 * want
+    # A vertex takes a few short rows, not one of kilobytes for every round.
+    stored = sum(os.path.getsize(os.path.join(at, x)) for at, _, files in os.walk(scratch) for x in files if x.endswith(".parquet"))
+    assert stored < 1000 * n + 1_000_000
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
