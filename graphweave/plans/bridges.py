@@ -21,6 +21,12 @@ from graphweave.plans.paths import HUB_EDGES, _Search, _store, _store_counted, _
 from graphweave.session import work_dir
 
 
+def _store_by(df: DataFrame, level: str, path: str) -> DataFrame:
+    """``df`` stored with a folder for each ``level``, so that a round reads the rows of its own level only."""
+    df.write.partitionBy(level).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _forest(g: Graph, folder: str, hub_edges: int) -> tuple[DataFrame, DataFrame, int]:
     """Joined pairs with the level of both ends, each vertex's parent, and the number of levels."""
     spark = g.edges().sparkSession
@@ -32,21 +38,20 @@ def _forest(g: Graph, folder: str, hub_edges: int) -> tuple[DataFrame, DataFrame
                                             *(x.select("id", "hops") for x in levels)])
         of = lambda end: level.select(F.col("id").alias(end), F.col("hops").alias(f"{end}_level"))
         pairs = _store(search.adj.select("a", "b").join(of("a"), "a").join(of("b"), "b"), f"{folder}/pairs")
-    parents = _store(pairs.filter("b_level = a_level - 1").groupBy("a", "a_level").agg(F.min("b").alias("parent"))
-                     .select(F.col("a").alias("id"), F.col("a_level").alias("level"), "parent"), f"{folder}/parents")
+    parents = _store_by(pairs.filter("b_level = a_level - 1").groupBy("a", "a_level").agg(F.min("b").alias("parent"))
+                        .select(F.col("a").alias("id"), F.col("a_level").alias("level"), "parent"), "level", f"{folder}/parents")
     return pairs, parents, len(levels)
 
 
 def _cycle_links(pairs: DataFrame, parents: DataFrame, depth: int, folder: str) -> DataFrame | None:
     """(src, dst): tree edges, each named by its lower end, that share a cycle."""
     tree = parents.select(F.col("id").alias("a"), F.col("parent").alias("b"))
-    beside = _store(pairs.filter("a_level > b_level or (a_level = b_level and a < b)").join(tree, ["a", "b"], "left_anti"),
-                    f"{folder}/beside")
-    up = lambda end: parents.select(F.col("id").alias(end), F.col("parent").alias(f"{end}_up"))
+    beside = _store_by(pairs.filter("a_level > b_level or (a_level = b_level and a < b)").join(tree, ["a", "b"], "left_anti"),
+                       "a_level", f"{folder}/beside")
     ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     links, climbing = [], None
     for level in range(depth, 0, -1):
-        here = up("a").join(parents.filter(F.col("level") == level).select(F.col("id").alias("a")), "a", "left_semi")
+        here = parents.filter(F.col("level") == level).select(F.col("id").alias("a"), F.col("parent").alias("a_up"))
         # Ends on one level, and ends one level apart, of which the lower one climbs first.
         even = beside.filter((F.col("a_level") == level) & (F.col("b_level") == level)).select("a", "b")
         even = even if climbing is None else even.unionAll(climbing.select("a", "b"))

@@ -90,6 +90,13 @@ def test_random_graphs(spark, seed, n, m, hub):
     assert got == suggestions(adj, set(own), 3)
 
 
+def test_bridge_levels_are_stored_apart(spark, scratch):
+    g, adj, _ = random_graph(spark, 2, 60, 60)
+    _, parents, depth = bridges._forest(g, scratch, 7)
+    assert {x for x in os.listdir(f"{scratch}/parents") if "=" in x} == {f"level={i}" for i in range(1, depth + 1)}
+    assert all(r.parent in adj[r.id] for r in parents.collect())
+
+
 def test_graph_without_edges(spark):
     g, _, own = random_graph(spark, 5, 4, 0)
     assert bridges.bridge_vertices(g).isEmpty()
