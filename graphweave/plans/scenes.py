@@ -11,18 +11,21 @@ communities in large networks" (2008), in rounds that move many vertices at once
    modularity.
 
 A vertex tells its neighbours its group, and its own row travels along with what it hears, so a round
-is one join and two partially aggregated groupings. Vertices with many neighbours are copied into
-parts, as in the path searches. Each round is written to the shared work folder.
+is one join and two partially aggregated groupings. Vertices are numbers meanwhile, and the links stay
+in buckets, so only what is heard is moved. Vertices with many neighbours are copied into parts, as in
+the path searches. Each round is written to the shared work folder.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphweave.plans.components import component_links
 from graphweave.plans.graph import Graph
-from graphweave.plans.neighbours import neighbour_pairs
+from graphweave.plans.numbered import both_ways, bucketed, numbered
 from graphweave.plans.paths import HUB_EDGES, _store, _store_counted
 from graphweave.session import work_dir
 
@@ -32,10 +35,11 @@ SETTLED = 0.02
 TURNS = 6
 
 
-def _arrange(pairs: DataFrame, weights: DataFrame, folder: str, hub_edges: int) -> tuple[DataFrame, DataFrame]:
+def _arrange(pairs: DataFrame, weights: DataFrame, folder: str, hub_edges: int, tables: ExitStack) -> tuple[DataFrame, DataFrame]:
     """Vertices (node, k, parts) and links (a, a_k, a_part, b, b_part, w) of one graph, stored.
 
     ``pairs`` has (a, b, w) in both orders; ``weights`` has (a, k), the edges that end in each vertex.
+    ``tables`` keeps the links' table until it is closed.
     """
     parts = F.ceil(F.count(F.lit(1)) / F.lit(hub_edges)).cast("int").alias("parts")
     nodes = _store(pairs.groupBy("a").agg(parts).join(weights, "a").select(F.col("a").alias("node"), "k", "parts"), f"{folder}/nodes")
@@ -44,7 +48,7 @@ def _arrange(pairs: DataFrame, weights: DataFrame, folder: str, hub_edges: int)
     links = pairs.join(of_a, "a").join(of_b, "b").select(
         "a", "a_k", F.pmod(F.xxhash64("b"), "a_parts").cast("int").alias("a_part"),
         "b", F.pmod(F.xxhash64("a"), "b_parts").cast("int").alias("b_part"), "w")
-    return nodes, _store(links, f"{folder}/links")
+    return nodes, tables.enter_context(bucketed(links, ["b", "b_part"], f"{folder}/links"))
 
 
 def _told(state: DataFrame, end: str, *columns: str) -> DataFrame:
@@ -80,14 +84,29 @@ def scenes(g: Graph, folder: str | None = None, hub_edges: int = HUB_EDGES) -> D
     """
     spark = g.edges().sparkSession
     folder = folder or work_dir(spark, "scenes")
-    first, edge_ends = _store_counted(neighbour_pairs(g).withColumn("w", F.lit(1).cast("long")), f"{folder}/pairs")
+    names, joined_once = numbered(g, folder)
+    edge_ends = 2 * joined_once.count()
     vertices = g.vertex_index().select("id")
     if not edge_ends:
         return vertices.select("id", F.col("id").alias("scene"))
-    pairs, weights = first, first.groupBy("a").agg(F.sum("w").alias("k"))
+    with ExitStack() as tables:
+        member = _groups(joined_once, edge_ends, folder, hub_edges, tables)
+    inside = (joined_once.join(member.withColumnsRenamed({"id": "src", "group": "of_src"}), "src")
+              .join(member.withColumnsRenamed({"id": "dst", "group": "of_dst"}), "dst").filter("of_src = of_dst"))
+    pieces = component_links(inside.select("src", "dst"), f"{folder}/pieces")
+    piece = _store(names.join(pieces.select(F.col("hi").alias("node"), "lo"), "node", "left").select("id", F.coalesce("lo", "node").alias("piece")),
+                   f"{folder}/named_pieces")
+    named = piece.join(piece.groupBy("piece").agg(F.min("id").alias("scene")), "piece").select("id", "scene")
+    return vertices.join(named, "id", "left").select("id", F.coalesce("scene", "id").alias("scene"))
+
+
+def _groups(joined_once: DataFrame, edge_ends: int, folder: str, hub_edges: int, tables: ExitStack) -> DataFrame:
+    """(id, group) of every numbered vertex; a group may have fallen apart."""
+    pairs = both_ways(joined_once).withColumn("w", F.lit(1).cast("long"))
+    weights = pairs.groupBy("a").agg(F.sum("w").alias("k"))
     member, level, turn = None, 0, 0
     while True:
-        nodes, links = _arrange(pairs, weights, f"{folder}/level_{level}", hub_edges)
+        nodes, links = _arrange(pairs, weights, f"{folder}/level_{level}", hub_edges, tables)
         count, quiet, joined = nodes.count(), 0, False
         state = nodes.withColumn("group", F.col("node"))
         # Half of the vertices wait in a round, so one in which none moved may be chance.
@@ -116,7 +135,4 @@ def scenes(g: Graph, folder: str | None = None, hub_edges: int = HUB_EDGES) -> D
             break
         weights = state.groupBy(F.col("group").alias("a")).agg(F.sum("k").alias("k"))
         level += 1
-    inside = (first.filter("a < b").join(member.withColumnsRenamed({"id": "a", "group": "of_a"}), "a")
-              .join(member.withColumnsRenamed({"id": "b", "group": "of_b"}), "b").filter("of_a = of_b"))
-    pieces = component_links(inside.select(F.col("a").alias("src"), F.col("b").alias("dst")), f"{folder}/pieces")
-    return vertices.join(pieces.select(F.col("hi").alias("id"), "lo"), "id", "left").select("id", F.coalesce("lo", "id").alias("scene"))
+    return member

@@ -78,6 +78,13 @@ def test_random_graphs(spark, seed, n, m, hub):
     check_scenes(adj, own, {r.id: r.scene for r in scenes(g, hub_edges=7).collect()})
 
 
+def test_rounds_carry_numbers(spark, scratch):
+    g, adj, own = random_graph(spark, 1, 80, 100)
+    check_scenes(adj, own, {r.id: r.scene for r in scenes(g, scratch).collect()})
+    for part in ("level_0/links", "turn_1"):
+        assert "string" not in dict(spark.read.parquet(f"{scratch}/{part}").dtypes).values()
+
+
 def distances_by_hand(adj, group):
     out = {}
     for v, own in group.items():
