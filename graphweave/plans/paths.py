style_distances: up to 512 styles share a row, and dead ends are left out

Symptom: style_distances read 122.3 million rows at 400,002 performers, most of them in the levels of its search, which held a row for every 64 styles.
Evidence: Each level is read three times and the links once a level; vertices with one neighbour were searched too, and the graph's edges were worked out once for each direction.
Fix: A row of the search has columns for up to 512 styles, vertices with one neighbour and no style are left out, and all searches by hops turn edges round without working them out again.
Effect: at 1 GB of input CPU 3553 -> 1915 s, shuffle 22.63 -> 8.79 GB, spill 0.00 -> 0.00 GB, read 13.01 -> 6.86 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 419 -> 344 MB; at 6 GB of input CPU 13886 -> 6343 s, shuffle 109.90 -> 47.15 GB, spill 0.02 -> 0.59 GB, read 67.29 -> 41.09 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 1040 -> 1443 MB; with hot keys, at 1 GB of input CPU 3207 -> 1840 s, shuffle 22.66 -> 8.80 GB, spill 0.00 -> 0.00 GB, read 13.01 -> 6.86 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 419 -> 344 MB.

@@ -36,7 +36,7 @@ import uuid
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from graphweave.functions.indexing import with_row_index
@@ -55,23 +55,25 @@ def _bucket_count(spark: SparkSession) -> int:
 
 
 def adjacency(g: Graph, folder: str, buckets: int | None = None,
-              hub_edges: int = HUB_EDGES) -> tuple[str, DataFrame]:
+              hub_edges: int = HUB_EDGES, ends: DataFrame | None = None) -> tuple[str, DataFrame]:
     """Store the undirected adjacency; return its table's name and (a, parts) of every vertex in it.
 
-    The table is (a, part, b, b_parts, type), bucketed by ``(a, part)``.
+    The table is (a, part, b, b_parts, type), bucketed by ``(a, part)``. When only paths between
+    ``ends`` (ids) matter, other vertices with a single neighbour are left out: no such path passes them.
     """
     if hub_edges < 1:
         raise ValueError("hub_edges must be at least 1")
     e = g.edges().select("src", "dst", "type").filter(F.col("src") != F.col("dst"))
-    both = e.select(F.col("src").alias("a"), F.col("dst").alias("b"), "type").unionAll(
-        e.select(F.col("dst").alias("a"), F.col("src").alias("b"), "type")
-    )
+    # One row becomes two, so the edges are worked out once; a union would do it for each direction.
+    both = e.select(F.inline(F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b"), "type"),
+                                     F.struct(F.col("dst").alias("a"), F.col("src").alias("b"), "type"))))
     spark = both.sparkSession
     pairs = _store(both.groupBy("a", "b").agg(F.min("type").alias("type")), f"{folder}/pairs")
-    parts = _store(
-        pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / F.lit(hub_edges)).cast("int").alias("parts")),
-        f"{folder}/parts",
-    )
+    degrees = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+    if ends is not None:
+        kept = ends.select(F.col("id").alias("a"), F.lit(True).alias("is_end")).distinct()
+        degrees = degrees.join(kept, "a", "left").filter("n > 1 or is_end")
+    parts = _store(degrees.select("a", F.ceil(F.col("n") / F.lit(hub_edges)).cast("int").alias("parts")), f"{folder}/parts")
     of_b = parts.select(F.col("a").alias("b"), F.col("parts").alias("b_parts"))
     split = pairs.join(parts, "a").join(of_b, "b").select(
         "a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), "b", "b_parts", "type"
@@ -116,11 +118,11 @@ class _Search:
     """
 
     def __init__(self, g: Graph, spark: SparkSession, folder: str | None = None,
-                 hub_edges: int = HUB_EDGES):
+                 hub_edges: int = HUB_EDGES, ends: DataFrame | None = None):
         self.spark = spark
         self.folder = folder or work_dir(spark, "bfs")
         self.vertices = g.vertex_index().select("id", "label")
-        self.table, self.parts = adjacency(g, self.folder, hub_edges=hub_edges)
+        self.table, self.parts = adjacency(g, self.folder, hub_edges=hub_edges, ends=ends)
         self.adj = spark.table(self.table)
 
     def __enter__(self) -> _Search:
@@ -337,19 +339,25 @@ def reach_summary(g: Graph, source: DataFrame, max_hops: int) -> DataFrame:
     )
 
 
-def _walk_groups(search: _Search, cur: DataFrame) -> list[DataFrame]:
-    """Stored levels 1, 2, ... after ``cur`` (node, parts, block, bits), until nothing new is reached.
+# Most columns of 64 groups each that share a row in the search between groups.
+GROUP_COLUMNS = 8
+
+
+def _walk_groups(search: _Search, cur: DataFrame, bits: list[str]) -> list[DataFrame]:
+    """Stored levels 1, 2, ... after ``cur`` (node, parts, block, *bits), until nothing new is reached.
 
-    A bit stands for a group that reaches the vertex first at that level; a block is 64 groups.
+    A bit stands for a group that reaches the vertex first at that level; a block is as many groups as ``bits`` hold.
     """
     key, none = ["node", "parts", "block"], F.lit(0).cast("long")
+    old = [f"old_{x}" for x in bits]
     prev, levels = None, []
     while True:
         seen = cur if prev is None else cur.unionAll(prev)
-        heard = search.expand(cur).select(F.col("b").alias("node"), F.col("b_parts").alias("parts"), "block", "bits", none.alias("old"))
-        both = heard.unionAll(seen.select(*key, none.alias("bits"), F.col("bits").alias("old"))).groupBy(*key).agg(
-            F.bit_or("bits").alias("bits"), F.bit_or("old").alias("old"))
-        new = both.select(*key, F.col("bits").bitwiseAND(F.bitwise_not("old")).alias("bits")).filter("bits <> 0")
+        heard = search.expand(cur).select(F.col("b").alias("node"), F.col("b_parts").alias("parts"), "block", *bits, *(none.alias(x) for x in old))
+        known = seen.select(*key, *(none.alias(x) for x in bits), *(F.col(x).alias(y) for x, y in zip(bits, old)))
+        both = heard.unionAll(known).groupBy(*key).agg(*(F.bit_or(x).alias(x) for x in bits + old))
+        new = both.select(*key, *(F.col(x).bitwiseAND(F.bitwise_not(y)).alias(x) for x, y in zip(bits, old))).filter(
+            reduce(Column.__or__, (F.col(x) != 0 for x in bits)))
         new, size = _store_counted(new, f"{search.folder}/level_{len(levels) + 1}")
         if not size:
             return levels
@@ -357,29 +365,37 @@ def _walk_groups(search: _Search, cur: DataFrame) -> list[DataFrame]:
         prev, cur = cur, new
 
 
-def group_distances(g: Graph, members: DataFrame, folder: str | None = None, hub_edges: int = HUB_EDGES) -> DataFrame:
+def group_distances(g: Graph, members: DataFrame, folder: str | None = None, hub_edges: int = HUB_EDGES,
+                    columns: int = GROUP_COLUMNS) -> DataFrame:
     """How far the members of each group are from the nearest member of every other group.
 
     ``members`` needs ``id`` and ``group``. Columns: from_group, to_group, members (those of
     from_group that reach to_group), mean_hops and min_hops over them. One search spreads from each
-    group as a whole, and 64 groups share a row for each vertex that they reach.
+    group as a whole, and up to 64 * ``columns`` groups share a row for each vertex that they reach.
     """
-    members = members.select("id", "group").distinct()
-    with _Search(g, members.sparkSession, folder, hub_edges) as search:
-        members = _store(members, f"{search.folder}/members")
+    spark = members.sparkSession
+    folder = folder or work_dir(spark, "bfs")
+    members = _store(members.select("id", "group").distinct(), f"{folder}/members")
+    with _Search(g, spark, folder, hub_edges, ends=members) as search:
         names = _store(members.filter("`group` is not null").select("group").distinct(), f"{search.folder}/group_names")
-        groups = _store(with_row_index(names, "n").select("group", F.expr("n div 64").alias("block"),
+        columns = max(1, min(columns, -(-names.count() // 64)))
+        bits = [f"bits_{i}" for i in range(columns)]
+        # ``word`` numbers the columns of all blocks.
+        groups = _store(with_row_index(names, "n").select("group", F.expr("n div 64").alias("word"),
                                                           F.expr("shiftleft(1L, cast(n % 64 as int))").alias("bit")), f"{search.folder}/groups")
         start = members.join(groups, "group").join(search.parts.withColumnRenamed("a", "id"), "id", "left").groupBy(
-            F.col("id").alias("node"), F.coalesce("parts", F.lit(1)).alias("parts"), "block").agg(F.bit_or("bit").alias("bits"))
-        levels = _walk_groups(search, _store(start, f"{search.folder}/level_0"))
+            F.col("id").alias("node"), F.coalesce("parts", F.lit(1)).alias("parts"), F.expr(f"word div {columns}").alias("block")).agg(
+            *(F.coalesce(F.bit_or(F.when(F.col("word") % columns == i, F.col("bit"))), F.lit(0).cast("long")).alias(x) for i, x in enumerate(bits)))
+        levels = _walk_groups(search, _store(start, f"{search.folder}/level_0"), bits)
     if not levels:
-        return members.sparkSession.createDataFrame([], "from_group string, to_group string, members bigint, mean_hops double, min_hops int")
-    reached = reduce(DataFrame.unionAll, [x.select(F.col("node").alias("id"), "block", "bits", F.lit(i).alias("hops")) for i, x in enumerate(levels, 1)])
-    to = groups.select(F.col("group").alias("to_group"), F.col("block").alias("to_block"), "bit")
+        return spark.createDataFrame([], "from_group string, to_group string, members bigint, mean_hops double, min_hops int")
+    reached = reduce(DataFrame.unionAll, [x.select(F.col("node").alias("id"), "block", *bits, F.lit(i).alias("hops")) for i, x in enumerate(levels, 1)])
+    by_word = reached.join(members.withColumnRenamed("group", "from_group"), "id").select(
+        "from_group", "hops", "block", F.posexplode(F.array(*bits)).alias("column", "bits")).filter("bits <> 0").select(
+        "from_group", "hops", "bits", (F.col("block") * columns + F.col("column")).alias("reached_word"))
+    to = groups.select(F.col("group").alias("to_group"), "word", "bit")
     return (
-        reached.join(members.withColumnRenamed("group", "from_group"), "id")
-        .join(to, (F.col("block") == F.col("to_block")) & (F.col("bits").bitwiseAND(F.col("bit")) != 0)).filter("from_group <> to_group")
+        by_word.join(to, (F.col("reached_word") == F.col("word")) & (F.col("bits").bitwiseAND(F.col("bit")) != 0)).filter("from_group <> to_group")
         .groupBy("from_group", "to_group")
         .agg(F.count(F.lit(1)).alias("members"), F.avg("hops").alias("mean_hops"), F.min("hops").alias("min_hops"))
     )

@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from graphweave.jobs import network
 from graphweave.jobs.common import graph
@@ -167,3 +168,46 @@ def test_many_groups_share_rows(spark, scratch):
     want = {(a, b, 1, float(d), d) for x, a in members for y, b in members if a != b and (d := distances(adj, x).get(y))}
     assert {tuple(r) for r in got} == want
     assert stored_rows(spark, scratch) < 70 * 80 / 3
+
+
+def test_blocks_of_groups_share_rows(spark, scratch):
+    g, adj, _ = random_graph(spark, 9, 150, 220)
+    members = [(f"Artist:{i}", f"g{i}") for i in range(140)] + [("Artist:0", None), ("Artist:0", "g1"), ("Artist:1", "g1"), ("unknown", "g2")]
+    rows = spark.createDataFrame(members, "id string, `group` string")
+    got = {n: {tuple(r) for r in paths.group_distances(g, rows, f"{scratch}/{n}", 3, columns=n).collect()} for n in (1, 2, 8)}
+    near = {x: distances(adj, x) | {x: 0} for x in adj}
+    groups = {x: [v for v, y in dict.fromkeys(members) if y == x] for x in {y for _, y in members if y}}
+    want = set()
+    for a, b in ((a, b) for a in groups for b in groups if a != b):
+        # A member of both groups is at no distance from the other, and is not counted.
+        hops = [d for v in groups[a] if v in near and (d := min((near[v].get(u, math.inf) for u in groups[b]))) not in (0, math.inf)]
+        want |= {(a, b, len(hops), sum(hops) / len(hops), min(hops))} if hops else set()
+    assert got[1] == got[2] == got[8] == want
+    stored = {n: stored_rows(spark, f"{scratch}/{n}") for n in got}
+    assert stored[8] < stored[2] < stored[1]
+
+
+def test_search_leaves_out_dead_ends(spark, scratch):
+    """a - b - c is a path between ends, x hangs on b, and y on the end c."""
+    nodes = spark.createDataFrame([(x, "N", x) for x in "abcxy"], "id string, label string, name string")
+    edges = spark.createDataFrame([("a", "b", "E"), ("b", "c", "E"), ("b", "x", "E"), ("y", "c", "E")], "src string, dst string, type string")
+    g = Graph({"N": nodes}, {EdgeDefinition("E", "N", "N", ()): edges})
+    table, parts = paths.adjacency(g, scratch, ends=spark.createDataFrame([("a",), ("c",)], "id string"))
+    assert {(r.a, r.b) for r in spark.table(table).collect()} == {("a", "b"), ("b", "a"), ("b", "c"), ("c", "b")}
+    assert {r.a for r in parts.collect()} == {"a", "b", "c"}
+    spark.sql(f"DROP TABLE {table}")
+
+
+def test_search_works_edges_out_once(spark, scratch):
+    g, _, _ = random_graph(spark, 3, 30, 60)
+    (definition, edges), = g.edges_by_definition.items()
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        passed.add(1)
+        return x
+
+    g = Graph(g.nodes, {definition: edges.withColumn("src", F.udf(count, "string").asNondeterministic()("src"))})
+    table, _ = paths.adjacency(g, scratch)
+    spark.sql(f"DROP TABLE {table}")
+    assert passed.value == edges.count()
