bridge_performers: dead ends are cut off before the search for cycles

Symptom: bridge_performers read 3.09 million rows at 40,002 performers, although few links lie on a cycle.
Evidence: Each of about 30 levels of the search passed over all links, and the catalogue's links and performers were worked out again for the components, the search and its start.
Fix: The links are stored once. Those to a vertex without other neighbours are blocks of their own, so they are counted and cut off first, while a round takes at least a tenth of them; the search runs on the rest and starts from stored vertices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1809 -> 1139 s, shuffle 4.18 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 1.54 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 252 -> 190 MB; at 6 GB of input CPU 6835 -> 3266 s, shuffle 27.22 -> 12.70 GB, spill 0.00 -> 0.00 GB, read 23.33 -> 8.62 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 2223 -> 1214 s, shuffle 4.18 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 1.55 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 252 -> 190 MB.

@@ -1,7 +1,10 @@
 """Vertices that hold the graph together: without one of them, its component falls apart.
 
 A vertex holds together as many parts as it is in blocks, a block being a largest set of edges of
-which any two lie on a common cycle. Blocks are found from a spanning forest, in the manner of Tarjan
+which any two lie on a common cycle. An edge to a vertex without other neighbours is a block of its own,
+so such edges are cut off first, again and again while they are many.
+
+The blocks of the rest are found from a spanning forest, in the manner of Tarjan
 and Vishkin: an edge beside the forest closes a cycle with the tree edges on the way between its
 ends, so all of those are in one block. The ways are walked upwards level by level, both ends at
 once, until they meet. The forest is built breadth first, so it is shallow. Tree edges that share a
@@ -10,17 +13,40 @@ cycle are then joined to blocks like vertices to connected components.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphweave.plans.components import component_links
-from graphweave.plans.graph import Graph
+from graphweave.plans.graph import EdgeDefinition, Graph
 from graphweave.plans.paths import HUB_EDGES, _Search, _store, _store_counted, _walk
 from graphweave.session import work_dir
 
 
+# Edges are cut off while a round takes at least this share of them; the search passes over the rest at every level.
+CUT_SHARE = 0.1
+_JOINED = EdgeDefinition("Joined", "", "", ())
+
+
+def _cut_dead_ends(g: Graph, folder: str) -> tuple[DataFrame, list[DataFrame]]:
+    """Joined pairs (src, dst) without most dead ends, and those cut off; each pair comes once, in one order."""
+    ordered = lambda x, y: (F.least(x, y).alias("src"), F.greatest(x, y).alias("dst"))
+    rest, size = _store_counted(g.edges().filter("src <> dst").select(*ordered("src", "dst")).distinct(), f"{folder}/joined")
+    cut = []
+    while size:
+        ends = rest.select(F.inline(F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("other")),
+                                            F.struct(F.col("dst").alias("id"), F.col("src").alias("other")))))
+        last = ends.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min("other").alias("other")).filter("n = 1")
+        last, n = _store_counted(last.select(*ordered("id", "other")).distinct(), f"{folder}/cut_{len(cut)}")
+        if n < CUT_SHARE * size:
+            break
+        cut.append(last)
+        rest, size = _store(rest.join(last, ["src", "dst"], "left_anti"), f"{folder}/rest_{len(cut)}"), size - n
+    return rest, cut
+
+
 def _store_by(df: DataFrame, level: str, path: str) -> DataFrame:
     """``df`` stored with a folder for each ``level``, so that a round reads the rows of its own level only."""
     df.write.partitionBy(level).parquet(path)
@@ -32,7 +58,8 @@ def _forest(g: Graph, folder: str, hub_edges: int) -> tuple[DataFrame, DataFrame
     spark = g.edges().sparkSession
     roots = component_links(g.edges(), f"{folder}/components").select(F.col("lo").alias("id")).distinct()
     with _Search(g, spark, f"{folder}/search", hub_edges) as search:
-        start = search.start(roots, with_paths=False)
+        start = _store(roots.join(search.parts.withColumnRenamed("a", "id"), "id").select(
+            F.col("id").alias("origin"), F.col("id").alias("node"), "parts"), f"{folder}/search/level_0")
         levels = _walk(search, start, None)
         level = reduce(DataFrame.unionAll, [start.select(F.col("node").alias("id"), F.lit(0).alias("hops")),
                                             *(x.select("id", "hops") for x in levels)])
@@ -78,12 +105,15 @@ def bridge_vertices(g: Graph, hub_edges: int = HUB_EDGES) -> DataFrame:
     """
     spark = g.edges().sparkSession
     folder = work_dir(spark, "bridges")
-    pairs, parents, depth = _forest(g, folder, hub_edges)
+    rest, cut = _cut_dead_ends(g, folder)
+    core = replace(g, edges_by_definition={_JOINED: rest.withColumn("type", F.lit(_JOINED.type))})
+    pairs, parents, depth = _forest(core, folder, hub_edges)
     links = _cycle_links(pairs, parents, depth, folder) if depth else None
     block = parents.select("id", "parent", F.col("id").alias("block"))
     if links is not None:
         joined = component_links(links, f"{folder}/blocks").select(F.col("hi").alias("id"), "lo")
         block = parents.join(joined, "id", "left").select("id", "parent", F.coalesce("lo", "id").alias("block"))
-    members = block.select("block", F.explode(F.array("id", "parent")).alias("id")).distinct()
+    members = block.select("block", F.explode(F.array("id", "parent")).alias("id")).distinct().select("id")
+    members = reduce(DataFrame.unionAll, [x.select(F.explode(F.array("src", "dst")).alias("id")) for x in cut], members)
     parts = members.groupBy("id").agg(F.count(F.lit(1)).alias("parts")).filter("parts > 1")
     return g.vertex_index().join(parts, "id").select("id", "label", "name", "parts")

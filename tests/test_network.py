@@ -91,6 +91,22 @@ def test_random_graphs(spark, seed, n, m, hub):
     assert got == suggestions(adj, set(own), 3)
 
 
+def test_bridges_of_trees_and_a_ring(spark, scratch):
+    """A ring with a chain and twenty leaves on it, a chain and a single pair; some edges repeat, lead back or have an open end."""
+    ring = [(f"r{i}", f"r{(i + 1) % 6}") for i in range(6)]
+    hanging = [("r0", "c1"), ("c1", "c2"), ("c3", "c2"), *(("r3", f"leaf{i}") for i in range(20))]
+    apart = [("p", "q"), ("x1", "x2"), ("x2", "x3"), ("x3", "x4")]
+    edges = ring + hanging + apart
+    (adj,) = world_of(edges)
+    nodes = spark.createDataFrame([(x, "N", x) for x in [*adj, "alone"]], "id string, label string, name string")
+    rows = [(*x, "E") for x in [*edges, ("c2", "c1"), ("r3", "leaf0"), ("p", "p"), ("alone", "alone"), ("q", None), (None, None)]]
+    g = Graph({"N": nodes}, {EdgeDefinition("E", "N", "N", ()): spark.createDataFrame(rows, "src string, dst string, type string")})
+    rest, cut = bridges._cut_dead_ends(g, scratch)
+    assert {frozenset(x) for x in rest.collect()} == {frozenset(x) for x in ring}
+    assert sorted(sorted(x) for y in cut for x in y.collect()) == sorted(sorted(x) for x in hanging + apart)
+    assert {r.id: r.parts for r in bridges.bridge_vertices(g).collect()} == parts_by_hand(adj)
+
+
 def test_bridge_levels_are_stored_apart(spark, scratch):
     g, adj, _ = random_graph(spark, 2, 60, 60)
     _, parents, depth = bridges._forest(g, scratch, 7)
